@@ -1,0 +1,54 @@
+"""Heavy hitters with a mergeable Misra-Gries summary.
+
+Each task reduces its rows to at most ``k`` (key, count) counters with pandas,
+so a task ships at most ``k`` rows whatever its size or skew. Summaries are then
+merged by summing counters per key in an ordinary aggregate. Every estimate is
+a lower bound of the true count, short by at most N / (k + 1) for N input rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _shrink(counters: pd.Series, k: int) -> pd.Series:
+    """Keep at most k counters: subtract the (k+1)-th largest count from all."""
+    if len(counters) <= k:
+        return counters
+    cut = counters.nlargest(k + 1).iloc[-1]
+    counters = counters - cut
+    return counters[counters > 0]
+
+
+def _summaries(key: str, k: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[key].value_counts(dropna=True)
+            counters = _shrink(counters.add(counts, fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({key: counters.index.astype(object), "_count": counters.to_numpy(dtype="int64")})
+
+    return summarise
+
+
+def frequent_keys(df: DataFrame, key: str, k: int) -> DataFrame:
+    """(key, est_count) candidates of a Misra-Gries summary with ``k`` counters.
+
+    Any key holding more than N / (k + 1) rows is present, and est_count lies in
+    [count - N / (k + 1), count].
+    """
+    key_type = df.schema[key].dataType
+    schema = T.StructType([T.StructField(key, key_type, True), T.StructField("_count", T.LongType(), False)])
+    partial = df.select(key).where(F.col(key).isNotNull()).mapInPandas(_summaries(key, k), schema)
+    return partial.groupBy(key).agg(F.sum("_count").alias("est_count"))
+
+
+def at_least_share(df: DataFrame, key: str, share: float, k: int) -> tuple[DataFrame, Column]:
+    """Frequent-key candidates and the row count N they are measured against."""
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return frequent_keys(df, key, k), total

@@ -11,26 +11,24 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _shrink(counters: pd.Series, k: int) -> pd.Series:
-    """Keep at most k counters: subtract the (k+1)-th largest count from all."""
-    if len(counters) <= k:
-        return counters
-    cut = counters.nlargest(k + 1).iloc[-1]
-    counters = counters - cut
-    return counters[counters > 0]
-
-
 def _summaries(key: str, k: int):
+    """A per-task summariser. Everything it uses is defined inside it, so it is
+    shipped to Python workers by value and needs no import of this package."""
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
         for batch in batches:
-            counts = batch[key].value_counts(dropna=True)
-            counters = _shrink(counters.add(counts, fill_value=0).astype("int64"), k)
+            counters = counters.add(batch[key].value_counts(dropna=True), fill_value=0).astype("int64")
+            if len(counters) > k:
+                # Keep at most k counters: subtract the (k+1)-th largest count from all.
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters - cut
+                counters = counters[counters > 0]
         yield pd.DataFrame({key: counters.index.astype(object), "_count": counters.to_numpy(dtype="int64")})
 
     return summarise
@@ -46,9 +44,3 @@ def frequent_keys(df: DataFrame, key: str, k: int) -> DataFrame:
     schema = T.StructType([T.StructField(key, key_type, True), T.StructField("_count", T.LongType(), False)])
     partial = df.select(key).where(F.col(key).isNotNull()).mapInPandas(_summaries(key, k), schema)
     return partial.groupBy(key).agg(F.sum("_count").alias("est_count"))
-
-
-def at_least_share(df: DataFrame, key: str, share: float, k: int) -> tuple[DataFrame, Column]:
-    """Frequent-key candidates and the row count N they are measured against."""
-    total = df.agg(F.count(F.lit(1))).scalar()
-    return frequent_keys(df, key, k), total

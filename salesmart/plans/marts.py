@@ -195,3 +195,79 @@ def build_marts(star) -> dict[str, DataFrame]:
             star.fact_sales, star.dim_location, star.dim_ship_mode
         ),
     }
+
+
+# Reference SQL (DuckDB) for the marts, over the star CTEs. Money is summed as
+# DECIMAL(18,4), the exact equivalent of the integer units used above.
+_MONEY = "CAST(sales AS DECIMAL(18,4))"
+
+MART_MONTHLY_SALES_SELECT = f"""
+SELECT month, CAST(s AS DOUBLE) AS total_sales, total_orders,
+       CAST(sum(s) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS cumulative_sales,
+       round((CAST(s AS DOUBLE) - lag(CAST(s AS DOUBLE)) OVER (ORDER BY month))
+             / nullif(lag(CAST(s AS DOUBLE)) OVER (ORDER BY month), 0) * 100, 2) AS mom_growth_pct
+FROM (SELECT CAST(date_trunc('month', d.date_day) AS DATE) AS month, sum({_MONEY}) AS s,
+             count(DISTINCT f.order_id) AS total_orders
+      FROM fact_sales f JOIN dim_date d ON f.order_date_key = d.date_key GROUP BY 1)"""
+
+MART_REGION_CATEGORY_SELECT = f"""
+SELECT region, category, CAST(s AS DOUBLE) AS total_sales, total_orders, total_customers,
+       rank() OVER (PARTITION BY region ORDER BY s DESC) AS category_rank_in_region,
+       round(100 * CAST(s AS DOUBLE) / nullif(CAST(sum(s) OVER (PARTITION BY region) AS DOUBLE), 0), 2) AS pct_of_region_sales
+FROM (SELECT l.region, p.category, sum({_MONEY}) AS s, count(DISTINCT f.order_id) AS total_orders,
+             count(DISTINCT f.customer_key) AS total_customers
+      FROM fact_sales f JOIN dim_location l ON f.location_key = l.location_key
+      JOIN dim_product p ON f.product_key = p.product_key GROUP BY 1, 2)"""
+
+MART_TOP_PRODUCTS_SELECT = f"""
+SELECT category, sub_category, product_id, product_name, CAST(s AS DOUBLE) AS total_sales, total_orders, rank_in_category
+FROM (SELECT p.category, p.sub_category, p.product_id, p.product_name, sum({_MONEY}) AS s,
+             count(DISTINCT f.order_id) AS total_orders,
+             row_number() OVER (PARTITION BY p.category ORDER BY sum({_MONEY}) DESC, p.product_id NULLS LAST) AS rank_in_category
+      FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
+      GROUP BY p.product_key, p.category, p.sub_category, p.product_id, p.product_name)
+WHERE rank_in_category <= 10"""
+
+MART_CUSTOMER_SUMMARY_SELECT = f"""
+SELECT customer_id, customer_name, segment, frequency, CAST(m AS DOUBLE) AS monetary, last_order_date,
+       recency_days, recency_score, frequency_score, monetary_score,
+       CASE WHEN recency_score = 1 AND frequency_score = 1 AND monetary_score = 1 THEN 'Champion'
+            WHEN monetary_score <= 2 AND frequency_score <= 2 THEN 'Client fidèle'
+            WHEN recency_score >= 3 THEN 'À risque'
+            ELSE 'Standard' END AS customer_segment
+FROM (SELECT *,
+             ntile(4) OVER (ORDER BY recency_days, customer_id NULLS LAST) AS recency_score,
+             ntile(4) OVER (ORDER BY frequency DESC, customer_id NULLS LAST) AS frequency_score,
+             ntile(4) OVER (ORDER BY m DESC, customer_id NULLS LAST) AS monetary_score
+      FROM (SELECT c.customer_id, c.customer_name, c.segment, count(DISTINCT f.order_id) AS frequency,
+                   sum({_MONEY}) AS m, max(d.date_day) AS last_order_date,
+                   date_diff('day', max(d.date_day), (SELECT max(d2.date_day) FROM fact_sales f2
+                        JOIN dim_date d2 ON f2.order_date_key = d2.date_key)) AS recency_days
+            FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key
+            JOIN dim_date d ON f.order_date_key = d.date_key
+            GROUP BY c.customer_key, c.customer_id, c.customer_name, c.segment))"""
+
+MART_SHIPPING_PERFORMANCE_SELECT = f"""
+SELECT m.ship_mode, l.region, count(*) AS total_orders,
+       round(avg(date_diff('day', od.date_day, sd.date_day)), 2) AS avg_ship_delay_days,
+       min(date_diff('day', od.date_day, sd.date_day)) AS min_ship_delay_days,
+       max(date_diff('day', od.date_day, sd.date_day)) AS max_ship_delay_days,
+       CAST(sum({_MONEY}) AS DOUBLE) AS total_sales
+FROM fact_sales f JOIN dim_location l ON f.location_key = l.location_key
+JOIN dim_ship_mode m ON f.ship_mode_key = m.ship_mode_key
+JOIN dim_date od ON f.order_date_key = od.date_key
+JOIN dim_date sd ON f.ship_date_key = sd.date_key
+GROUP BY 1, 2"""
+
+
+def _mart_sql(select: str) -> str:
+    from salesmart.plans.warehouse import star_sql
+
+    return star_sql(select)
+
+
+MART_MONTHLY_SALES_SQL = _mart_sql(MART_MONTHLY_SALES_SELECT)
+MART_REGION_CATEGORY_SQL = _mart_sql(MART_REGION_CATEGORY_SELECT)
+MART_TOP_PRODUCTS_SQL = _mart_sql(MART_TOP_PRODUCTS_SELECT)
+MART_CUSTOMER_SUMMARY_SQL = _mart_sql(MART_CUSTOMER_SUMMARY_SELECT)
+MART_SHIPPING_PERFORMANCE_SQL = _mart_sql(MART_SHIPPING_PERFORMANCE_SELECT)

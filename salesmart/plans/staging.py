@@ -143,3 +143,52 @@ def stage_csv_rows(rows: DataFrame) -> DataFrame:
     ).alias("_last")
     winners = rows.groupBy(parse_long("row_id", "row_id").alias("_row_key")).agg(last)
     return type_landed(winners.select(*[F.col(f"_last.{n}").alias(n) for n in SOURCE_FIELDS]))
+
+
+# Reference SQL (DuckDB, over the landed table ``order_lines``): the staging rule
+# written as a window, used by tests to check the aggregate-based version. It
+# ends in a CTE named ``staging``.
+_RAW_ORDER = ", ".join(f"{name} NULLS LAST" for name in SOURCE_FIELDS)
+_TRIM_SQL = r"regexp_replace({0}, '^\p{{Zs}}+|\p{{Zs}}+$', '', 'g')"
+STAGING_CTE_SQL = f"""
+ranked_copies AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY CAST(row_id AS BIGINT)
+        ORDER BY ingested_at DESC NULLS LAST, source_file NULLS LAST, {_RAW_ORDER}
+    ) AS copy_rank
+    FROM {{landed}}
+),
+staging AS (
+    SELECT CAST(row_id AS BIGINT) AS row_id, order_id,
+           CAST(order_date AS DATE) AS order_date, CAST(ship_date AS DATE) AS ship_date,
+           ship_mode, customer_id, {_TRIM_SQL.format('customer_name')} AS customer_name,
+           segment, country, city, state, postal_code, region, product_id, category,
+           sub_category, {_TRIM_SQL.format('product_name')} AS product_name,
+           CAST(sales AS DOUBLE) AS sales
+    FROM ranked_copies WHERE copy_rank = 1
+)"""
+
+STAGE_ORDER_LINES_SQL = "WITH " + STAGING_CTE_SQL.replace("{landed}", "order_lines") + "\nSELECT * FROM staging"
+
+# Every landed row of both deliveries, for the merged staging.
+_BOTH_DELIVERIES = "(SELECT * FROM order_lines UNION ALL SELECT * FROM line_updates)"
+MERGED_STAGING_SQL = "WITH " + STAGING_CTE_SQL.replace("{landed}", _BOTH_DELIVERIES) + "\nSELECT * FROM staging"
+
+_COMPARED = [c for c in STAGING_COLUMNS if c != "row_id"]
+DIFF_LINE_UPDATES_SQL = (
+    "WITH "
+    + STAGING_CTE_SQL.replace("{landed}", "order_lines")
+    + ",\n"
+    + STAGING_CTE_SQL.replace("{landed}", "line_updates").replace("ranked_copies", "update_copies").replace(
+        "staging AS", "delivery AS"
+    )
+    + f"""
+SELECT d.row_id,
+       CASE WHEN s.row_id IS NULL THEN 'insert'
+            WHEN {' OR '.join(f'd.{c} IS DISTINCT FROM s.{c}' for c in _COMPARED)} THEN 'update'
+            ELSE 'unchanged' END AS change_type,
+       CASE WHEN s.row_id IS NULL THEN []::VARCHAR[]
+            ELSE list_filter([{', '.join(f"CASE WHEN d.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in _COMPARED)}], lambda x: x IS NOT NULL)
+       END AS changed_columns
+FROM delivery d LEFT JOIN staging s ON d.row_id = s.row_id"""
+)

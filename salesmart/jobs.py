@@ -33,13 +33,7 @@ from salesmart.sources.csv_lines import parse_csv_lines
 from salesmart.sources.landing import read_landed, read_table_file
 from salesmart.sources.storage import BuildStore
 
-# Filter used by the dashboard-query jobs when run without explicit parameters.
-DEFAULT_FILTER = {
-    "start_date": "2021-01-01",
-    "end_date": "2022-06-30",
-    "regions": ["East", "West"],
-    "categories": ["Furnishings", "Electronics"],
-}
+DEFAULT_FILTER = explore.DEFAULT_FILTER
 
 
 def _landed(spark: SparkSession, data_dir: str, name: str = "order_lines") -> DataFrame:

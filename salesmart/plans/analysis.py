@@ -390,3 +390,102 @@ def monthly_sales_forecast(fact: DataFrame, locations: DataFrame, horizon: int =
         F.coalesce(F.col("seasonal_factor"), F.lit(1.0)).alias("seasonal_factor"),
         (F.col("trend_sales") * F.coalesce(F.col("seasonal_factor"), F.lit(1.0))).alias("forecast_sales"),
     )
+
+
+# Reference SQL (DuckDB) of the exact analyses, over the star and mart CTEs.
+_DEC = "CAST(f.sales AS DECIMAL(18,4))"
+_ORDER_MONTH = "CAST(date_trunc('month', d.date_day) AS DATE)"
+
+
+def _trend_sql(group: str, joins: str) -> str:
+    return f"""
+SELECT {group}, month, CAST(s AS DOUBLE) AS total_sales, total_orders,
+       CAST(sum(s) OVER (PARTITION BY {group} ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS cumulative_sales,
+       round((CAST(s AS DOUBLE) - lag(CAST(s AS DOUBLE)) OVER (PARTITION BY {group} ORDER BY month))
+             / nullif(lag(CAST(s AS DOUBLE)) OVER (PARTITION BY {group} ORDER BY month), 0) * 100, 2) AS mom_growth_pct
+FROM (SELECT {group}, {_ORDER_MONTH} AS month, sum({_DEC}) AS s, count(DISTINCT f.order_id) AS total_orders
+      FROM fact_sales f {joins} JOIN dim_date d ON f.order_date_key = d.date_key GROUP BY 1, 2)"""
+
+
+def _analysis_sql(select: str) -> str:
+    from salesmart.plans.marts import marts_sql
+
+    return marts_sql(select)
+
+
+MONTHLY_SALES_BY_REGION_SQL = _analysis_sql(
+    _trend_sql("region", "JOIN dim_location l ON f.location_key = l.location_key")
+)
+MONTHLY_SALES_BY_CATEGORY_SQL = _analysis_sql(
+    _trend_sql("category", "JOIN dim_product p ON f.product_key = p.product_key")
+)
+CATEGORY_SHARE_BY_YEAR_SQL = _analysis_sql(
+    f"""SELECT year, category, CAST(s AS DOUBLE) AS total_sales, total_orders,
+       rank() OVER (PARTITION BY year ORDER BY s DESC) AS category_rank_in_year,
+       round(100 * CAST(s AS DOUBLE) / nullif(CAST(sum(s) OVER (PARTITION BY year) AS DOUBLE), 0), 2) AS pct_of_year_sales
+FROM (SELECT d.year, p.category, sum({_DEC}) AS s, count(DISTINCT f.order_id) AS total_orders
+      FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
+      JOIN dim_date d ON f.order_date_key = d.date_key GROUP BY 1, 2)"""
+)
+TOP_CUSTOMERS_BY_REGION_SQL = _analysis_sql(
+    f"""SELECT region, rank, customer_id, customer_name, CAST(s AS DOUBLE) AS total_sales, total_orders
+FROM (SELECT l.region, c.customer_id, c.customer_name, sum({_DEC}) AS s, count(DISTINCT f.order_id) AS total_orders,
+             row_number() OVER (PARTITION BY l.region ORDER BY sum({_DEC}) DESC, c.customer_id NULLS LAST) AS rank
+      FROM fact_sales f JOIN dim_location l ON f.location_key = l.location_key
+      JOIN dim_customer c ON f.customer_key = c.customer_key
+      GROUP BY l.region, c.customer_key, c.customer_id, c.customer_name)
+WHERE rank <= 10"""
+)
+FIRST_ORDER_COHORTS_SQL = _analysis_sql(
+    f"""SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since,
+       count(DISTINCT customer_key) AS customers, count(DISTINCT order_id) AS orders,
+       CAST(sum(CAST(sales AS DECIMAL(18,4))) AS DOUBLE) AS total_sales
+FROM (SELECT f.customer_key, f.order_id, f.sales, {_ORDER_MONTH} AS month,
+             min({_ORDER_MONTH}) OVER (PARTITION BY f.customer_key) AS cohort_month
+      FROM fact_sales f JOIN dim_date d ON f.order_date_key = d.date_key)
+GROUP BY 1, 2"""
+)
+SHIPPING_DELAY_BY_MONTH_SQL = _analysis_sql(
+    f"""SELECT m.ship_mode, {_ORDER_MONTH} AS month, count(*) AS lines,
+       round(avg(date_diff('day', d.date_day, sd.date_day)), 2) AS avg_ship_delay_days,
+       max(date_diff('day', d.date_day, sd.date_day)) AS max_ship_delay_days,
+       count(*) FILTER (WHERE sd.date_day < d.date_day) AS early_lines
+FROM fact_sales f JOIN dim_ship_mode m ON f.ship_mode_key = m.ship_mode_key
+JOIN dim_date d ON f.order_date_key = d.date_key JOIN dim_date sd ON f.ship_date_key = sd.date_key
+GROUP BY 1, 2"""
+)
+ORDER_SIZE_DISTRIBUTION_SQL = _analysis_sql(
+    f"""SELECT lines_per_order, count(*) AS orders, CAST(sum(s) AS DOUBLE) AS total_sales,
+       CAST(sum(s) AS DOUBLE) / count(*) AS avg_order_value
+FROM (SELECT f.order_id, count(*) AS lines_per_order, sum({_DEC}) AS s FROM fact_sales f GROUP BY 1)
+GROUP BY 1"""
+)
+PRODUCT_PAIRS_IN_ORDERS_SQL = _analysis_sql(
+    """SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
+FROM (SELECT DISTINCT f.order_id, p.product_id FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key) a
+JOIN (SELECT DISTINCT f.order_id, p.product_id FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key) b
+  ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY 1, 2 HAVING count(*) >= 3"""
+)
+DAILY_SALES_CALENDAR_SQL = _analysis_sql(
+    f"""SELECT d.date_day, d.day_name, count(f.row_id) AS lines, count(DISTINCT f.order_id) AS orders,
+       coalesce(CAST(sum({_DEC}) AS DOUBLE), 0.0) AS total_sales
+FROM dim_date d LEFT JOIN fact_sales f ON f.order_date_key = d.date_key
+GROUP BY 1, 2"""
+)
+DAYS_BETWEEN_ORDERS_SQL = _analysis_sql(
+    """SELECT customer_id, count(*) AS order_days,
+       date_diff('day', min(date_day), max(date_day)) / (count(*) - 1) AS avg_gap_days,
+       max(gap) AS max_gap_days
+FROM (SELECT customer_id, date_day,
+             date_diff('day', lag(date_day) OVER (PARTITION BY customer_id ORDER BY date_day), date_day) AS gap
+      FROM (SELECT DISTINCT c.customer_id, d.date_day FROM fact_sales f
+            JOIN dim_customer c ON f.customer_key = c.customer_key
+            JOIN dim_date d ON f.order_date_key = d.date_key))
+GROUP BY 1 HAVING count(*) >= 2"""
+)
+RFM_SEGMENT_BY_CUSTOMER_SEGMENT_SQL = _analysis_sql(
+    """SELECT segment, customer_segment, count(*) AS customers,
+       CAST(sum(CAST(monetary AS DECIMAL(18,4))) AS DOUBLE) AS monetary, avg(frequency) AS avg_frequency
+FROM mart_customer_summary GROUP BY 1, 2"""
+)

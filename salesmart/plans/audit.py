@@ -176,3 +176,103 @@ def sales_reconciliation(star: Star, marts: dict[str, DataFrame]) -> DataFrame:
         out = out.unionByName(part)
     return out
 
+
+
+# Reference SQL (DuckDB) of the audits.
+CHECK_UNIQUE_ROW_IDS_SQL = """
+SELECT row_id, count(*) AS occurrences FROM order_lines WHERE row_id IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1"""
+
+CHECK_NOT_NULL_COLUMNS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM order_lines"
+    for c in LANDED_FIELDS
+)
+
+CHECK_ACCEPTED_VALUES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS rows FROM order_lines "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in values)}) GROUP BY {c}"
+    for c, values in DOMAINS.items()
+)
+
+DUPLICATE_LINE_REPORT_SQL = f"""
+SELECT a.row_id, a.copies, v.versions, a.first_arrival, a.last_arrival
+FROM (SELECT row_id, count(*) AS copies, min(ingested_at) AS first_arrival, max(ingested_at) AS last_arrival
+      FROM order_lines WHERE row_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1) a
+JOIN (SELECT row_id, count(*) AS versions
+      FROM (SELECT DISTINCT {', '.join(SOURCE_FIELDS)} FROM order_lines) GROUP BY 1) v ON a.row_id = v.row_id"""
+
+
+def _staged_sql(select: str) -> str:
+    from salesmart.plans.staging import STAGING_CTE_SQL
+
+    return "WITH " + STAGING_CTE_SQL.replace("{landed}", "order_lines") + "\n" + select
+
+
+CUSTOMER_ATTRIBUTE_CONFLICTS_SQL = _staged_sql(
+    """SELECT customer_id, count(DISTINCT customer_name) AS names, count(DISTINCT segment) AS segments,
+       count(*) AS lines
+FROM staging WHERE customer_id IS NOT NULL GROUP BY 1
+HAVING count(DISTINCT customer_name) > 1 OR count(DISTINCT segment) > 1"""
+)
+PRODUCT_ATTRIBUTE_CONFLICTS_SQL = _staged_sql(
+    """SELECT product_id, count(DISTINCT product_name) AS names, count(DISTINCT category) AS categories,
+       count(DISTINCT sub_category) AS sub_categories, count(*) AS lines
+FROM staging WHERE product_id IS NOT NULL GROUP BY 1
+HAVING count(DISTINCT product_name) > 1 OR count(DISTINCT category) > 1 OR count(DISTINCT sub_category) > 1"""
+)
+SHIP_BEFORE_ORDER_LINES_SQL = _staged_sql(
+    """SELECT row_id, order_id, order_date, ship_date, ship_mode, date_diff('day', order_date, ship_date) AS delay_days
+FROM staging WHERE ship_date < order_date"""
+)
+LATE_ARRIVING_LINES_SQL = _staged_sql(
+    """SELECT CAST(date_trunc('month', s.order_date) AS DATE) AS month, count(*) AS lines,
+       count(*) FILTER (WHERE date_diff('day', s.order_date, CAST(a.first_arrival AS DATE)) > 30) AS late_lines,
+       max(date_diff('day', s.order_date, CAST(a.first_arrival AS DATE))) AS max_lag_days
+FROM staging s JOIN (SELECT CAST(row_id AS BIGINT) AS row_id, min(ingested_at) AS first_arrival
+                     FROM order_lines GROUP BY 1) a ON s.row_id = a.row_id
+WHERE s.order_date IS NOT NULL GROUP BY 1"""
+)
+
+
+def _layers_sql() -> str:
+    from salesmart.plans.marts import marts_sql
+
+    layers = [
+        ("staging", "staging", "sales"),
+        ("fact_sales", "fact_sales", "sales"),
+        ("mart_monthly_sales", "mart_monthly_sales", "total_sales"),
+        ("mart_region_category", "mart_region_category", "total_sales"),
+        ("mart_customer_summary", "mart_customer_summary", "monetary"),
+        ("mart_shipping_performance", "mart_shipping_performance", "total_sales"),
+    ]
+    select = "\nUNION ALL ".join(
+        f"SELECT '{name}' AS layer, count(*) AS rows, CAST(sum(CAST({col} AS DECIMAL(18,4))) AS DOUBLE) AS total_sales "
+        f"FROM {table}"
+        for name, table, col in layers
+    )
+    return marts_sql(select)
+
+
+SALES_RECONCILIATION_SQL = _layers_sql()
+
+
+def _relationships_sql() -> str:
+    from salesmart.plans.warehouse import star_sql
+
+    links = [
+        ("customer_key", "dim_customer", "customer_key"),
+        ("product_key", "dim_product", "product_key"),
+        ("location_key", "dim_location", "location_key"),
+        ("ship_mode_key", "dim_ship_mode", "ship_mode_key"),
+        ("order_date_key", "dim_date", "date_key"),
+        ("ship_date_key", "dim_date", "date_key"),
+    ]
+    select = "\nUNION ALL ".join(
+        f"SELECT '{k}' AS key_name, f.row_id FROM fact_sales f WHERE f.{k} IS NOT NULL "
+        f"AND NOT EXISTS (SELECT 1 FROM {d} x WHERE x.{c} = f.{k})"
+        for k, d, c in links
+    )
+    return star_sql(select)
+
+
+CHECK_FACT_RELATIONSHIPS_SQL = _relationships_sql()

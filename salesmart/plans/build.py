@@ -212,3 +212,47 @@ def published_star(store: BuildStore) -> tuple[str, Star, dict[str, DataFrame]]
     star = Star(**{name: store.read(build_id, name) for name in TABLE_ORDER[:7]})
     marts = {name: store.read(build_id, name) for name in TABLE_ORDER[7:]}
     return build_id, star, marts
+
+
+def _check_sql(check: Check) -> str:
+    """DuckDB SQL counting the failures of one declared check."""
+    t, c = check.table, check.column
+    if check.kind == UNIQUE:
+        failures = f"(SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY 1 HAVING count(*) > 1))"
+    elif check.kind == NOT_NULL:
+        failures = f"(SELECT count(*) FROM {t} WHERE {c} IS NULL)"
+    elif check.kind == ACCEPTED_VALUES:
+        values = ", ".join("'" + v.replace("'", "''") + "'" for v in check.values)
+        failures = f"(SELECT count(DISTINCT {c}) FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({values}))"
+    else:
+        p, pc = check.parent, check.parent_column
+        failures = (
+            f"(SELECT count(*) FROM {t} x WHERE x.{c} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {p} y WHERE y.{pc} = x.{c}))"
+        )
+    return f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{check.kind}' AS check_name, {failures} AS failures"
+
+
+# Reference SQL (DuckDB) of the 47 checks, and of the build report, over the star
+# and mart CTEs.
+CHECKS_SELECT_SQL = "\nUNION ALL ".join(_check_sql(c) for c in WAREHOUSE_CHECKS)
+_REPORT_SELECT = (
+    "SELECT table_name, row_count, (SELECT sum(failures) = 0 FROM ("
+    + CHECKS_SELECT_SQL
+    + ")) AS complete FROM ("
+    + "\nUNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in TABLE_ORDER)
+    + ")"
+)
+
+
+def _build_sql(select: str, landed: str = "order_lines") -> str:
+    from salesmart.plans.marts import marts_sql
+
+    return marts_sql(select, landed)
+
+
+RUN_QUALITY_CHECKS_SQL = _build_sql(CHECKS_SELECT_SQL)
+REFRESH_WAREHOUSE_SQL = _build_sql(_REPORT_SELECT)
+INCREMENTAL_REFRESH_SQL = _build_sql(
+    _REPORT_SELECT, "(SELECT * FROM order_lines UNION ALL SELECT * FROM line_updates)"
+)

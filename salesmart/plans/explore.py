@@ -166,3 +166,71 @@ def shipping_by_speed(shipping: DataFrame) -> DataFrame:
 
 def customer_detail(summary: DataFrame) -> DataFrame:
     return summary.orderBy(F.col("monetary").desc_nulls_last())
+
+
+# Filter the dashboard opens with, also used by the dashboard jobs.
+DEFAULT_FILTER = {
+    "start_date": "2021-01-01",
+    "end_date": "2022-06-30",
+    "regions": ["East", "West"],
+    "categories": ["Furnishings", "Electronics"],
+}
+
+
+def _sql_list(values: Sequence[str]) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+# Reference SQL (DuckDB) of the dashboard queries for the default filter, over
+# the star and mart CTEs.
+SLICE_CTE_SQL = f""",
+sliced AS (
+    SELECT f.row_id, f.order_id, f.customer_key, d.date_day, l.region, p.category, p.product_name, f.sales
+    FROM fact_sales f JOIN dim_location l ON f.location_key = l.location_key
+    JOIN dim_product p ON f.product_key = p.product_key
+    JOIN dim_date d ON f.order_date_key = d.date_key
+    WHERE d.date_day BETWEEN DATE '{DEFAULT_FILTER["start_date"]}' AND DATE '{DEFAULT_FILTER["end_date"]}'
+      AND l.region IN ({_sql_list(DEFAULT_FILTER["regions"])})
+      AND p.category IN ({_sql_list(DEFAULT_FILTER["categories"])})
+)"""
+_DEC = "CAST(sales AS DECIMAL(18,4))"
+
+
+def _dashboard_sql(select: str) -> str:
+    from salesmart.plans.marts import MART_CTES_SQL
+    from salesmart.plans.warehouse import star_sql
+
+    return star_sql(select, extra_ctes=MART_CTES_SQL + SLICE_CTE_SQL)
+
+
+FILTER_SALES_SQL = _dashboard_sql("SELECT * FROM sliced")
+SALES_KPIS_SQL = _dashboard_sql(
+    f"""SELECT CAST(sum({_DEC}) AS DOUBLE) AS total_sales, count(DISTINCT order_id) AS total_orders,
+       count(DISTINCT customer_key) AS total_customers,
+       CAST(sum({_DEC}) AS DOUBLE) / nullif(count(DISTINCT order_id), 0) AS avg_order_value
+FROM sliced"""
+)
+MONTHLY_TREND_SQL = _dashboard_sql(
+    f"""SELECT month, CAST(s AS DOUBLE) AS total_sales,
+       CAST(sum(s) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS cumulative_sales
+FROM (SELECT CAST(date_trunc('month', date_day) AS DATE) AS month, sum({_DEC}) AS s FROM sliced GROUP BY 1)"""
+)
+SALES_BY_REGION_CATEGORY_SQL = _dashboard_sql(
+    f"SELECT region, category, CAST(sum({_DEC}) AS DOUBLE) AS total_sales FROM sliced GROUP BY 1, 2"
+)
+TOP_PRODUCTS_BY_NAME_SQL = _dashboard_sql(
+    f"""SELECT product_name, category, CAST(s AS DOUBLE) AS total_sales
+FROM (SELECT product_name, category, sum({_DEC}) AS s FROM sliced GROUP BY 1, 2)
+ORDER BY s DESC, product_name NULLS LAST, category NULLS LAST LIMIT 10"""
+)
+ORDER_DATE_BOUNDS_SQL = _dashboard_sql(
+    """SELECT min(d.date_day) AS min_date, max(d.date_day) AS max_date
+FROM fact_sales f JOIN dim_date d ON f.order_date_key = d.date_key"""
+)
+REGION_OPTIONS_SQL = _dashboard_sql("SELECT DISTINCT region FROM dim_location")
+CATEGORY_OPTIONS_SQL = _dashboard_sql("SELECT DISTINCT category FROM dim_product")
+SEGMENT_COUNTS_SQL = _dashboard_sql(
+    "SELECT customer_segment AS segment, count(*) AS clients FROM mart_customer_summary GROUP BY 1"
+)
+SHIPPING_BY_SPEED_SQL = _dashboard_sql("SELECT * FROM mart_shipping_performance")
+CUSTOMER_DETAIL_SQL = _dashboard_sql("SELECT * FROM mart_customer_summary")

@@ -271,3 +271,27 @@ MART_REGION_CATEGORY_SQL = _mart_sql(MART_REGION_CATEGORY_SELECT)
 MART_TOP_PRODUCTS_SQL = _mart_sql(MART_TOP_PRODUCTS_SELECT)
 MART_CUSTOMER_SUMMARY_SQL = _mart_sql(MART_CUSTOMER_SUMMARY_SELECT)
 MART_SHIPPING_PERFORMANCE_SQL = _mart_sql(MART_SHIPPING_PERFORMANCE_SELECT)
+
+# The five marts as CTEs named after them, for queries built on the marts.
+MART_CTES_SQL = "".join(
+    f",\n{name} AS ({select})"
+    for name, select in (
+        ("mart_monthly_sales", MART_MONTHLY_SALES_SELECT),
+        ("mart_region_category", MART_REGION_CATEGORY_SELECT),
+        ("mart_top_products", MART_TOP_PRODUCTS_SELECT),
+        ("mart_customer_summary", MART_CUSTOMER_SUMMARY_SELECT),
+        ("mart_shipping_performance", MART_SHIPPING_PERFORMANCE_SELECT),
+    )
+)
+
+
+def marts_sql(select: str, landed: str = "order_lines") -> str:
+    """A full DuckDB query over the star and the five marts."""
+    from salesmart.plans.warehouse import star_sql
+
+    return star_sql(select, landed, MART_CTES_SQL)
+
+
+MONTHLY_SALES_AFTER_UPDATES_SQL = marts_sql(
+    "SELECT * FROM mart_monthly_sales", "(SELECT * FROM order_lines UNION ALL SELECT * FROM line_updates)"
+)

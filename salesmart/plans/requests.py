@@ -224,3 +224,64 @@ def approx_kpis_by_request(requests: DataFrame, fact: DataFrame, locations: Data
     return members.join(figures, "param_id").select(
         "request_id", "total_sales", "total_orders", "total_customers", "avg_order_value"
     )
+
+
+# Reference SQL (DuckDB): the stored requests joined to the slice lines with
+# list membership and a date range, request by request.
+VALIDATE_FILTER_REQUESTS_SQL = """
+SELECT request_id, reason IS NULL AS valid, reason
+FROM (SELECT request_id,
+             CASE WHEN start_date IS NULL OR end_date IS NULL THEN 'missing date'
+                  WHEN coalesce(len(regions), 0) = 0 THEN 'no region'
+                  WHEN coalesce(len(categories), 0) = 0 THEN 'no category' END AS reason
+      FROM filter_requests)"""
+
+_REQUEST_CTES = """,
+valid_requests AS (
+    SELECT * FROM filter_requests
+    WHERE start_date IS NOT NULL AND end_date IS NOT NULL
+      AND coalesce(len(regions), 0) > 0 AND coalesce(len(categories), 0) > 0
+),
+request_lines AS (
+    SELECT r.request_id, f.order_id, f.customer_key, d.date_day, l.region, p.category, p.product_name,
+           CAST(f.sales AS DECIMAL(18,4)) AS s
+    FROM valid_requests r
+    JOIN fact_sales f ON true
+    JOIN dim_date d ON f.order_date_key = d.date_key
+    JOIN dim_location l ON f.location_key = l.location_key
+    JOIN dim_product p ON f.product_key = p.product_key
+    WHERE d.date_day BETWEEN r.start_date AND r.end_date
+      AND list_contains(r.regions, l.region) AND list_contains(r.categories, p.category)
+)"""
+
+
+def _request_sql(select: str) -> str:
+    from salesmart.plans.warehouse import star_sql
+
+    return star_sql(select, extra_ctes=_REQUEST_CTES)
+
+
+SALES_KPIS_BY_REQUEST_SQL = _request_sql(
+    """SELECT r.request_id, CAST(sum(x.s) AS DOUBLE) AS total_sales, count(DISTINCT x.order_id) AS total_orders,
+       count(DISTINCT x.customer_key) AS total_customers,
+       CAST(sum(x.s) AS DOUBLE) / nullif(count(DISTINCT x.order_id), 0) AS avg_order_value
+FROM valid_requests r LEFT JOIN request_lines x ON r.request_id = x.request_id
+GROUP BY 1"""
+)
+MONTHLY_TREND_BY_REQUEST_SQL = _request_sql(
+    """SELECT request_id, month, CAST(s AS DOUBLE) AS total_sales,
+       CAST(sum(s) OVER (PARTITION BY request_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS cumulative_sales
+FROM (SELECT request_id, CAST(date_trunc('month', date_day) AS DATE) AS month, sum(s) AS s
+      FROM request_lines GROUP BY 1, 2)"""
+)
+REGION_CATEGORY_BY_REQUEST_SQL = _request_sql(
+    "SELECT request_id, region, category, CAST(sum(s) AS DOUBLE) AS total_sales FROM request_lines GROUP BY 1, 2, 3"
+)
+TOP_PRODUCTS_BY_REQUEST_SQL = _request_sql(
+    """SELECT request_id, rank, product_name, category, CAST(s AS DOUBLE) AS total_sales
+FROM (SELECT request_id, product_name, category, sum(s) AS s,
+             row_number() OVER (PARTITION BY request_id ORDER BY sum(s) DESC, product_name NULLS LAST,
+                                category NULLS LAST) AS rank
+      FROM request_lines GROUP BY 1, 2, 3)
+WHERE rank <= 10"""
+)

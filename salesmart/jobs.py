@@ -32,6 +32,7 @@ from salesmart.plans.warehouse import Star
 from salesmart.sources.csv_lines import parse_csv_lines
 from salesmart.sources.landing import read_landed, read_table_file
 from salesmart.sources.storage import BuildStore
+from salesmart.streaming import landing as landing_streams
 
 DEFAULT_FILTER = explore.DEFAULT_FILTER
 
@@ -391,3 +392,34 @@ def approx_ship_delay_quantiles_job(spark: SparkSession, data_dir: str) -> DataF
 def approx_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     star = _analysis(spark, data_dir, "approx-top")
     return analysis.approx_top_products(star.fact_sales, star.dim_product)
+
+
+# Streams ----------------------------------------------------------------------------------------
+
+
+def _source(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_stage_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    source = _source(data_dir, "order_lines")
+    return landing_streams.stage_stream(spark, source, landing_streams.stream_folder(spark, "staging", source))
+
+
+def stream_apply_line_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    source = _source(data_dir, "line_updates")
+    base = latest_landed_copies(_landed(spark, data_dir))
+    folder = landing_streams.stream_folder(spark, "line-updates", source)
+    return landing_streams.stage_stream(spark, source, folder, base=base)
+
+
+def stream_monthly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    source = _source(data_dir, "order_lines")
+    folder = landing_streams.stream_folder(spark, "monthly", source)
+    return landing_streams.stream_monthly_sales(spark, source, folder)
+
+
+def stream_arrivals_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    source = _source(data_dir, "order_lines")
+    folder = landing_streams.stream_folder(spark, "arrivals", source)
+    return landing_streams.stream_arrivals_by_day(spark, source, folder)

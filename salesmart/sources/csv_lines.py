@@ -30,31 +30,45 @@ def _field_count(line) -> F.Column:
     return F.size(F.split(unquoted, ",", -1))
 
 
+def check_headers(lines: DataFrame) -> None:
+    """Fail unless line 1 of every file is the expected header.
+
+    This runs as its own small job before parsing: the filter on line 1 reaches
+    the Parquet scan, and at most one offending row comes back to the driver.
+    """
+    text = _without_line_end(F.col("line"))
+    bad = lines.where((F.col("line_no") == 1) & (text != F.lit(CSV_HEADER))).select("file_name", "line").limit(1)
+    found = bad.collect()
+    if found:
+        raise ValueError(f"unexpected header in {found[0]['file_name']}: {found[0]['line']!r}")
+    headerless = (
+        lines.groupBy("file_name").agg(F.min("line_no").alias("_first")).where(F.col("_first") != 1).limit(1).collect()
+    )
+    if headerless:
+        raise ValueError(f"no header line in {headerless[0]['file_name']}")
+
+
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """Rows of the 18 source fields, as text, with file_name and line_no.
 
-    Fails the job when a header differs from the expected one or when a data line
-    does not hold exactly 18 fields. Empty fields are null; other values are kept
+    Fails when a header differs from the expected one or when a data line does
+    not hold exactly 18 fields. Empty fields are null; other values are kept
     exactly, without trimming or case changes.
     """
+    check_headers(lines)
     text = _without_line_end(F.col("line"))
-    header_ok = text == F.lit(CSV_HEADER)
-    bad_header = F.concat(F.lit("unexpected header in "), F.col("file_name"), F.lit(": "), text)
     bad_line = F.concat(
         F.lit("expected 18 fields in "),
         F.col("file_name"),
         F.lit(" line "),
         F.col("line_no").cast("string"),
     )
-    checked = lines.select(
+    data = lines.where(F.col("line_no") != 1).select(
         "file_name",
         F.col("line_no").cast("long").alias("line_no"),
-        F.when((F.col("line_no") == 1) & ~header_ok, F.raise_error(bad_header))
-        .when((F.col("line_no") != 1) & (_field_count(text) != _FIELD_COUNT), F.raise_error(bad_line))
-        .otherwise(text)
-        .alias("_text"),
-    ).where(F.col("line_no") != 1)
-    parsed = checked.select(
+        F.when(_field_count(text) != _FIELD_COUNT, F.raise_error(bad_line)).otherwise(text).alias("_text"),
+    )
+    parsed = data.select(
         "file_name",
         "line_no",
         F.from_csv(

@@ -37,8 +37,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A stored table; with ``schema`` given, an empty table reads back empty
+    instead of failing schema inference."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
 
 
 class BuildStore:
@@ -63,7 +66,7 @@ class BuildStore:
         """Store a table of a build and return it read back from storage."""
         path = self.table_path(build_id, name)
         write_table(df, path, partition_by)
-        return read_table(self.spark, path)
+        return read_table(self.spark, path, df.schema)
 
     def read(self, build_id: str, name: str) -> DataFrame:
         return read_table(self.spark, self.table_path(build_id, name))

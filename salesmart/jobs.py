@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.plans import analysis, audit, explore, requests
 from salesmart.plans.build import (
     fact_view,
+    star_for_input,
     incremental_refresh,
     refresh_warehouse,
     run_quality_checks,
@@ -31,7 +32,7 @@ from salesmart.plans.staging import (
 from salesmart.plans.warehouse import Star
 from salesmart.sources.csv_lines import parse_csv_lines
 from salesmart.sources.landing import read_landed, read_table_file
-from salesmart.sources.storage import BuildStore
+from salesmart.sources.storage import BuildStore, input_fingerprint
 from salesmart.streaming import landing as landing_streams
 
 DEFAULT_FILTER = explore.DEFAULT_FILTER
@@ -42,10 +43,12 @@ def _landed(spark: SparkSession, data_dir: str, name: str = "order_lines") -> Da
 
 
 def _star(spark: SparkSession, data_dir: str, label: str) -> tuple[BuildStore, str, Star]:
+    """The stored star of the input's order lines (built if none is stored yet),
+    and a new build folder for this job's own output."""
     store = BuildStore.for_session(spark)
-    build_id = store.new_build(label)
-    star = store_star(store, build_id, latest_landed_copies(_landed(spark, data_dir)))
-    return store, build_id, star
+    path = _source(data_dir, "order_lines")
+    star = star_for_input(store, _landed(spark, data_dir), input_fingerprint(spark, path))
+    return store, store.new_build(label), star
 
 
 def _with_marts(spark: SparkSession, data_dir: str, label: str, names) -> tuple[BuildStore, str, Star, dict]:
@@ -116,7 +119,10 @@ def mart_shipping_performance_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def refresh_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh_warehouse(BuildStore.for_session(spark), _landed(spark, data_dir))
+    """Always builds from the landed lines; the new star is then the one later
+    queries of the same input read."""
+    key = input_fingerprint(spark, _source(data_dir, "order_lines"))
+    return refresh_warehouse(BuildStore.for_session(spark), _landed(spark, data_dir), key)
 
 
 def run_quality_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,30 +1,30 @@
 """Keep one row per key under a total order.
 
-The winner is chosen with ``min`` over a struct whose leading fields are the sort
-terms. That is an ordinary aggregate, so Spark combines copies inside each map
-task before the shuffle: a key repeated millions of times (one re-delivered file,
-one hot line) reaches its reducer as one row per map task instead of as a group
-that one task would have to sort.
+The winner is the first row of its key under ``row_number``, filtered to 1.
+Spark plans that filter as a group limit on both sides of the shuffle: each map
+task first keeps its own best row per key, so a key repeated millions of times
+(one re-delivered file, one hot line) reaches its reducer as at most one row per
+map task instead of as a group that one task would have to sort.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def ascending(c: str | Column) -> list[Column]:
     """Sort terms for a value ascending, nulls last."""
     c = F.col(c) if isinstance(c, str) else c
-    return [c.isNull(), c]
+    return [c.asc_nulls_last()]
 
 
-def descending_number(c: str | Column) -> list[Column]:
-    """Sort terms for a numeric value descending, nulls last."""
+def descending(c: str | Column) -> list[Column]:
+    """Sort terms for a value descending, nulls last."""
     c = F.col(c) if isinstance(c, str) else c
-    return [c.isNull(), -c]
+    return [c.desc_nulls_last()]
 
 
 def keep_first(
@@ -36,19 +36,16 @@ def keep_first(
 ) -> DataFrame:
     """One row per distinct key: the payload of the row that sorts first.
 
-    ``sort_terms`` are compared left to right, each ascending (use ``ascending``
-    and ``descending_number`` to build them). Rows equal in every term are
-    interchangeable only if they are equal in the payload too, so callers put
-    every payload column into the terms when ties must be broken completely.
+    ``sort_terms`` are sort orders (use ``ascending`` and ``descending``).
+    Rows equal in every term are interchangeable only if they are equal in the
+    payload too, so callers put every payload column into the terms when ties
+    must be broken completely. A null key forms one group of its own.
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     names = list(key_names) if key_names is not None else [
         k if isinstance(k, str) else f"_key{i}" for i, k in enumerate(keys)
     ]
-    fields = [term.alias(f"_s{i}") for i, term in enumerate(sort_terms)]
-    fields += [F.col(name).alias(f"_p_{name}") for name in payload]
-    best = F.min(F.struct(*fields)).alias("_best")
-    grouped = df.groupBy(*[c.alias(n) for c, n in zip(key_cols, names)]).agg(best)
-    out = [F.col(n) for n in names]
-    out += [F.col(f"_best._p_{name}").alias(name) for name in payload if name not in names]
-    return grouped.select(*out)
+    keyed = df.select(*[c.alias(n) for c, n in zip(key_cols, names) if n not in payload], *payload)
+    w = Window.partitionBy(*[F.col(n) for n in names]).orderBy(*sort_terms)
+    first = keyed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+    return first.select(*names, *[name for name in payload if name not in names])

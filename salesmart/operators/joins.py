@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_CONF = "salesmart.broadcast.maxRows"
+BROADCAST_CONF = "spark.salesmart.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 

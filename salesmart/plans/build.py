@@ -174,15 +174,36 @@ def _publish_if_clean(store: BuildStore, build_id: str, tables: dict[str, DataFr
     return summary
 
 
-def build_from_winners(store: BuildStore, winners: DataFrame, label: str) -> tuple[str, DataFrame]:
+def star_for_input(store: BuildStore, landed: DataFrame, input_key: str) -> Star:
+    """The stored star of an input: the latest complete star built from exactly
+    these input files if there is one, else a new build of it.
+
+    Queries over the star thus read the materialized layers instead of
+    re-staging the input each time, while any change to the input files gives
+    a new key and a fresh build.
+    """
+    found = store.find_star(input_key)
+    if found is not None:
+        return Star(**found)
+    build_id = store.new_build("star")
+    star = store_star(store, build_id, latest_landed_copies(landed))
+    store.register_star(input_key, build_id, star.tables())
+    return star
+
+
+def build_from_winners(
+    store: BuildStore, winners: DataFrame, label: str, input_key: str | None = None
+) -> tuple[str, DataFrame]:
     build_id = store.new_build(label)
     star = store_star(store, build_id, winners)
+    if input_key is not None:
+        store.register_star(input_key, build_id, star.tables())
     marts = store_marts(store, build_id, star)
     tables = {**star.tables(), "fact_sales": fact_view(star), **marts}
     return build_id, _publish_if_clean(store, build_id, tables)
 
 
-def refresh_warehouse(store: BuildStore, landed: DataFrame) -> DataFrame:
+def refresh_warehouse(store: BuildStore, landed: DataFrame, input_key: str | None = None) -> DataFrame:
     """Build, store, check and (if clean) publish the warehouse from landed lines.
 
     Returns table_name, row_count and complete for the twelve tables; complete is
@@ -190,7 +211,7 @@ def refresh_warehouse(store: BuildStore, landed: DataFrame) -> DataFrame:
     check does not stop the report; it only leaves the build unpublished, so the
     previously published build stays the one readers see.
     """
-    _, summary = build_from_winners(store, latest_landed_copies(landed), "full")
+    _, summary = build_from_winners(store, latest_landed_copies(landed), "full", input_key)
     return summary
 
 

@@ -60,10 +60,10 @@ def landed_sort_terms() -> list[Column]:
     """Order of copies of one line: latest arrival, smallest file, smallest raw text.
 
     The castable fields enter the order through ``_validated``, so every landed
-    row is checked, not only the winners.
+    row is checked, not only the winners: the sort evaluates them on every row
+    before the group limit keeps one.
     """
-    arrival = F.col("ingested_at")
-    terms: list[Column] = [arrival.isNull(), -F.unix_micros(arrival)]
+    terms: list[Column] = [F.col("ingested_at").desc_nulls_last()]
     terms += ascending("source_file")
     for name in SOURCE_FIELDS:
         terms += ascending(_validated(name))

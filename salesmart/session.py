@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 # Session setting naming the folder that holds stored builds; defaults to a
 # sub-folder of the cluster's checkpoint folder.
-WAREHOUSE_CONF = "salesmart.warehouse.dir"
+WAREHOUSE_CONF = "spark.salesmart.warehouse.dir"
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # coalesces partitions at run time, and splits skewed join partitions.

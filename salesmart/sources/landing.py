@@ -10,13 +10,26 @@ from pyspark.sql import functions as F
 from salesmart.schemas import ALL_TEXT_SCHEMA, LANDED_FIELDS
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A large input arrives as many files and row groups and is read in parallel
+    anyway; a small one written as a single row group would otherwise be read,
+    parsed and sorted by one task before the first shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Landed order lines (18 text fields, source_file, ingested_at) from Parquet."""
     df = spark.read.parquet(path)
     missing = [c for c in LANDED_FIELDS if c not in df.columns]
     if missing:
         raise ValueError(f"{path}: missing landed columns {missing}")
-    return df.select(*LANDED_FIELDS)
+    return spread(df.select(*LANDED_FIELDS))
 
 
 def read_order_line_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

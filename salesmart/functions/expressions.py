@@ -62,8 +62,12 @@ def parse_double(raw: str | Column, what: str = "number") -> Column:
     return checked(raw, col(raw).try_cast("double"), what)
 
 
-def parse_iso_date(raw: str | Column, what: str = "date") -> Column:
-    return checked(raw, F.try_to_date(col(raw), "yyyy-MM-dd"), what)
+ISO_DATE = "yyyy-MM-dd"
+
+
+def parse_iso_date(raw: str | Column, what: str = "date", date_format: str = ISO_DATE) -> Column:
+    """A date from text in ``date_format`` (ISO by default), failing on bad text."""
+    return checked(raw, F.try_to_date(col(raw), date_format), what)
 
 
 def date_key(d: str | Column) -> Column:

@@ -385,6 +385,16 @@ def monthly_sales_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.monthly_sales_forecast(star.fact_sales, star.dim_location)
 
 
+def segment_sales_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = _analysis(spark, data_dir, "segments")
+    return analysis.segment_sales_by_year(star.fact_sales, star.dim_customer)
+
+
+def ship_mode_mix_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = _analysis(spark, data_dir, "ship-mix")
+    return analysis.ship_mode_mix_by_region(star.fact_sales, star.dim_location, star.dim_ship_mode)
+
+
 def approx_customers_by_region_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     star = _analysis(spark, data_dir, "approx-customers")
     return analysis.approx_customers_by_region_month(star.fact_sales, star.dim_location)

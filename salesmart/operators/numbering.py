@@ -26,14 +26,31 @@ from salesmart.session import require_checkpoint_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in 33 bits
 
+# Up to this many rows, a set is numbered by one window task: sorting a million
+# narrow rows in one task takes seconds and skips the checkpoint and offset jobs.
+SINGLE_TASK_ROWS = 1_000_000
+
 
 def dense_number(
     df: DataFrame,
     order: Sequence[Column],
     name: str,
     total_name: str | None = None,
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """Add ``name`` = 1..n in the given total order; optionally ``total_name`` = n."""
+    """Add ``name`` = 1..n in the given total order; optionally ``total_name`` = n.
+
+    ``max_rows`` is a proven upper bound on the number of rows (for a dimension,
+    the number of lines it was built from). When it is known and small, one
+    window task numbers the rows; otherwise the distributed numbering below runs,
+    so the set is never gathered into one task on the strength of a guess.
+    """
+    if max_rows is not None and max_rows <= SINGLE_TASK_ROWS:
+        w = Window.orderBy(*order)
+        numbered = df.withColumn(name, F.row_number().over(w).cast("long"))
+        if total_name is not None:
+            numbered = numbered.withColumn(total_name, F.count(F.lit(1)).over(Window.partitionBy()).cast("long"))
+        return numbered
     require_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     tagged = ordered.withColumn("_row_tag", F.monotonically_increasing_id())

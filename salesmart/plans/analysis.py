@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import (
     day_delay,
+    growth_pct,
     key_to_date,
     key_to_month,
     key_year,
@@ -392,6 +393,49 @@ def monthly_sales_forecast(fact: DataFrame, locations: DataFrame, horizon: int =
     )
 
 
+
+def segment_sales_by_year(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales, orders and customers per customer segment and order year, with the
+    change over the segment's previous year present (percent, rounded)."""
+    lines = join_dimension(fact, customers.select("customer_key", "segment"), "customer_key")
+    grouped = lines.groupBy(key_year("order_date_key").alias("year"), "segment").agg(
+        F.sum(money_units("sales")).alias(_UNITS),
+        F.count_distinct("order_id").alias("total_orders"),
+        F.count_distinct("customer_key").alias("total_customers"),
+    )
+    w = Window.partitionBy("segment").orderBy("year")
+    total = units_to_money(F.col(_UNITS))
+    return grouped.select(
+        "year",
+        "segment",
+        total.alias("total_sales"),
+        "total_orders",
+        "total_customers",
+        growth_pct(total, F.lag(total).over(w)).alias("yoy_growth_pct"),
+    )
+
+
+def ship_mode_mix_by_region(fact: DataFrame, locations: DataFrame, ship_modes: DataFrame) -> DataFrame:
+    """Each ship mode's lines and sales in each region, with its percent share of
+    the region's lines and sales (rounded); lines without a location drop."""
+    lines = join_dimension(located_lines(fact, locations), ship_modes, "ship_mode_key")
+    grouped = lines.groupBy("region", "ship_mode").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(money_units("sales")).alias(_UNITS)
+    )
+    region = Window.partitionBy("region")
+    return grouped.select(
+        "region",
+        "ship_mode",
+        "lines",
+        units_to_money(F.col(_UNITS)).alias("total_sales"),
+        share_pct(F.col("lines").cast("double"), F.sum("lines").over(region).cast("double")).alias(
+            "pct_of_region_lines"
+        ),
+        share_pct(units_to_money(F.col(_UNITS)), units_to_money(F.sum(_UNITS).over(region))).alias(
+            "pct_of_region_sales"
+        ),
+    )
+
 # Reference SQL (DuckDB) of the exact analyses, over the star and mart CTEs.
 _DEC = "CAST(f.sales AS DECIMAL(18,4))"
 _ORDER_MONTH = "CAST(date_trunc('month', d.date_day) AS DATE)"
@@ -489,3 +533,20 @@ RFM_SEGMENT_BY_CUSTOMER_SEGMENT_SQL = _analysis_sql(
        CAST(sum(CAST(monetary AS DECIMAL(18,4))) AS DOUBLE) AS monetary, avg(frequency) AS avg_frequency
 FROM mart_customer_summary GROUP BY 1, 2"""
 )
+SEGMENT_SALES_BY_YEAR_SQL = _analysis_sql(
+    f"""SELECT year, segment, CAST(s AS DOUBLE) AS total_sales, total_orders, total_customers,
+       round((CAST(s AS DOUBLE) - lag(CAST(s AS DOUBLE)) OVER (PARTITION BY segment ORDER BY year))
+             / nullif(lag(CAST(s AS DOUBLE)) OVER (PARTITION BY segment ORDER BY year), 0) * 100, 2) AS yoy_growth_pct
+FROM (SELECT d.year, c.segment, sum({_DEC}) AS s, count(DISTINCT f.order_id) AS total_orders,
+             count(DISTINCT f.customer_key) AS total_customers
+      FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key
+      JOIN dim_date d ON f.order_date_key = d.date_key GROUP BY 1, 2)"""
+)
+SHIP_MODE_MIX_BY_REGION_SQL = _analysis_sql(
+    f"""SELECT region, ship_mode, lines, CAST(s AS DOUBLE) AS total_sales,
+       round(100 * CAST(lines AS DOUBLE) / nullif(CAST(sum(lines) OVER (PARTITION BY region) AS DOUBLE), 0), 2) AS pct_of_region_lines,
+       round(100 * CAST(s AS DOUBLE) / nullif(CAST(sum(s) OVER (PARTITION BY region) AS DOUBLE), 0), 2) AS pct_of_region_sales
+FROM (SELECT l.region, m.ship_mode, count(*) AS lines, sum({_DEC}) AS s
+      FROM fact_sales f JOIN dim_location l ON f.location_key = l.location_key
+      JOIN dim_ship_mode m ON f.ship_mode_key = m.ship_mode_key GROUP BY 1, 2)"""
+)

@@ -23,7 +23,7 @@ from salesmart.operators.quality import (
     Check,
     run_checks,
 )
-from salesmart.plans.marts import build_marts
+from salesmart.plans.marts import MART_NAMES, build_mart
 from salesmart.plans.staging import latest_landed_copies, merge_landed, type_landed
 from salesmart.plans.warehouse import Star, build_dimensions, fact_sales
 from salesmart.schemas import FACT_COLUMNS, REGIONS, RFM_LABELS, SEGMENTS, SHIP_MODES
@@ -120,7 +120,9 @@ def store_star(store: BuildStore, build_id: str, winners: DataFrame) -> Star:
     """
     landed = store.write(build_id, "staging_landed", winners)
     staging = store.write(build_id, "staging", type_landed(landed))
-    dims = {name: store.write(build_id, name, df) for name, df in build_dimensions(staging).items()}
+    # Counting stored Parquet reads only file footers.
+    staged_rows = staging.count()
+    dims = {name: store.write(build_id, name, df) for name, df in build_dimensions(staging, staged_rows).items()}
     fact = fact_sales(
         staging,
         dims["dim_customer"],
@@ -140,9 +142,8 @@ def store_star(store: BuildStore, build_id: str, winners: DataFrame) -> Star:
 
 
 def store_marts(store: BuildStore, build_id: str, star: Star, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
-    marts = build_marts(star)
-    wanted = marts if names is None else {n: marts[n] for n in names}
-    return {name: store.write(build_id, name, df) for name, df in wanted.items()}
+    wanted = MART_NAMES if names is None else names
+    return {name: store.write(build_id, name, build_mart(star, name)) for name in wanted}
 
 
 def fact_view(star: Star) -> DataFrame:

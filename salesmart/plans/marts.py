@@ -121,12 +121,12 @@ def rfm_label(recency: Column, frequency: Column, monetary: Column) -> Column:
     )
 
 
-def mart_customer_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def mart_customer_summary(fact: DataFrame, customers: DataFrame, max_customers: int | None = None) -> DataFrame:
     """RFM per customer, scored by quartiles of three global orderings.
 
-    Quartiles are computed from distributed global numbering (see
-    ``dense_number``), not from a window without partitions, so the customer set
-    is never gathered into one task.
+    Quartiles come from global numbering (see ``dense_number``): one window task
+    when ``max_customers`` proves the set small, else the distributed numbering,
+    so a large customer set is never gathered into one task.
     """
     per_customer = fact.groupBy("customer_key").agg(
         F.count_distinct("order_id").alias("frequency"),
@@ -139,9 +139,10 @@ def mart_customer_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
     named = join_dimension(per_customer, customers, "customer_key")
     by_id = F.col("customer_id").asc_nulls_last()
-    ranked = dense_number(named, [F.col("recency_days").asc(), by_id], "_r_pos", total_name="_n")
-    ranked = dense_number(ranked, [F.col("frequency").desc(), by_id], "_f_pos")
-    ranked = dense_number(ranked, [F.col(_UNITS).desc(), by_id], "_m_pos")
+    bound = max_customers
+    ranked = dense_number(named, [F.col("recency_days").asc(), by_id], "_r_pos", total_name="_n", max_rows=bound)
+    ranked = dense_number(ranked, [F.col("frequency").desc(), by_id], "_f_pos", max_rows=bound)
+    ranked = dense_number(ranked, [F.col(_UNITS).desc(), by_id], "_m_pos", max_rows=bound)
     r = ntile_of_position("_r_pos", "_n", 4)
     f = ntile_of_position("_f_pos", "_n", 4)
     m = ntile_of_position("_m_pos", "_n", 4)
@@ -184,17 +185,31 @@ def mart_shipping_performance(fact: DataFrame, locations: DataFrame, ship_modes:
     )
 
 
-def build_marts(star) -> dict[str, DataFrame]:
-    """The five marts of a star, lazily."""
-    return {
-        "mart_monthly_sales": mart_monthly_sales(star.fact_sales),
-        "mart_region_category": mart_region_category(star.fact_sales, star.dim_location, star.dim_product),
-        "mart_top_products": mart_top_products(star.fact_sales, star.dim_product),
-        "mart_customer_summary": mart_customer_summary(star.fact_sales, star.dim_customer),
-        "mart_shipping_performance": mart_shipping_performance(
-            star.fact_sales, star.dim_location, star.dim_ship_mode
-        ),
-    }
+MART_NAMES = (
+    "mart_monthly_sales",
+    "mart_region_category",
+    "mart_top_products",
+    "mart_customer_summary",
+    "mart_shipping_performance",
+)
+
+
+def build_mart(star, name: str) -> DataFrame:
+    """One mart of a star. Only the customer summary runs jobs while planning
+    (its global numbering is checkpointed); the others are lazy."""
+    f = star.fact_sales
+    if name == "mart_monthly_sales":
+        return mart_monthly_sales(f)
+    if name == "mart_region_category":
+        return mart_region_category(f, star.dim_location, star.dim_product)
+    if name == "mart_top_products":
+        return mart_top_products(f, star.dim_product)
+    if name == "mart_customer_summary":
+        # Counting a stored dimension reads only file footers.
+        return mart_customer_summary(f, star.dim_customer, star.dim_customer.count())
+    if name == "mart_shipping_performance":
+        return mart_shipping_performance(f, star.dim_location, star.dim_ship_mode)
+    raise ValueError(f"unknown mart {name}")
 
 
 # Reference SQL (DuckDB) for the marts, over the star CTEs. Money is summed as

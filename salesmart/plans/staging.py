@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import (
+    ISO_DATE,
     parse_double,
     parse_iso_date,
     parse_long,
@@ -23,31 +24,35 @@ from salesmart.functions.expressions import (
 from salesmart.operators.dedup import ascending, keep_first
 from salesmart.schemas import LANDED_FIELDS, SOURCE_FIELDS, STAGING_COLUMNS, TRIMMED_FIELDS
 
-_PARSERS = {
-    "row_id": lambda c: parse_long(c, "row_id"),
-    "order_date": lambda c: parse_iso_date(c, "order_date"),
-    "ship_date": lambda c: parse_iso_date(c, "ship_date"),
-    "sales": lambda c: parse_double(c, "sales"),
-}
+def _parser(name: str, date_format: str = ISO_DATE):
+    """The strict parser of a castable field, or None for text fields."""
+    if name == "row_id":
+        return lambda c: parse_long(c, "row_id")
+    if name in ("order_date", "ship_date"):
+        return lambda c: parse_iso_date(c, name, date_format)
+    if name == "sales":
+        return lambda c: parse_double(c, "sales")
+    return None
 
 
-def _validated(name: str) -> Column:
+def _validated(name: str, date_format: str = ISO_DATE) -> Column:
     """The raw text of a field, failing the job if it does not cast to its type."""
     raw = F.col(name)
-    parser = _PARSERS.get(name)
+    parser = _parser(name, date_format)
     if parser is None:
         return raw
     # Evaluating the parser raises on text that does not cast; otherwise keep the text.
     return F.when(parser(name).isNotNull() | raw.isNull(), raw)
 
 
-def typed_columns(prefix: str = "") -> list[Column]:
+def typed_columns(prefix: str = "", date_format: str = ISO_DATE) -> list[Column]:
     """The 18 staged columns, cast and trimmed, from raw text columns."""
     out = []
     for name in STAGING_COLUMNS:
         source = f"{prefix}{name}"
-        if name in _PARSERS:
-            value = _PARSERS[name](source)
+        parser = _parser(name, date_format)
+        if parser is not None:
+            value = parser(source)
         elif name in TRIMMED_FIELDS:
             value = trim_spaces(source)
         else:
@@ -56,7 +61,7 @@ def typed_columns(prefix: str = "") -> list[Column]:
     return out
 
 
-def landed_sort_terms() -> list[Column]:
+def landed_sort_terms(date_format: str = ISO_DATE) -> list[Column]:
     """Order of copies of one line: latest arrival, smallest file, smallest raw text.
 
     The castable fields enter the order through ``_validated``, so every landed
@@ -66,29 +71,32 @@ def landed_sort_terms() -> list[Column]:
     terms: list[Column] = [F.col("ingested_at").desc_nulls_last()]
     terms += ascending("source_file")
     for name in SOURCE_FIELDS:
-        terms += ascending(_validated(name))
+        terms += ascending(_validated(name, date_format))
     return terms
 
 
-def latest_landed_copies(landed: DataFrame) -> DataFrame:
+def latest_landed_copies(landed: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     """One landed row (raw text plus delivery metadata) per distinct row_id."""
     return keep_first(
         landed,
         keys=[parse_long("row_id", "row_id")],
         key_names=["_row_key"],
-        sort_terms=landed_sort_terms(),
+        sort_terms=landed_sort_terms(date_format),
         payload=list(LANDED_FIELDS),
     ).drop("_row_key")
 
 
-def type_landed(winners: DataFrame) -> DataFrame:
+def type_landed(winners: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     """Cast and trim landed rows into the staged column layout."""
-    return winners.select(*typed_columns())
+    return winners.select(*typed_columns(date_format=date_format))
 
 
-def stage_order_lines(landed: DataFrame) -> DataFrame:
-    """Typed, trimmed, deduplicated order lines: the staging table."""
-    return type_landed(latest_landed_copies(landed))
+def stage_order_lines(landed: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
+    """Typed, trimmed, deduplicated order lines: the staging table.
+
+    ``date_format`` is the text format of the two dates, ISO by default.
+    """
+    return type_landed(latest_landed_copies(landed, date_format), date_format)
 
 
 def merge_landed(current: DataFrame, deliveries: Sequence[DataFrame]) -> DataFrame:

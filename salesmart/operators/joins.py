@@ -1,8 +1,10 @@
-"""Fact-to-dimension joins with a checked broadcast.
+"""Fact-to-dimension joins with a checked broadcast and hot-key splitting.
 
 A dimension is broadcast only after its row count has been measured against a
-limit; beyond it the join is left to a shuffle join, where adaptive execution
-splits skewed partitions (one account may own a large share of the lines).
+limit. Beyond it the join shuffles; if some keys are hot (one account may own a
+third of the lines), the lines of those keys are joined separately to a
+broadcast of just their dimension rows, so no shuffle partition receives a hot
+key, and the remaining lines shuffle evenly.
 """
 
 from __future__ import annotations
@@ -29,13 +31,45 @@ def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
     return dim.limit(limit + 1).count() <= limit
 
 
+# A key holding more than this share of the rows is joined apart from the rest.
+HOT_KEY_SHARE = 0.01
+# Counters of the heavy-hitter summary: at most this many keys come back.
+HOT_KEY_COUNTERS = 1000
+
+
+def hot_keys(df: DataFrame, column: str, share: float = HOT_KEY_SHARE, counters: int = HOT_KEY_COUNTERS) -> list:
+    """Values of ``column`` holding more than ``share`` of the rows (approximately).
+
+    Found with a mergeable Misra-Gries summary in one pass over the column; at most
+    ``counters`` values reach the driver. The list steers how a join is split and
+    never changes its result.
+    """
+    from salesmart.operators.sketches import frequent_keys
+
+    total = df.agg(F.count(F.lit(1))).scalar()
+    candidates = frequent_keys(df.select(column), column, counters)
+    found = candidates.where(F.col("est_count") >= total * share).select(column).collect()
+    return [row[0] for row in found]
+
+
 def join_dimension(
     fact: DataFrame,
     dim: DataFrame,
     on: str | list[str] | Column,
     how: str = "inner",
     max_rows: int | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
-    """Join a dimension to a fact, broadcasting it when its size allows."""
-    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-    return fact.join(side, on, how)
+    """Join a dimension to a fact: broadcast when its size allows; otherwise a
+    shuffle join, with the lines of ``hot`` keys joined to a broadcast of their
+    own dimension rows (``on`` must then be one column name)."""
+    if fits_broadcast(dim, max_rows):
+        return fact.join(F.broadcast(dim), on, how)
+    if not hot or not isinstance(on, str):
+        return fact.join(dim, on, how)
+    key = F.col(on)
+    is_hot = key.isin(hot)
+    # At most len(hot) dimension rows per key value: a proven small broadcast.
+    hot_part = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), on, how)
+    cold_part = fact.where(key.isNull() | ~is_hot).join(dim.where(~is_hot), on, how)
+    return hot_part.unionByName(cold_part)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import key_year
+from salesmart.operators.joins import fits_broadcast, hot_keys
 from salesmart.operators.quality import (
     ACCEPTED_VALUES,
     NOT_NULL,
@@ -123,6 +124,13 @@ def store_star(store: BuildStore, build_id: str, winners: DataFrame) -> Star:
     # Counting stored Parquet reads only file footers.
     staged_rows = staging.count()
     dims = {name: store.write(build_id, name, df) for name, df in build_dimensions(staging, staged_rows).items()}
+    # Hot customers and products are looked for only when their dimension is too
+    # large to broadcast; a broadcast join has no skew to split.
+    hot = {
+        key: hot_keys(staging, key)
+        for key, dim in (("customer_id", dims["dim_customer"]), ("product_id", dims["dim_product"]))
+        if not fits_broadcast(dim)
+    }
     fact = fact_sales(
         staging,
         dims["dim_customer"],
@@ -130,6 +138,7 @@ def store_star(store: BuildStore, build_id: str, winners: DataFrame) -> Star:
         dims["dim_location"],
         dims["dim_ship_mode"],
         dims["dim_date"],
+        hot,
     )
     # The fact is stored by order year so date filters prune whole folders.
     fact = store.write(

@@ -59,3 +59,18 @@ def test_keep_first_matches_brute_force(spark):
         if k not in best or key < best[k][0]:
             best[k] = (key, (k, s, v))
     assert sorted(tuple(r) for r in got) == sorted(b[1] for b in best.values())
+
+
+def test_hot_key_split_join_equals_plain_join(spark):
+    from salesmart.operators.joins import hot_keys, join_dimension
+
+    # One account owns a third of the lines; a few lines have no account.
+    lines = [("hot", i) for i in range(300)] + [(f"c{i % 40}", i) for i in range(600)] + [(None, 1)]
+    fact = spark.createDataFrame(lines, "customer_id string, v int").repartition(4)
+    dim = spark.createDataFrame([("hot", 1)] + [(f"c{i}", i + 2) for i in range(35)], "customer_id string, k int")
+    hot = hot_keys(fact, "customer_id")
+    assert "hot" in hot
+    for how in ("inner", "left"):
+        split = join_dimension(fact, dim, "customer_id", how, max_rows=0, hot=hot)
+        plain = fact.join(dim, "customer_id", how)
+        assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)

@@ -60,8 +60,7 @@ def _with_marts(spark: SparkSession, data_dir: str, label: str, names) -> tuple[
 
 
 def stage_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, _, star = _star(spark, data_dir, "staging")
-    return star.staging
+    return _star(spark, data_dir, "staging")[2].staging
 
 
 def dim_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def hot_keys(df: DataFrame, column: str, share: float = HOT_KEY_SHARE, counters:
     """Values of ``column`` holding more than ``share`` of the rows (approximately).
 
     Found with a mergeable Misra-Gries summary in one pass over the column; at most
-    ``counters`` values reach the driver. The list steers how a join is split and
+    ``counters`` values reach the Spark driver. The list steers how a join is split and
     never changes its result.
     """
     from salesmart.operators.sketches import frequent_keys

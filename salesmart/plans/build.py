@@ -9,7 +9,8 @@ statistics) and not from a long lineage.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,15 @@ from salesmart.operators.quality import (
 )
 from salesmart.plans.marts import MART_NAMES, build_mart
 from salesmart.plans.staging import latest_landed_copies, merge_landed, type_landed
-from salesmart.plans.warehouse import Star, build_dimensions, fact_sales
+from salesmart.plans.warehouse import (
+    Star,
+    dim_customer,
+    dim_date,
+    dim_location,
+    dim_product,
+    dim_ship_mode,
+    fact_sales,
+)
 from salesmart.schemas import FACT_COLUMNS, REGIONS, RFM_LABELS, SEGMENTS, SHIP_MODES
 from salesmart.sources.storage import BuildStore
 
@@ -112,18 +121,47 @@ def run_quality_checks(tables: dict[str, DataFrame]) -> DataFrame:
     return run_checks(tables, WAREHOUSE_CHECKS)
 
 
-def store_star(store: BuildStore, build_id: str, winners: DataFrame) -> Star:
+def store_all(
+    store: BuildStore, build_id: str, tables: dict[str, Callable[[], DataFrame]], partition_by: dict | None = None
+) -> dict[str, DataFrame]:
+    """Store independent tables of a build concurrently.
+
+    Each table is its own Spark job; submitting them from a few threads lets the
+    scheduler run their tasks side by side instead of leaving cores idle while a
+    small job finishes. ``tables`` maps names to functions building the DataFrame,
+    so any planning work also runs in parallel.
+    """
+    partition_by = partition_by or {}
+
+    def write(name: str) -> DataFrame:
+        return store.write(build_id, name, tables[name](), partition_by.get(name, ()))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 6))) as pool:
+        stored = dict(zip(tables, pool.map(write, tables)))
+    return stored
+
+
+def store_star(store: BuildStore, build_id: str, winners: DataFrame, keep_landed: bool = True) -> Star:
     """Store the staging, the five dimensions and the fact of one build.
 
-    ``winners`` are the winning landed rows (one per row_id, raw text). They are
-    stored too, as ``staging_landed``, so a later delivery can be merged under
-    the same rule without re-reading every earlier delivery.
+    ``winners`` are the winning landed rows (one per row_id, raw text). With
+    ``keep_landed`` they are stored too, as ``staging_landed``, so a later
+    delivery can be merged under the same rule without re-reading every earlier
+    delivery; without it the typed staging is written straight from them.
     """
-    landed = store.write(build_id, "staging_landed", winners)
-    staging = store.write(build_id, "staging", type_landed(landed))
+    if keep_landed:
+        winners = store.write(build_id, "staging_landed", winners)
+    staging = store.write(build_id, "staging", type_landed(winners))
     # Counting stored Parquet reads only file footers.
     staged_rows = staging.count()
-    dims = {name: store.write(build_id, name, df) for name, df in build_dimensions(staging, staged_rows).items()}
+    builders = {
+        "dim_customer": lambda: dim_customer(staging, staged_rows),
+        "dim_product": lambda: dim_product(staging, staged_rows),
+        "dim_location": lambda: dim_location(staging, staged_rows),
+        "dim_ship_mode": lambda: dim_ship_mode(staging, staged_rows),
+        "dim_date": lambda: dim_date(staging),
+    }
+    dims = store_all(store, build_id, builders)
     # Hot customers and products are looked for only when their dimension is too
     # large to broadcast; a broadcast join has no skew to split.
     hot = {
@@ -152,7 +190,7 @@ def store_star(store: BuildStore, build_id: str, winners: DataFrame) -> Star:
 
 def store_marts(store: BuildStore, build_id: str, star: Star, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
     wanted = MART_NAMES if names is None else names
-    return {name: store.write(build_id, name, build_mart(star, name)) for name in wanted}
+    return store_all(store, build_id, {name: (lambda n=name: build_mart(star, n)) for name in wanted})
 
 
 def fact_view(star: Star) -> DataFrame:
@@ -196,7 +234,7 @@ def star_for_input(store: BuildStore, landed: DataFrame, input_key: str) -> Star
     if found is not None:
         return Star(**found)
     build_id = store.new_build("star")
-    star = store_star(store, build_id, latest_landed_copies(landed))
+    star = store_star(store, build_id, latest_landed_copies(landed), keep_landed=False)
     store.register_star(input_key, build_id, star.tables())
     return star
 

@@ -22,9 +22,6 @@ from salesmart.functions.expressions import (
 )
 from salesmart.operators.joins import join_dimension
 
-SLICE_COLUMNS = ("row_id", "order_id", "customer_key", "date_day", "region", "category", "product_name", "sales")
-
-
 def _as_date(value, what: str) -> _dt.date:
     if isinstance(value, _dt.datetime):
         return value.date()

@@ -99,7 +99,9 @@ def _in_range(df: DataFrame) -> DataFrame:
 
 
 def _match(cube: DataFrame, params: DataFrame) -> DataFrame:
-    return _in_range(cube.join(_cells(params), ["region", "category", "month"]))
+    """Fact rows (or cube cells) of each request: an equi-join on the request
+    cells, broadcast when their count allows, then the exact day range."""
+    return _in_range(join_dimension(cube, _cells(params), ["region", "category", "month"]))
 
 
 def sales_kpis_by_request(requests: DataFrame, fact: DataFrame, locations: DataFrame, products: DataFrame) -> DataFrame:
@@ -206,8 +208,9 @@ def approx_kpis_by_request(requests: DataFrame, fact: DataFrame, locations: Data
     cells = _cells(params)
     month_end = F.last_day("month")
     whole = (date_key("month") >= F.col("start_key")) & (date_key(month_end) <= F.col("end_key"))
-    from_months = monthly.join(cells.where(whole), ["region", "category", "month"])
-    from_days = _in_range(daily.join(cells.where(~whole), ["region", "category", "month"]))
+    keys = ["region", "category", "month"]
+    from_months = join_dimension(monthly, cells.where(whole), keys)
+    from_days = _in_range(join_dimension(daily, cells.where(~whole), keys))
     cols = ["param_id", "_u", "_orders", "_customers"]
     parts = from_months.select(*cols).unionByName(from_days.select(*cols))
     per_param = parts.groupBy("param_id").agg(

@@ -60,30 +60,37 @@ def _with_marts(spark: SparkSession, data_dir: str, label: str, names) -> tuple[
 
 
 def stage_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging: one typed, trimmed row per source line, its latest delivered copy."""
     return _star(spark, data_dir, "staging")[2].staging
 
 
 def dim_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension: one row per customer id, greatest name and segment, key in id order."""
     return _star(spark, data_dir, "dims")[2].dim_customer
 
 
 def dim_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension: one row per product id, greatest name and categories, key in id order."""
     return _star(spark, data_dir, "dims")[2].dim_product
 
 
 def dim_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location dimension: distinct ship-to places keyed in country, region, state, city, postal code order."""
     return _star(spark, data_dir, "dims")[2].dim_location
 
 
 def dim_ship_mode_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ship-mode dimension: distinct ship modes keyed in name order."""
     return _star(spark, data_dir, "dims")[2].dim_ship_mode
 
 
 def dim_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar: every day from the earliest to the latest order or ship date."""
     return _star(spark, data_dir, "dims")[2].dim_date
 
 
 def fact_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales fact: staged lines with the surrogate keys of the five dimensions of the same build."""
     return fact_view(_star(spark, data_dir, "fact")[2])
 
 
@@ -95,22 +102,27 @@ def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def mart_monthly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales, distinct orders, running total and growth over the previous month present."""
     return _mart(spark, data_dir, "mart_monthly_sales")
 
 
 def mart_region_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, orders and customers per region and category, with rank and share in the region."""
     return _mart(spark, data_dir, "mart_region_category")
 
 
 def mart_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-selling product ids of each category."""
     return _mart(spark, data_dir, "mart_top_products")
 
 
 def mart_customer_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM per customer: recency, frequency, monetary value, quartile scores and a label."""
     return _mart(spark, data_dir, "mart_customer_summary")
 
 
 def mart_shipping_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ship mode and region: line count, mean, min and max shipping delay, sales."""
     return _mart(spark, data_dir, "mart_shipping_performance")
 
 
@@ -125,17 +137,20 @@ def refresh_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_quality_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures of the 47 declared checks over the twelve tables of one build."""
     store, build_id, star, marts = _with_marts(spark, data_dir, "checks", None)
     tables = {**star.tables(), "fact_sales": fact_view(star), **marts}
     return store.write(build_id, "_check_report", run_quality_checks(tables))
 
 
 def sales_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts and sales totals of staging, fact and four marts, to check they agree."""
     _, _, star, marts = _with_marts(spark, data_dir, "reconcile", None)
     return audit.sales_reconciliation(star, marts)
 
 
 def check_fact_relationships_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose surrogate key points at no dimension row (empty for a sound build)."""
     return audit.check_fact_relationships(_star(spark, data_dir, "relationships")[2])
 
 
@@ -148,46 +163,57 @@ def _sliced(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
 
 
 def filter_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's default slice: fact lines of a date range, regions and categories."""
     return _sliced(spark, data_dir, "slice")
 
 
 def sales_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the default slice: sales, orders, customers, average order value."""
     return explore.sales_kpis(_sliced(spark, data_dir, "kpis"))
 
 
 def monthly_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales of the default slice with a running total from its first month."""
     return explore.monthly_trend(_sliced(spark, data_dir, "trend"))
 
 
 def sales_by_region_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of the default slice per region and category."""
     return explore.sales_by_region_category(_sliced(spark, data_dir, "region-category"))
 
 
 def top_products_by_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-selling product names of the default slice."""
     return explore.top_products_by_name(_sliced(spark, data_dir, "top-names"))
 
 
 def order_date_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last order date in the fact: the default range of the date filter."""
     return explore.order_date_bounds(_star(spark, data_dir, "bounds")[2].fact_sales)
 
 
 def region_options_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct regions of the location dimension, for the region filter."""
     return explore.region_options(_star(spark, data_dir, "options")[2].dim_location)
 
 
 def category_options_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct categories of the product dimension, for the category filter."""
     return explore.category_options(_star(spark, data_dir, "options")[2].dim_product)
 
 
 def segment_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per RFM label, largest first."""
     return explore.segment_counts(mart_customer_summary_job(spark, data_dir))
 
 
 def shipping_by_speed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipping mart ordered fastest first."""
     return explore.shipping_by_speed(mart_shipping_performance_job(spark, data_dir))
 
 
 def customer_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The RFM mart ordered by monetary value, largest first."""
     return explore.customer_detail(mart_customer_summary_job(spark, data_dir))
 
 
@@ -199,6 +225,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_filter_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stored filter request: whether it can run, and why not."""
     return requests.validate_filter_requests(_requests(spark, data_dir))
 
 
@@ -208,22 +235,27 @@ def _per_request(spark: SparkSession, data_dir: str, fn) -> DataFrame:
 
 
 def sales_kpis_by_request_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact headline figures for every valid stored request, in one pass."""
     return _per_request(spark, data_dir, requests.sales_kpis_by_request)
 
 
 def monthly_trend_by_request_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales and running totals for every valid stored request."""
     return _per_request(spark, data_dir, requests.monthly_trend_by_request)
 
 
 def region_category_by_request_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per region and category for every valid stored request."""
     return _per_request(spark, data_dir, requests.region_category_by_request)
 
 
 def top_products_by_request_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-selling product names for every valid stored request."""
     return _per_request(spark, data_dir, requests.top_products_by_request)
 
 
 def approx_kpis_by_request_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures for every valid stored request with sketch-based distinct counts."""
     return _per_request(spark, data_dir, requests.approx_kpis_by_request)
 
 
@@ -242,18 +274,21 @@ def upsert_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diff_line_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line of a later delivery classified as insert, update or unchanged, with changed fields."""
     staged = stage_order_lines(_landed(spark, data_dir))
     delivery = stage_order_lines(_landed(spark, data_dir, "line_updates"))
     return diff_against_staging(staged, delivery)
 
 
 def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a later delivery into staging and rebuild, check and publish the whole warehouse."""
     store = BuildStore.for_session(spark)
     base = latest_landed_copies(_landed(spark, data_dir))
     return incremental_refresh(store, base, [_landed(spark, data_dir, "line_updates")])
 
 
 def monthly_sales_after_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly sales mart after a later delivery has been merged."""
     store = BuildStore.for_session(spark)
     build_id = store.new_build("after-updates")
     winners = merge_landed(latest_landed_copies(_landed(spark, data_dir)), [_landed(spark, data_dir, "line_updates")])
@@ -265,10 +300,12 @@ def monthly_sales_after_updates_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def read_order_line_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 18 text fields of every data line of the CSV exports."""
     return parse_csv_lines(read_table_file(spark, data_dir, "csv_text"))
 
 
 def load_order_line_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging built from the CSV exports: the last copy of each line in file order wins."""
     store = BuildStore.for_session(spark)
     build_id = store.new_build("csv")
     rows = parse_csv_lines(read_table_file(spark, data_dir, "csv_text"))
@@ -279,34 +316,42 @@ def load_order_line_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique_row_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source line numbers landed more than once, with their row counts."""
     return audit.check_unique_row_ids(_landed(spark, data_dir))
 
 
 def check_not_null_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count of every landed column."""
     return audit.check_not_null_columns(_landed(spark, data_dir))
 
 
 def check_accepted_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ship mode, region and segment values outside their domains, with row counts."""
     return audit.check_accepted_values(_landed(spark, data_dir))
 
 
 def duplicate_line_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repeated line: copies, distinct versions and first and last arrival."""
     return audit.duplicate_line_report(_landed(spark, data_dir))
 
 
 def customer_attribute_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose staged lines disagree on name or segment."""
     return audit.customer_attribute_conflicts(stage_order_lines(_landed(spark, data_dir)))
 
 
 def product_attribute_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose staged lines disagree on name, category or sub-category."""
     return audit.product_attribute_conflicts(stage_order_lines(_landed(spark, data_dir)))
 
 
 def ship_before_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged lines recorded as shipped before they were ordered."""
     return audit.ship_before_order_lines(stage_order_lines(_landed(spark, data_dir)))
 
 
 def late_arriving_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order month: lines first landing more than 30 days after their order date."""
     landed = _landed(spark, data_dir)
     return audit.late_arriving_lines(landed, stage_order_lines(landed), days=30)
 
@@ -319,92 +364,111 @@ def _analysis(spark: SparkSession, data_dir: str, label: str) -> Star:
 
 
 def monthly_sales_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trend per region with growth over the region's previous month present."""
     star = _analysis(spark, data_dir, "by-region")
     return analysis.monthly_sales_by_region(star.fact_sales, star.dim_location)
 
 
 def monthly_sales_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trend per category with growth over the category's previous month present."""
     star = _analysis(spark, data_dir, "by-category")
     return analysis.monthly_sales_by_category(star.fact_sales, star.dim_product)
 
 
 def category_share_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's sales, rank and share within each order year."""
     star = _analysis(spark, data_dir, "share")
     return analysis.category_share_by_year(star.fact_sales, star.dim_product)
 
 
 def top_customers_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customers with the most sales in each region."""
     star = _analysis(spark, data_dir, "top-customers")
     return analysis.top_customers_by_region(star.fact_sales, star.dim_location, star.dim_customer)
 
 
 def first_order_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, orders and sales by months since each customer's first order month."""
     return analysis.first_order_cohorts(_analysis(spark, data_dir, "cohorts").fact_sales)
 
 
 def shipping_delay_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipping delay per ship mode and order month, to see drift over time."""
     star = _analysis(spark, data_dir, "delay")
     return analysis.shipping_delay_by_month(star.fact_sales, star.dim_ship_mode)
 
 
 def order_size_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and sales by number of lines per order."""
     return analysis.order_size_distribution(_analysis(spark, data_dir, "sizes").fact_sales)
 
 
 def product_pairs_in_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought together in at least three orders."""
     star = _analysis(spark, data_dir, "pairs")
     return analysis.product_pairs_in_orders(star.fact_sales, star.dim_product, min_orders=3)
 
 
 def frequent_product_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All product sets of two or more held together by enough orders."""
     star = _analysis(spark, data_dir, "itemsets")
     return analysis.frequent_product_sets(star.fact_sales, star.dim_product)
 
 
 def daily_sales_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, orders and sales for every calendar day, zero on days without orders."""
     star = _analysis(spark, data_dir, "calendar")
     return analysis.daily_sales_calendar(star.fact_sales, star.dim_date)
 
 
 def days_between_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per returning customer: order days, mean and longest gap between them."""
     star = _analysis(spark, data_dir, "gaps")
     return analysis.days_between_orders(star.fact_sales, star.dim_customer)
 
 
 def rfm_segment_by_customer_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, value and mean frequency per customer segment and RFM label."""
     return analysis.rfm_segment_by_customer_segment(mart_customer_summary_job(spark, data_dir))
 
 
 def rfm_cluster_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer clusters learned by k-means from recency, frequency and monetary value."""
     return analysis.rfm_cluster_segments(mart_customer_summary_job(spark, data_dir))
 
 
 def monthly_sales_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six months of sales forecast per region from a trend and a monthly season."""
     star = _analysis(spark, data_dir, "forecast")
     return analysis.monthly_sales_forecast(star.fact_sales, star.dim_location)
 
 
 def segment_sales_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, orders and customers per customer segment and year, with yearly change."""
     star = _analysis(spark, data_dir, "segments")
     return analysis.segment_sales_by_year(star.fact_sales, star.dim_customer)
 
 
 def ship_mode_mix_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ship mode's share of each region's lines and sales."""
     star = _analysis(spark, data_dir, "ship-mix")
     return analysis.ship_mode_mix_by_region(star.fact_sales, star.dim_location, star.dim_ship_mode)
 
 
 def approx_customers_by_region_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct customers per region and month."""
     star = _analysis(spark, data_dir, "approx-customers")
     return analysis.approx_customers_by_region_month(star.fact_sales, star.dim_location)
 
 
 def approx_ship_delay_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile delay per ship mode."""
     star = _analysis(spark, data_dir, "approx-delay")
     return analysis.approx_ship_delay_quantiles(star.fact_sales, star.dim_ship_mode)
 
 
 def approx_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products holding at least one percent of the fact's lines, with estimated counts."""
     star = _analysis(spark, data_dir, "approx-top")
     return analysis.approx_top_products(star.fact_sales, star.dim_product)
 
@@ -417,11 +481,13 @@ def _source(data_dir: str, name: str) -> str:
 
 
 def stream_stage_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging kept current from the order lines read as a stream of landed files."""
     source = _source(data_dir, "order_lines")
     return landing_streams.stage_stream(spark, source, landing_streams.stream_folder(spark, "staging", source))
 
 
 def stream_apply_line_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later deliveries read as a stream and applied to the stored staging."""
     source = _source(data_dir, "line_updates")
     base = latest_landed_copies(_landed(spark, data_dir))
     folder = landing_streams.stream_folder(spark, "line-updates", source)
@@ -429,12 +495,14 @@ def stream_apply_line_updates_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_monthly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales, orders and lines maintained from the order-line stream."""
     source = _source(data_dir, "order_lines")
     folder = landing_streams.stream_folder(spark, "monthly", source)
     return landing_streams.stream_monthly_sales(spark, source, folder)
 
 
 def stream_arrivals_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, lines, late rows and files per arrival day, maintained from the stream."""
     source = _source(data_dir, "order_lines")
     folder = landing_streams.stream_folder(spark, "arrivals", source)
     return landing_streams.stream_arrivals_by_day(spark, source, folder)

@@ -89,3 +89,23 @@ def test_null_ship_mode_leaves_the_fact(spark, tmp_path):
     report = refresh_warehouse(store, landed(spark, GOLDEN_ROWS[:6] + [tuple(row)]))
     counts = {r["table_name"]: r["row_count"] for r in report.collect()}
     assert counts["staging"] == 6 and counts["fact_sales"] == 5
+
+
+def test_applying_a_delivery_twice_or_in_pieces_changes_nothing(spark):
+    from salesmart.plans.staging import latest_landed_copies, merge_landed, type_landed
+
+    base = latest_landed_copies(landed(spark))
+    restated = list(GOLDEN_ROWS[4])
+    restated[17] = "333.0"
+    new_line = list(GOLDEN_ROWS[6])
+    new_line[0] = "9"
+    delivery = landed(spark, [tuple(restated), tuple(new_line)], "landing/u.csv", dt.datetime(2016, 7, 1))
+    once = merge_landed(base, [delivery])
+    twice = merge_landed(once, [delivery])
+    pieces = merge_landed(merge_landed(base, [delivery.where("row_id = '9'")]), [delivery.where("row_id = '4'")])
+
+    def rows(df):
+        return sorted(tuple(r) for r in type_landed(df).collect())
+
+    assert rows(once) == rows(twice) == rows(pieces)
+    assert len(rows(once)) == 7

@@ -1,9 +1,9 @@
 """Data-quality checks. Each check returns its violations; an empty result passes.
 
 ``run_checks`` evaluates a list of declared checks as one union of aggregates, so
-the whole suite is a single distributed query: not-null and accepted-value counts
-share one pass per table, uniqueness is a grouped count, and relationships are
-anti joins.
+the whole suite is a single distributed query: each table is read once for its
+not-null, accepted-value and relationship checks, and all uniqueness checks share
+one grouped count.
 """
 
 from __future__ import annotations
@@ -13,23 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 UNIQUE = "unique"
 NOT_NULL = "not_null"
 ACCEPTED_VALUES = "accepted_values"
 RELATIONSHIPS = "relationships"
 
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType(), False),
-        T.StructField("column_name", T.StringType(), False),
-        T.StructField("check_name", T.StringType(), False),
-        T.StructField("failures", T.LongType(), False),
-    ]
-)
-
-
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """One row per non-null value occurring more than once, with its row count."""
     return (
@@ -87,56 +76,99 @@ def _failure_row(table: str, column: str, kind: str, failures) -> list:
     ]
 
 
+def _table_pass(df: DataFrame, table: str, checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One aggregate over a table for its not-null, accepted-value and
+    relationship checks. Parent keys small enough to broadcast are joined in
+    (left join, then count the children without a parent) so the child table is
+    read once for all of them."""
+    rows = df
+    aggs = []
+    for i, c in enumerate(checks):
+        value = F.col(c.column)
+        if c.kind == NOT_NULL:
+            aggs.append(F.count_if(value.isNull()).alias(f"_c{i}"))
+        elif c.kind == ACCEPTED_VALUES:
+            outside = F.when(value.isNotNull() & ~value.isin(list(c.values)), value)
+            aggs.append(F.count_distinct(outside).alias(f"_c{i}"))
+        else:
+            parent = tables[c.parent].select(F.col(c.parent_column).alias(f"_p{i}")).distinct()
+            parent = parent.withColumn(f"_f{i}", F.lit(True))
+            rows = rows.join(F.broadcast(parent), value == F.col(f"_p{i}"), "left")
+            aggs.append(F.count_if(value.isNotNull() & F.col(f"_f{i}").isNull()).alias(f"_c{i}"))
+    counted = rows.agg(*aggs)
+    stack = ", ".join(f"'{c.column}', '{c.kind}', _c{i}" for i, c in enumerate(checks))
+    return counted.selectExpr(f"stack({len(checks)}, {stack}) as (column_name, check_name, failures)").select(
+        F.lit(table).alias("table_name"),
+        "column_name",
+        "check_name",
+        F.col("failures").cast("long").alias("failures"),
+    )
+
+
+def _unique_pass(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """All uniqueness checks in one grouped count: (table, column, value as text)
+    rows of every checked column, values repeated, counted per column."""
+    values = None
+    for c in checks:
+        part = (
+            tables[c.table]
+            .where(F.col(c.column).isNotNull())
+            .select(F.lit(c.table).alias("table_name"), F.lit(c.column).alias("column_name"),
+                    F.col(c.column).cast("string").alias("_value"))
+        )
+        values = part if values is None else values.unionByName(part)
+    repeated = (
+        values.groupBy("table_name", "column_name", "_value")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .groupBy("table_name", "column_name")
+        .agg(F.count(F.lit(1)).alias("failures"))
+    )
+    expected = values.sparkSession.createDataFrame(
+        [(c.table, c.column) for c in checks], "table_name string, column_name string"
+    )
+    return expected.join(F.broadcast(repeated), ["table_name", "column_name"], "left").select(
+        "table_name",
+        "column_name",
+        F.lit(UNIQUE).alias("check_name"),
+        F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
+    )
+
+
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Failure count per check: table_name, column_name, check_name, failures.
 
     unique counts values occurring twice or more; not_null counts null rows;
     accepted_values counts distinct non-null values outside the list;
     relationships counts child rows whose non-null key lacks a parent.
+
+    Each table is read once for its not-null, accepted-value and relationship
+    checks (parents joined by broadcast when their size allows, else by an anti
+    join), and every uniqueness check shares one grouped count.
     """
+    from salesmart.operators.joins import fits_broadcast
+
+    if not checks:
+        raise ValueError("no checks given")
     parts: list[DataFrame] = []
     by_table: dict[str, list[Check]] = {}
     for check in checks:
-        by_table.setdefault(check.table, []).append(check)
-
+        if check.kind != UNIQUE:
+            by_table.setdefault(check.table, []).append(check)
     for table, table_checks in by_table.items():
-        df = tables[table]
-        # Not-null and accepted-value checks of a table share one aggregate pass.
-        scans = [c for c in table_checks if c.kind in (NOT_NULL, ACCEPTED_VALUES)]
-        if scans:
-            aggs = []
-            for i, c in enumerate(scans):
-                value = F.col(c.column)
-                if c.kind == NOT_NULL:
-                    aggs.append(F.count_if(value.isNull()).alias(f"_c{i}"))
-                else:
-                    outside = F.when(value.isNotNull() & ~value.isin(list(c.values)), value)
-                    aggs.append(F.count_distinct(outside).alias(f"_c{i}"))
-            counted = df.agg(*aggs)
-            stack = ", ".join(
-                f"'{c.column}', '{c.kind}', _c{i}" for i, c in enumerate(scans)
-            )
-            parts.append(
-                counted.selectExpr(
-                    f"stack({len(scans)}, {stack}) as (column_name, check_name, failures)"
-                ).select(
-                    F.lit(table).alias("table_name"),
-                    "column_name",
-                    "check_name",
-                    F.col("failures").cast("long").alias("failures"),
-                )
-            )
+        small = [
+            c for c in table_checks if c.kind != RELATIONSHIPS or fits_broadcast(tables[c.parent])
+        ]
+        if small:
+            parts.append(_table_pass(tables[table], table, small, tables))
         for c in table_checks:
-            if c.kind == UNIQUE:
-                failures = check_unique(df, c.column).agg(F.count(F.lit(1)).alias("n"))
-                parts.append(failures.select(*_failure_row(table, c.column, UNIQUE, F.col("n"))))
-            elif c.kind == RELATIONSHIPS:
-                orphans = check_relationships(df, c.column, tables[c.parent], c.parent_column)
+            if c not in small:
+                orphans = check_relationships(tables[table], c.column, tables[c.parent], c.parent_column)
                 failures = orphans.agg(F.count(F.lit(1)).alias("n"))
                 parts.append(failures.select(*_failure_row(table, c.column, RELATIONSHIPS, F.col("n"))))
-
-    if not parts:
-        raise ValueError("no checks given")
+    unique = [c for c in checks if c.kind == UNIQUE]
+    if unique:
+        parts.append(_unique_pass(tables, unique))
     report = parts[0]
     for part in parts[1:]:
         report = report.unionByName(part)

@@ -93,7 +93,12 @@ class BuildStore:
     def write(self, build_id: str, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table of a build and return it read back from storage."""
         path = self.table_path(build_id, name)
-        write_table(df, path, partition_by)
+        # Labels the Spark jobs of this write in the event log and UI.
+        self.spark.sparkContext.setJobDescription(f"store {name}")
+        try:
+            write_table(df, path, partition_by)
+        finally:
+            self.spark.sparkContext.setJobDescription(None)
         return read_table(self.spark, path, df.schema)
 
     def read(self, build_id: str, name: str) -> DataFrame:

@@ -226,8 +226,8 @@ FROM staging WHERE ship_date < order_date"""
 )
 LATE_ARRIVING_LINES_SQL = _staged_sql(
     """SELECT CAST(date_trunc('month', s.order_date) AS DATE) AS month, count(*) AS lines,
-       count(*) FILTER (WHERE date_diff('day', s.order_date, CAST(a.first_arrival AS DATE)) > 30) AS late_lines,
-       max(date_diff('day', s.order_date, CAST(a.first_arrival AS DATE))) AS max_lag_days
+       count(*) FILTER (WHERE date_diff('day', s.order_date, CAST(timezone('UTC', a.first_arrival) AS DATE)) > 30) AS late_lines,
+       max(date_diff('day', s.order_date, CAST(timezone('UTC', a.first_arrival) AS DATE))) AS max_lag_days
 FROM staging s JOIN (SELECT CAST(row_id AS BIGINT) AS row_id, min(ingested_at) AS first_arrival
                      FROM order_lines GROUP BY 1) a ON s.row_id = a.row_id
 WHERE s.order_date IS NOT NULL GROUP BY 1"""

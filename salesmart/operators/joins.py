@@ -21,14 +21,23 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 
 
+# Size decisions already taken in this process, by plan. Stored builds never
+# change once written, so a plan over them always has the same size; a stale
+# entry could only change the join strategy, never a result.
+_DECIDED: dict[tuple[int, int], bool] = {}
+
+
 def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
     """Whether a dimension is small enough to ship to every task.
 
     Stored dimensions are read from Parquet, so the count is answered from file
-    footers without scanning the rows.
+    footers without scanning the rows; the answer is remembered per plan.
     """
     limit = broadcast_limit(dim) if max_rows is None else max_rows
-    return dim.limit(limit + 1).count() <= limit
+    key = (dim.semanticHash(), limit)
+    if key not in _DECIDED:
+        _DECIDED[key] = dim.limit(limit + 1).count() <= limit
+    return _DECIDED[key]
 
 
 # A key holding more than this share of the rows is joined apart from the rest.

@@ -115,12 +115,6 @@ def share_pct(part: str | Column, whole: str | Column) -> Column:
     return F.when(w != 0, round2(p * 100 / w))
 
 
-def sort_key_asc(c: str | Column) -> list[Column]:
-    """Struct fields that order a value ascending with nulls last under min()."""
-    c = col(c)
-    return [c.isNull(), c]
-
-
 def day_delay(later_key: str | Column, earlier_key: str | Column) -> Column:
     """Signed days between two yyyymmdd keys."""
     return F.datediff(key_to_date(later_key), key_to_date(earlier_key)).cast("long")

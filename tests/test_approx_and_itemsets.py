@@ -132,3 +132,18 @@ def test_frequent_product_sets_threshold(star):
         for sub in itertools.combinations(items, len(items) - 1):
             if len(sub) >= 2:
                 assert sub in listed
+
+
+def test_big_baskets_are_paired_on_a_grid(spark):
+    rng = random.Random(5)
+    items = [f"p{i:02d}" for i in range(30)]
+    baskets = [("giant", item) for item in items]
+    for b in range(40):
+        for item in rng.sample(items, rng.randint(1, 4)):
+            baskets.append((f"o{b}", item))
+    df = spark.createDataFrame(baskets, "basket string, item string")
+    # A threshold of 5 items sends the giant basket through the grid.
+    grid = {(r["item_a"], r["item_b"]): r["support"] for r in frequent_pairs(df, 2, big_basket_items=5).collect()}
+    plain = {(r["item_a"], r["item_b"]): r["support"] for r in frequent_pairs(df, 2).collect()}
+    want = {k: v for k, v in _brute_force(baskets, 2).items() if len(k) == 2}
+    assert grid == plain == want

@@ -231,3 +231,56 @@ SEGMENT_COUNTS_SQL = _dashboard_sql(
 )
 SHIPPING_BY_SPEED_SQL = _dashboard_sql("SELECT * FROM mart_shipping_performance")
 CUSTOMER_DETAIL_SQL = _dashboard_sql("SELECT * FROM mart_customer_summary")
+
+
+class DashboardData:
+    """The data side of a sales dashboard over one build of the warehouse.
+
+    ``filter_bounds`` gives the filter defaults, ``query_filtered`` the four
+    filtered views, and ``summaries`` the two mart views. Only the filter choices
+    (a handful of dates, regions and categories) are collected; every other
+    result stays a DataFrame for the caller to show or convert.
+    """
+
+    def __init__(self, star, marts: dict[str, DataFrame]):
+        self.star = star
+        self.marts = marts
+
+    @classmethod
+    def latest(cls, store) -> DashboardData:
+        """The last published build of a build store."""
+        from salesmart.plans.build import published_star
+
+        found = published_star(store)
+        if found is None:
+            raise LookupError("no published build yet: run refresh_warehouse first")
+        _, star, marts = found
+        return cls(star, marts)
+
+    def filter_bounds(self) -> tuple[_dt.date | None, _dt.date | None, list[str], list[str]]:
+        """First and last order date, and the region and category choices."""
+        bounds = order_date_bounds(self.star.fact_sales).first()
+        regions = [r[0] for r in region_options(self.star.dim_location).collect()]
+        categories = [r[0] for r in category_options(self.star.dim_product).collect()]
+        return bounds["min_date"], bounds["max_date"], regions, categories
+
+    def query_filtered(self, start_date, end_date, regions: Sequence[str], categories: Sequence[str]) -> dict[str, DataFrame]:
+        """KPIs, monthly trend, region × category sales and top product names of a slice."""
+        sliced = filter_sales(
+            self.star.fact_sales, self.star.dim_location, self.star.dim_product, start_date, end_date, regions, categories
+        )
+        return {
+            "kpis": sales_kpis(sliced),
+            "monthly_trend": monthly_trend(sliced),
+            "region_category": sales_by_region_category(sliced),
+            "top_products": top_products_by_name(sliced),
+        }
+
+    def summaries(self) -> dict[str, DataFrame]:
+        """RFM segment counts, the customer table by value and shipping by speed."""
+        summary = self.marts["mart_customer_summary"]
+        return {
+            "segment_counts": segment_counts(summary),
+            "customer_detail": customer_detail(summary),
+            "shipping_by_speed": shipping_by_speed(self.marts["mart_shipping_performance"]),
+        }

@@ -67,15 +67,21 @@ def join_dimension(
     on: str | list[str] | Column,
     how: str = "inner",
     max_rows: int | None = None,
-    hot: list | None = None,
+    hot: list | str | None = "auto",
 ) -> DataFrame:
     """Join a dimension to a fact: broadcast when its size allows; otherwise a
-    shuffle join, with the lines of ``hot`` keys joined to a broadcast of their
-    own dimension rows (``on`` must then be one column name)."""
+    shuffle join, with the lines of hot keys joined to a broadcast of their own
+    dimension rows. For a join on one column, ``hot`` is the list of hot key
+    values, ``"auto"`` to find them in the fact (one pass over that column, only
+    when the dimension is too large to broadcast), or None for none."""
     if fits_broadcast(dim, max_rows):
         return fact.join(F.broadcast(dim), on, how)
-    if not hot or not isinstance(on, str):
+    if not isinstance(on, str) or not hot:
         return fact.join(dim, on, how)
+    if hot == "auto":
+        hot = hot_keys(fact, on)
+        if not hot:
+            return fact.join(dim, on, how)
     key = F.col(on)
     is_hot = key.isin(hot)
     # At most len(hot) dimension rows per key value: a proven small broadcast.

@@ -455,6 +455,17 @@ def ship_mode_mix_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame
     return analysis.ship_mode_mix_by_region(star.fact_sales, star.dim_location, star.dim_ship_mode)
 
 
+def sales_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and orders per state, ranked within its region with its share of the region."""
+    star = _analysis(spark, data_dir, "states")
+    return analysis.sales_by_state(star.fact_sales, star.dim_location)
+
+
+def repeat_purchase_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-order cohort: customers ordering again within 30, 90 and 365 days."""
+    return analysis.repeat_purchase_rate(_analysis(spark, data_dir, "repeat").fact_sales)
+
+
 def approx_customers_by_region_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct customers per region and month."""
     star = _analysis(spark, data_dir, "approx-customers")

@@ -436,6 +436,60 @@ def ship_mode_mix_by_region(fact: DataFrame, locations: DataFrame, ship_modes: D
         ),
     )
 
+
+def sales_by_state(fact: DataFrame, locations: DataFrame) -> DataFrame:
+    """Sales and orders of each state, ranked within its region (ties share a
+    rank) with its percent share of the region's sales; lines without a
+    location drop."""
+    lines = located_lines(fact, locations, ("region", "state"))
+    grouped = lines.groupBy("region", "state").agg(
+        F.sum(money_units("sales")).alias(_UNITS),
+        F.count_distinct("order_id").alias("total_orders"),
+    )
+    region = Window.partitionBy("region")
+    return grouped.select(
+        "region",
+        "state",
+        units_to_money(F.col(_UNITS)).alias("total_sales"),
+        "total_orders",
+        F.rank().over(region.orderBy(F.col(_UNITS).desc())).cast("long").alias("state_rank_in_region"),
+        share_pct(units_to_money(F.col(_UNITS)), units_to_money(F.sum(_UNITS).over(region))).alias(
+            "pct_of_region_sales"
+        ),
+    )
+
+
+REPEAT_WINDOWS = (30, 90, 365)
+
+
+def repeat_purchase_rate(fact: DataFrame) -> DataFrame:
+    """Per first-order cohort month: customers, and how many (and what percent)
+    ordered again on a later day within 30, 90 and 365 days of their first order.
+
+    A customer's second order day is the smallest order day after the first;
+    both come from grouped minimums, so a customer with many lines is reduced
+    map-side and never sorted in one task.
+    """
+    days = fact.select("customer_key", "order_date_key").distinct()
+    first = days.groupBy("customer_key").agg(F.min("order_date_key").alias("_first"))
+    later = join_dimension(days, first, "customer_key").where(F.col("order_date_key") > F.col("_first"))
+    second = later.groupBy("customer_key").agg(F.min("order_date_key").alias("_second"))
+    customers = join_dimension(first, second, "customer_key", "left")
+    gap = day_delay("_second", "_first")
+    counts = [F.count_if(gap <= n).alias(f"repeat_{n}d") for n in REPEAT_WINDOWS]
+    cohorts = customers.groupBy(key_to_month("_first").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("customers"), *counts
+    )
+    return cohorts.select(
+        "cohort_month",
+        "customers",
+        *[F.col(f"repeat_{n}d") for n in REPEAT_WINDOWS],
+        *[
+            share_pct(F.col(f"repeat_{n}d").cast("double"), F.col("customers").cast("double")).alias(f"repeat_{n}d_pct")
+            for n in REPEAT_WINDOWS
+        ],
+    )
+
 # Reference SQL (DuckDB) of the exact analyses, over the star and mart CTEs.
 _DEC = "CAST(f.sales AS DECIMAL(18,4))"
 _ORDER_MONTH = "CAST(date_trunc('month', d.date_day) AS DATE)"
@@ -550,3 +604,26 @@ FROM (SELECT l.region, m.ship_mode, count(*) AS lines, sum({_DEC}) AS s
       FROM fact_sales f JOIN dim_location l ON f.location_key = l.location_key
       JOIN dim_ship_mode m ON f.ship_mode_key = m.ship_mode_key GROUP BY 1, 2)"""
 )
+SALES_BY_STATE_SQL = _analysis_sql(
+    f"""SELECT region, state, CAST(s AS DOUBLE) AS total_sales, total_orders,
+       rank() OVER (PARTITION BY region ORDER BY s DESC) AS state_rank_in_region,
+       round(100 * CAST(s AS DOUBLE) / nullif(CAST(sum(s) OVER (PARTITION BY region) AS DOUBLE), 0), 2) AS pct_of_region_sales
+FROM (SELECT l.region, l.state, sum({_DEC}) AS s, count(DISTINCT f.order_id) AS total_orders
+      FROM fact_sales f JOIN dim_location l ON f.location_key = l.location_key GROUP BY 1, 2)"""
+)
+REPEAT_PURCHASE_RATE_SQL = _analysis_sql(
+    """SELECT cohort_month, count(*) AS customers,
+       count(*) FILTER (WHERE gap <= 30) AS repeat_30d,
+       count(*) FILTER (WHERE gap <= 90) AS repeat_90d,
+       count(*) FILTER (WHERE gap <= 365) AS repeat_365d,
+       round(100.0 * count(*) FILTER (WHERE gap <= 30) / count(*), 2) AS repeat_30d_pct,
+       round(100.0 * count(*) FILTER (WHERE gap <= 90) / count(*), 2) AS repeat_90d_pct,
+       round(100.0 * count(*) FILTER (WHERE gap <= 365) / count(*), 2) AS repeat_365d_pct
+FROM (SELECT customer_key, CAST(date_trunc('month', min(date_day)) AS DATE) AS cohort_month,
+             date_diff('day', min(date_day),
+                       min(date_day) FILTER (WHERE date_day > first_day)) AS gap
+      FROM (SELECT f.customer_key, d.date_day, min(d.date_day) OVER (PARTITION BY f.customer_key) AS first_day
+            FROM fact_sales f JOIN dim_date d ON f.order_date_key = d.date_key)
+      GROUP BY customer_key)
+GROUP BY 1"""
+)

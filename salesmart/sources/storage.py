@@ -58,8 +58,12 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a stored table in full."""
-    writer = df.write.mode("overwrite")
+    """Store a table in full at a new path.
+
+    The write fails if the path already exists: tables of a build are never
+    replaced in place, each build gets new folders instead.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -108,7 +112,7 @@ class BuildStore:
         """Mark a build complete; readers switch to it."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         record = self.spark.createDataFrame([(build_id, now)], _PUBLICATION_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/published/{build_id}")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/published/{build_id}")
 
     def register_star(self, input_key: str, build_id: str, tables: dict[str, DataFrame]) -> None:
         """Record that a build holds a complete star for the input ``input_key``.
@@ -119,7 +123,7 @@ class BuildStore:
         schemas = json.dumps({name: df.schema.json() for name, df in tables.items()})
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         record = self.spark.createDataFrame([(build_id, now, schemas)], _STAR_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/stars/{input_key}/{build_id}")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/stars/{input_key}/{build_id}")
 
     def find_star(self, input_key: str) -> dict[str, DataFrame] | None:
         """The tables of the latest complete star built from ``input_key``, if any."""

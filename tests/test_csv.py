@@ -85,3 +85,19 @@ def test_csv_files_round_trip(spark, small_dir, tmp_path):
     got = sorted(tuple(r[c] for c in CSV_FIELDS) for r in read.collect())
     want = sorted(tuple(r[c] for c in CSV_FIELDS) for r in parse_csv_lines(table).collect())
     assert got == want
+
+
+def test_csv_file_with_a_wrong_header_fails(spark, tmp_path):
+    # A made-up export whose last column is misnamed.
+    header = CSV_HEADER.replace("Sales", "Amount")
+    row = "1,O-1,2016-01-03,2016-01-05,First Class,C-1,Ada,Consumer,US,Alpha,AA,05401,East,P-1,Furniture,Chairs,Chair,100.0"
+    (tmp_path / "bad.csv").write_text(header + "\n" + row + "\n", encoding="utf-8")
+    with pytest.raises(Exception):
+        read_order_line_csv(spark, str(tmp_path)).collect()
+
+
+def test_csv_file_with_a_short_line_fails(spark, tmp_path):
+    short = "1,O-1,2016-01-03"
+    (tmp_path / "short.csv").write_text(CSV_HEADER + "\n" + short + "\n", encoding="utf-8")
+    with pytest.raises(Exception):
+        read_order_line_csv(spark, str(tmp_path)).collect()

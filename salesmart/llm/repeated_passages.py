@@ -30,6 +30,8 @@ from salesmart.llm.tables import stored, utf8_values
 
 #: Stretches ranked at a time; longer texts are taken in parts that overlap.
 _PART = 1 << 20
+#: Neighbouring stretches that are exchanged together in the last round.
+_BLOCK = 16
 _PLACE_BITS = np.uint64((1 << 24) - 1)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -73,9 +75,9 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
 
 
-def runs_of(text: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of stretches that choose the same position: first and last start, the rank of
-    the half-length string chosen, and the rank of the run with all bytes it covers."""
+def runs_of(text: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of stretches that choose the same position: first and last start, the position,
+    the rank of the half-length string there, and the rank of the run with all bytes it covers."""
     half = length // 2
     for part in range(0, len(text) - length + 1, _PART):
         own = text[part : part + _PART + length - 1]
@@ -89,11 +91,11 @@ def runs_of(text: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndar
         chosen = chosen[first]
         # The same bytes around another choice are another run.
         shape = ((chosen - first) << 32 | (last - chosen + length)).astype(np.uint64) * _MIX
-        yield part + first, part + last, seeds[chosen], far.of(first, last + length) ^ shape
+        yield part + first, part + last, part + chosen, seeds[chosen], far.of(first, last + length) ^ shape
 
 
 def _runs(length: int):
-    names = ["row", "first", "last", "seed", "run"]
+    names = ["row", "first", "last", "chosen", "seed", "run"]
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,8 +105,8 @@ def _runs(length: int):
                     parts.append(found)
                     rows.append(np.full(len(found[0]), i))
             if parts:
-                first, last, seed, run = (np.concatenate(column) for column in zip(*parts))
-                columns = [first.astype(np.int32), last.astype(np.int32), seed.view(np.int64), run.view(np.int64)]
+                *places, seed, run = (np.concatenate(column) for column in zip(*parts))
+                columns = [*(place.astype(np.int32) for place in places), seed.view(np.int64), run.view(np.int64)]
                 row = batch.column(0).take(pa.array(np.concatenate(rows)))
                 yield pa.RecordBatch.from_arrays([row, *map(pa.array, columns)], names=names)
 
@@ -112,7 +114,8 @@ def _runs(length: int):
 
 
 def _stretches(length: int):
-    """The last round: every stretch of the runs that need it, with the pair of its halves' ranks."""
+    """The last round: every stretch of the runs that need it, with the rank of the pair
+    of its halves' ranks. ``seed`` and ``block`` keep near stretches of a run together."""
     half = length // 2
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,11 +128,14 @@ def _stretches(length: int):
                         continue
                     near = Ranks(text[part : part + _PART + length - 1], 3)
                     start = np.concatenate([np.arange(run["first"], run["last"] + 1) for run in inside]) - part
-                    columns = [near.of(start, start + half), near.of(start + half, start + length)]
+                    pair = near.of(start, start + half) * _MIX + near.of(start + half, start + length)
+                    sizes = [run["last"] - run["first"] + 1 for run in inside]
+                    seed = np.repeat([run["seed"] for run in inside], sizes)
+                    block = (np.repeat([run["chosen"] for run in inside], sizes) - start - part) // _BLOCK
                     row = batch.column(0).take(pa.array(np.full(len(start), i)))
-                    ranks = [pa.array(column.view(np.int64)) for column in columns]
+                    columns = [seed, block.astype(np.int32), pair.view(np.int64), (start + part).astype(np.int32)]
                     yield pa.RecordBatch.from_arrays(
-                        [row, *ranks, pa.array((start + part).astype(np.int32))], names=["row", "here", "further", "start"]
+                        [row, *map(pa.array, columns)], names=["row", "seed", "block", "pair", "start"]
                     )
 
     return stretches
@@ -178,7 +184,7 @@ def remove_repeated_passages(
     if length < 2:
         raise ValueError("length must be at least 2")
     texts = documents.select(
-        F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash")).alias("row"),
+        F.struct(F.col(id_column).alias("id"), F.hash(text_column).alias("text_hash")).alias("row"),
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
     )
     row = texts.schema["row"]
@@ -187,11 +193,13 @@ def remove_repeated_passages(
     def schema(**fields: T.DataType) -> T.StructType:
         return T.StructType([row, *(T.StructField(name, kind) for name, kind in fields.items())])
 
-    runs = texts.mapInArrow(_runs(length), schema(first=integer, last=integer, seed=long, run=long)).withColumn(
-        "place", F.xxhash64("row", "first")
+    runs = texts.mapInArrow(
+        _runs(length), schema(first=integer, last=integer, chosen=integer, seed=long, run=long)
     )
-    # Different places of the same string, without gathering them.
-    places = (F.min("place").alias("one"), F.max("place").alias("other"))
+    # Different places of the same string are told by the least and the greatest hash of a
+    # place, so none are gathered. Places are hashed where needed and never exchanged.
+    place = F.xxhash64("row", "first")
+    places = (F.min(place).alias("one"), F.max(place).alias("other"))
     shared = runs.groupBy("seed").agg(*places).where("one <> other").select("seed")
     left = stored(runs.join(shared, "seed", "left_semi"))
     kinds = left.groupBy("seed", "run").agg(*places)
@@ -199,24 +207,24 @@ def remove_repeated_passages(
     kinds = kinds.join(contested, "seed", "left")
     # One run of each kind stands for all its copies in the last round.
     settled = F.col("one") != F.col("other")
-    open_run = F.col("contested") & (F.col("place") == F.col("one"))
-    bounds = F.struct("first", "last")
+    open_run = F.col("contested") & (place == F.col("one"))
     marks = stored(
         left.join(kinds, ["seed", "run"])
         .where(settled | open_run)
         .groupBy("row")
-        .agg(F.collect_set(F.when(settled, bounds)).alias("whole"), F.collect_set(F.when(open_run, bounds)).alias("edges"))
+        .agg(
+            F.collect_set(F.when(settled, F.struct("first", "last"))).alias("whole"),
+            F.collect_set(F.when(open_run, F.struct("first", "last", "chosen", "seed"))).alias("edges"),
+        )
     )
-    stretches = (
-        texts.join(marks.where(F.size("edges") > 0), "row", "left")
-        .where("edges is not null")
-        .select("row", "text", "edges")
-        .mapInArrow(_stretches(length), schema(here=long, further=long, start=integer))
-        .withColumn("place", F.xxhash64("row", "start"))
-    )
-    same = Window.partitionBy("here", "further")
+    same = Window.partitionBy("seed", "block", "pair")
+    start = F.xxhash64("row", "start")
     singles = (
-        stretches.withColumns({"one": F.min("place").over(same), "other": F.max("place").over(same)})
+        texts.join(marks.where(F.size("edges") > 0), "row")
+        .select("row", "text", "edges")
+        .mapInArrow(_stretches(length), schema(seed=long, block=integer, pair=long, start=integer))
+        .repartition("seed", "block")
+        .select("row", "start", F.min(start).over(same).alias("one"), F.max(start).over(same).alias("other"))
         .where("one <> other")
         .groupBy("row")
         .agg(F.collect_set("start").alias("starts"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +15,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """The rows written to the session's shared checkpoint folder and read from there:
-    computed once, of fixed content, and safe from lost executors."""
-    require_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """The rows written as a table in the session's shared checkpoint folder and read from
+    there: computed once, of fixed content, and safe from lost executors."""
+    folder = f"{require_checkpoint_dir(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def utf8_values(column: pa.Array) -> list[bytes]:

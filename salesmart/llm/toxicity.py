@@ -109,7 +109,10 @@ class _Corpus:
         self.texts = [
             np.array([numbers.setdefault(word, len(numbers)) for word in words_of(text)], np.int64) for text in texts
         ]
-        self.grams, self.counts = subwords(list(numbers)) if numbers else (np.empty(0, np.int32), np.empty(0, np.int64))
+        words = list(numbers)
+        blocks = [subwords(words[i : i + _BLOCK_WORDS]) for i in range(0, len(words), _BLOCK_WORDS)]
+        self.grams = np.concatenate([np.empty(0, np.int32), *(grams for grams, _ in blocks)])
+        self.counts = np.concatenate([np.empty(0, np.int64), *(counts for _, counts in blocks)])
         self.starts = np.concatenate(([0], np.cumsum(self.counts)))
 
     def grams_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

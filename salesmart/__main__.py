@@ -2,6 +2,7 @@
 
     python -m salesmart refresh DATA_DIR [--warehouse DIR] [--checkpoints DIR]
     python -m salesmart incremental DATA_DIR [...]
+    python -m salesmart report DATA_DIR [--from DAY] [--to DAY] [--region R]... [--category C]... [...]
     python -m salesmart run JOB DATA_DIR [--rows N] [...]
 
 DATA_DIR holds order_lines.parquet (and line_updates.parquet, filter_requests.parquet,
@@ -44,6 +45,12 @@ def main(argv: list[str] | None = None) -> int:
     for name in ("refresh", "incremental"):
         p = sub.add_parser(name)
         p.add_argument("data_dir")
+    report = sub.add_parser("report", help="the dashboard's panels for a filter; what is not given does not restrict")
+    report.add_argument("data_dir")
+    report.add_argument("--from", dest="start_date", help="first order date (YYYY-MM-DD)")
+    report.add_argument("--to", dest="end_date", help="last order date (YYYY-MM-DD)")
+    report.add_argument("--region", action="append", help="may be repeated")
+    report.add_argument("--category", action="append", help="may be repeated")
     run = sub.add_parser("run")
     run.add_argument("job")
     run.add_argument("data_dir")
@@ -55,6 +62,10 @@ def main(argv: list[str] | None = None) -> int:
         result = jobs.refresh_warehouse_job(spark, args.data_dir)
     elif args.command == "incremental":
         result = jobs.incremental_refresh_job(spark, args.data_dir)
+    elif args.command == "report":
+        result = jobs.dashboard_report_job(
+            spark, args.data_dir, args.start_date, args.end_date, args.region, args.category
+        )
     else:
         job = getattr(jobs, f"{args.job}_job", None)
         if job is None:

@@ -1,7 +1,7 @@
 """Reusable column expressions: trimming, rounding, exact money sums, date keys."""
 
 from salesmart.functions.expressions import (
-    MONEY_SCALE,
+    MONEY_TYPE,
     checked,
     date_key,
     day_delay,
@@ -23,7 +23,7 @@ from salesmart.functions.expressions import (
 )
 
 __all__ = [
-    "MONEY_SCALE",
+    "MONEY_TYPE",
     "checked",
     "date_key",
     "day_delay",

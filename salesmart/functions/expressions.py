@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money is summed exactly as integer units of 10^-MONEY_SCALE and converted to a
-# double only for output. Summing doubles would make totals depend on the order
-# in which partitions are combined; integer sums do not.
-MONEY_SCALE = 4
-_UNITS_PER_MONEY = 10**MONEY_SCALE
+# Money is summed as decimals and converted to a double only for output. Summing
+# doubles would make totals depend on the order in which partitions are combined;
+# decimal sums do not. Eighteen decimals keep amounts far below a cent whole.
+MONEY_TYPE = "decimal(28,18)"
+
+# Text that is a decimal number; Spark's own cast also takes a type suffix, as in "12d".
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # Leading or trailing Unicode space separators (no-break space included; tabs are
 # not space separators and stay).
@@ -33,13 +35,13 @@ def round2(c: str | Column) -> Column:
 
 
 def money_units(c: str | Column) -> Column:
-    """A money amount as an exact count of 10^-4 units."""
-    return F.round(col(c) * _UNITS_PER_MONEY).cast("long")
+    """A money amount in the type that sums exactly."""
+    return col(c).cast(MONEY_TYPE)
 
 
 def units_to_money(c: str | Column) -> Column:
-    """Turn a sum of money units back into a double amount."""
-    return col(c).cast("double") / _UNITS_PER_MONEY
+    """Turn an exact sum back into a double amount."""
+    return col(c).cast("double")
 
 
 def money_sum(c: str | Column) -> Column:
@@ -59,7 +61,7 @@ def parse_long(raw: str | Column, what: str = "integer") -> Column:
 
 
 def parse_double(raw: str | Column, what: str = "number") -> Column:
-    return checked(raw, col(raw).try_cast("double"), what)
+    return checked(raw, F.when(col(raw).rlike(_NUMBER), col(raw).try_cast("double")), what)
 
 
 ISO_DATE = "yyyy-MM-dd"

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.plans import analysis, audit, explore, requests
 from salesmart.plans.build import (
     fact_view,
-    star_for_input,
     incremental_refresh,
     refresh_warehouse,
+    refresh_warehouse_from_staging,
     run_quality_checks,
     store_marts,
     store_star,
@@ -29,10 +29,10 @@ from salesmart.plans.staging import (
     stage_order_lines,
     type_landed,
 )
-from salesmart.plans.warehouse import Star
+from salesmart.plans.warehouse import Star, dim_customer, dim_date, dim_location, dim_product, dim_ship_mode
 from salesmart.sources.csv_lines import parse_csv_lines
 from salesmart.sources.landing import read_landed, read_table_file
-from salesmart.sources.storage import BuildStore, input_fingerprint
+from salesmart.sources.storage import BuildStore
 from salesmart.streaming import landing as landing_streams
 
 DEFAULT_FILTER = explore.DEFAULT_FILTER
@@ -43,12 +43,24 @@ def _landed(spark: SparkSession, data_dir: str, name: str = "order_lines") -> Da
 
 
 def _star(spark: SparkSession, data_dir: str, label: str) -> tuple[BuildStore, str, Star]:
-    """The stored star of the input's order lines (built if none is stored yet),
-    and a new build folder for this job's own output."""
+    """The star of the input's order lines, stored in a new build folder that also
+    takes the job's own output."""
     store = BuildStore.for_session(spark)
-    path = _source(data_dir, "order_lines")
-    star = star_for_input(store, _landed(spark, data_dir), input_fingerprint(spark, path))
-    return store, store.new_build(label), star
+    build_id = store.new_build(label)
+    winners = latest_landed_copies(_landed(spark, data_dir))
+    return store, build_id, store_star(store, build_id, winners, keep_landed=False)
+
+
+def _own_table(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """One table made from the staged lines and stored alone, in a new build folder."""
+    store = BuildStore.for_session(spark)
+    return store.write(store.new_build(name.replace("_", "-")), name, build(stage_order_lines(_landed(spark, data_dir))))
+
+
+def _own_dimension(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    # A dimension has no more members than there are landed lines, which file footers count.
+    most = _landed(spark, data_dir).count()
+    return _own_table(spark, data_dir, name, lambda staging: build(staging, most))
 
 
 def _with_marts(spark: SparkSession, data_dir: str, label: str, names) -> tuple[BuildStore, str, Star, dict]:
@@ -61,32 +73,32 @@ def _with_marts(spark: SparkSession, data_dir: str, label: str, names) -> tuple[
 
 def stage_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging: one typed, trimmed row per source line, its latest delivered copy."""
-    return _star(spark, data_dir, "staging")[2].staging
+    return _own_table(spark, data_dir, "staging", lambda staging: staging)
 
 
 def dim_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer dimension: one row per customer id, greatest name and segment, key in id order."""
-    return _star(spark, data_dir, "dims")[2].dim_customer
+    return _own_dimension(spark, data_dir, "dim_customer", dim_customer)
 
 
 def dim_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product dimension: one row per product id, greatest name and categories, key in id order."""
-    return _star(spark, data_dir, "dims")[2].dim_product
+    return _own_dimension(spark, data_dir, "dim_product", dim_product)
 
 
 def dim_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location dimension: distinct ship-to places keyed in country, region, state, city, postal code order."""
-    return _star(spark, data_dir, "dims")[2].dim_location
+    return _own_dimension(spark, data_dir, "dim_location", dim_location)
 
 
 def dim_ship_mode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ship-mode dimension: distinct ship modes keyed in name order."""
-    return _star(spark, data_dir, "dims")[2].dim_ship_mode
+    return _own_dimension(spark, data_dir, "dim_ship_mode", dim_ship_mode)
 
 
 def dim_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar: every day from the earliest to the latest order or ship date."""
-    return _star(spark, data_dir, "dims")[2].dim_date
+    return _own_table(spark, data_dir, "dim_date", dim_date)
 
 
 def fact_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,10 +142,14 @@ def mart_shipping_performance_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def refresh_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Always builds from the landed lines; the new star is then the one later
-    queries of the same input read."""
-    key = input_fingerprint(spark, _source(data_dir, "order_lines"))
-    return refresh_warehouse(BuildStore.for_session(spark), _landed(spark, data_dir), key)
+    """Build, check and, if all checks pass, publish the whole warehouse."""
+    return refresh_warehouse(BuildStore.for_session(spark), _landed(spark, data_dir))
+
+
+def refresh_warehouse_from_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same build from the text of raw CSV exports instead of landed lines."""
+    rows = parse_csv_lines(read_table_file(spark, data_dir, "csv_text"))
+    return refresh_warehouse_from_staging(BuildStore.for_session(spark), stage_csv_rows(rows))
 
 
 def run_quality_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +178,23 @@ def _sliced(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     return explore.filter_sales(star.fact_sales, star.dim_location, star.dim_product, **DEFAULT_FILTER)
 
 
+def dashboard_report_job(
+    spark: SparkSession,
+    data_dir: str,
+    start_date=explore.DEFAULT_REPORT["start_date"],
+    end_date=None,
+    regions=explore.DEFAULT_REPORT["regions"],
+    categories=None,
+) -> DataFrame:
+    """The dashboard's four panels for one filter. A date or list given as None does not
+    restrict; without any arguments the report covers West and Central since 15 March 2022."""
+    explore.check_lists(regions, categories)
+    star = _star(spark, data_dir, "report")[2]
+    return explore.dashboard_report(
+        star.fact_sales, star.dim_location, star.dim_product, start_date, end_date, regions, categories
+    )
+
+
 def filter_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's default slice: fact lines of a date range, regions and categories."""
     return _sliced(spark, data_dir, "slice")
@@ -443,6 +476,18 @@ def monthly_sales_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.monthly_sales_forecast(star.fact_sales, star.dim_location)
 
 
+def customer_lifetime_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and median lifetime sales and active months of customers, per segment and first year."""
+    star = _analysis(spark, data_dir, "lifetime")
+    return analysis.customer_lifetime_by_segment(star.fact_sales, star.dim_customer)
+
+
+def sub_category_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales per sub-category with growth and share of the category."""
+    star = _analysis(spark, data_dir, "sub-categories")
+    return analysis.sub_category_trend(star.fact_sales, star.dim_product)
+
+
 def segment_sales_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, orders and customers per customer segment and year, with yearly change."""
     star = _analysis(spark, data_dir, "segments")

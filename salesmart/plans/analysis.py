@@ -415,6 +415,49 @@ def segment_sales_by_year(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def customer_lifetime_by_segment(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Mean and median lifetime sales and active months, per segment and first-order year.
+
+    Lines are summed to one row per customer before any customer is compared.
+    """
+    lines = join_dimension(fact, customers.select("customer_key", "segment"), "customer_key")
+    each = lines.groupBy("customer_key", "segment").agg(
+        F.sum(money_units("sales")).alias(_UNITS),
+        F.count_distinct(key_to_month("order_date_key")).alias("months"),
+        key_year(F.min("order_date_key")).alias("first_order_year"),
+    )
+    return each.groupBy("segment", "first_order_year").agg(
+        F.count(F.lit(1)).alias("customers"),
+        (units_to_money(F.sum(_UNITS)) / F.count(F.lit(1))).alias("avg_lifetime_sales"),
+        F.median(units_to_money(F.col(_UNITS))).alias("median_lifetime_sales"),
+        F.avg("months").alias("avg_active_months"),
+        F.median("months").alias("median_active_months"),
+    )
+
+
+def sub_category_trend(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly sales and orders per category and sub-category, with the growth over the
+    sub-category's previous month present and the percent share of the category's month."""
+    lines = join_dimension(fact, products.select("product_key", "category", "sub_category"), "product_key")
+    monthly = lines.groupBy("category", "sub_category", key_to_month("order_date_key").alias("month")).agg(
+        F.sum(money_units("sales")).alias(_UNITS),
+        F.count_distinct("order_id").alias("total_orders"),
+    )
+    total = units_to_money(F.col(_UNITS))
+    line = Window.partitionBy("category", "sub_category").orderBy("month")
+    return monthly.select(
+        "category",
+        "sub_category",
+        "month",
+        total.alias("total_sales"),
+        "total_orders",
+        growth_pct(total, F.lag(total).over(line)).alias("mom_growth_pct"),
+        share_pct(total, units_to_money(F.sum(_UNITS).over(Window.partitionBy("category", "month")))).alias(
+            "pct_of_category_sales"
+        ),
+    )
+
+
 def ship_mode_mix_by_region(fact: DataFrame, locations: DataFrame, ship_modes: DataFrame) -> DataFrame:
     """Each ship mode's lines and sales in each region, with its percent share of
     the region's lines and sales (rounded); lines without a location drop."""
@@ -627,3 +670,22 @@ FROM (SELECT customer_key, CAST(date_trunc('month', min(date_day)) AS DATE) AS c
       GROUP BY customer_key)
 GROUP BY 1"""
 )
+CUSTOMER_LIFETIME_BY_SEGMENT_SQL = _analysis_sql(
+    f"""SELECT segment, first_order_year, count(*) AS customers, avg(s) AS avg_lifetime_sales,
+       median(s) AS median_lifetime_sales, avg(months) AS avg_active_months, median(months) AS median_active_months
+FROM (SELECT c.segment, f.customer_key, min(d.year) AS first_order_year, CAST(sum({_DEC}) AS DOUBLE) AS s,
+             count(DISTINCT date_trunc('month', d.date_day)) AS months
+      FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key
+      JOIN dim_date d ON f.order_date_key = d.date_key GROUP BY 1, 2)
+GROUP BY 1, 2"""
+)
+SUB_CATEGORY_TREND_SQL = _analysis_sql(
+    f"""SELECT category, sub_category, month, CAST(s AS DOUBLE) AS total_sales, total_orders,
+       round((CAST(s AS DOUBLE) - lag(CAST(s AS DOUBLE)) OVER w) / nullif(lag(CAST(s AS DOUBLE)) OVER w, 0) * 100, 2) AS mom_growth_pct,
+       round(100 * CAST(s AS DOUBLE) / nullif(CAST(sum(s) OVER (PARTITION BY category, month) AS DOUBLE), 0), 2) AS pct_of_category_sales
+FROM (SELECT p.category, p.sub_category, CAST(date_trunc('month', d.date_day) AS DATE) AS month, sum({_DEC}) AS s,
+             count(DISTINCT f.order_id) AS total_orders
+      FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
+      JOIN dim_date d ON f.order_date_key = d.date_key GROUP BY 1, 2, 3)
+WINDOW w AS (PARTITION BY category, sub_category ORDER BY month)"""
+)

@@ -151,7 +151,12 @@ def store_star(store: BuildStore, build_id: str, winners: DataFrame, keep_landed
     """
     if keep_landed:
         winners = store.write(build_id, "staging_landed", winners)
-    staging = store.write(build_id, "staging", type_landed(winners))
+    return store_star_of_staging(store, build_id, type_landed(winners))
+
+
+def store_star_of_staging(store: BuildStore, build_id: str, staged: DataFrame) -> Star:
+    """Store the staging, the five dimensions and the fact of one build from typed lines."""
+    staging = store.write(build_id, "staging", staged)
     # Counting stored Parquet reads only file footers.
     staged_rows = staging.count()
     builders = {
@@ -222,36 +227,25 @@ def _publish_if_clean(store: BuildStore, build_id: str, tables: dict[str, DataFr
     return summary
 
 
-def star_for_input(store: BuildStore, landed: DataFrame, input_key: str) -> Star:
-    """The stored star of an input: the latest complete star built from exactly
-    these input files if there is one, else a new build of it.
-
-    Queries over the star thus read the materialized layers instead of
-    re-staging the input each time, while any change to the input files gives
-    a new key and a fresh build.
-    """
-    found = store.find_star(input_key)
-    if found is not None:
-        return Star(**found)
-    build_id = store.new_build("star")
-    star = store_star(store, build_id, latest_landed_copies(landed), keep_landed=False)
-    store.register_star(input_key, build_id, star.tables())
-    return star
-
-
-def build_from_winners(
-    store: BuildStore, winners: DataFrame, label: str, input_key: str | None = None
-) -> tuple[str, DataFrame]:
-    build_id = store.new_build(label)
-    star = store_star(store, build_id, winners)
-    if input_key is not None:
-        store.register_star(input_key, build_id, star.tables())
+def _finish_build(store: BuildStore, build_id: str, star: Star) -> DataFrame:
     marts = store_marts(store, build_id, star)
     tables = {**star.tables(), "fact_sales": fact_view(star), **marts}
-    return build_id, _publish_if_clean(store, build_id, tables)
+    return _publish_if_clean(store, build_id, tables)
+
 
+def build_from_winners(store: BuildStore, winners: DataFrame, label: str) -> DataFrame:
+    build_id = store.new_build(label)
+    return _finish_build(store, build_id, store_star(store, build_id, winners))
+
+
+def refresh_warehouse_from_staging(store: BuildStore, staging: DataFrame) -> DataFrame:
+    """``refresh_warehouse`` for lines that are typed and deduplicated already, such as
+    those of CSV exports."""
+    build_id = store.new_build("files")
+    return _finish_build(store, build_id, store_star_of_staging(store, build_id, staging))
 
-def refresh_warehouse(store: BuildStore, landed: DataFrame, input_key: str | None = None) -> DataFrame:
+
+def refresh_warehouse(store: BuildStore, landed: DataFrame) -> DataFrame:
     """Build, store, check and (if clean) publish the warehouse from landed lines.
 
     Returns table_name, row_count and complete for the twelve tables; complete is
@@ -259,8 +253,7 @@ def refresh_warehouse(store: BuildStore, landed: DataFrame, input_key: str | Non
     check does not stop the report; it only leaves the build unpublished, so the
     previously published build stays the one readers see.
     """
-    _, summary = build_from_winners(store, latest_landed_copies(landed), "full", input_key)
-    return summary
+    return build_from_winners(store, latest_landed_copies(landed), "full")
 
 
 def incremental_refresh(store: BuildStore, base_winners: DataFrame, deliveries: Sequence[DataFrame]) -> DataFrame:
@@ -269,8 +262,7 @@ def incremental_refresh(store: BuildStore, base_winners: DataFrame, deliveries:
     Dimensions, fact and marts are rebuilt from the merged staging, because
     surrogate keys shift when new members sort in between old ones.
     """
-    _, summary = build_from_winners(store, merge_landed(base_winners, deliveries), "incremental")
-    return summary
+    return build_from_winners(store, merge_landed(base_winners, deliveries), "incremental")
 
 
 def published_star(store: BuildStore) -> tuple[str, Star, dict[str, DataFrame]] | None:

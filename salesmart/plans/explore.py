@@ -8,6 +8,7 @@ is read from storage.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -132,6 +133,74 @@ def top_products_by_name(sliced: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+# The report that is made when no filter is given.
+DEFAULT_REPORT = {"start_date": "2022-03-15", "regions": ("West", "Central")}
+
+
+def check_lists(regions: Sequence[str] | None, categories: Sequence[str] | None) -> None:
+    """Reject an empty list, which could only give an empty report; None means all."""
+    for values, what in ((regions, "region"), (categories, "category")):
+        if values is not None:
+            _non_empty(values, what)
+
+
+def dashboard_report(
+    fact: DataFrame,
+    locations: DataFrame,
+    products: DataFrame,
+    start_date=None,
+    end_date=None,
+    regions: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
+) -> DataFrame:
+    """The rows of the dashboard's panels over one slice, told apart by ``panel``:
+    ``kpis``, ``monthly_trend``, ``region_category`` and ``top_products``.
+
+    A missing date is the first or last order date, a missing list all regions or
+    categories there are. Columns that a panel lacks are null.
+    """
+    check_lists(regions, categories)
+    if start_date is None or end_date is None:
+        first, last = order_date_bounds(fact).first()
+        start_date, end_date = start_date or first or end_date, end_date or last or start_date
+        if start_date is None:  # no lines at all, so any day gives the empty slice
+            start_date = end_date = _dt.date(1970, 1, 1)
+    if regions is None:
+        regions = [row.region for row in region_options(locations).collect()] or [""]
+    if categories is None:
+        categories = [row.category for row in category_options(products).collect()] or [""]
+    named = [[value for value in values if value is not None] or [""] for values in (regions, categories)]
+    sliced = filter_sales(fact, locations, products, start_date, end_date, *named)
+    panels = {
+        "kpis": sales_kpis(sliced),
+        "monthly_trend": monthly_trend(sliced),
+        "region_category": sales_by_region_category(sliced),
+        "top_products": top_products_by_name(sliced),
+    }
+    columns = {
+        "month": "date",
+        "region": "string",
+        "category": "string",
+        "product_name": "string",
+        "total_sales": "double",
+        "cumulative_sales": "double",
+        "total_orders": "long",
+        "total_customers": "long",
+        "avg_order_value": "double",
+    }
+    rows = [
+        panel.select(
+            F.lit(name).alias("panel"),
+            *(
+                (F.col(column) if column in panel.columns else F.lit(None)).cast(kind).alias(column)
+                for column, kind in columns.items()
+            ),
+        )
+        for name, panel in panels.items()
+    ]
+    return functools.reduce(DataFrame.unionByName, rows)
+
+
 def order_date_bounds(fact: DataFrame) -> DataFrame:
     """First and last order date of the fact; both null when it is empty."""
     return fact.agg(

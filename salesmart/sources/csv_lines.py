@@ -15,8 +15,9 @@ from salesmart.schemas import CSV_FIELDS, CSV_HEADER
 
 _FIELD_COUNT = len(CSV_FIELDS)
 _SCHEMA_DDL = ", ".join(f"`{name}` STRING" for name in CSV_FIELDS)
-# A quoted field, with doubled quotes inside it.
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# A quoted field, with doubled quotes inside it. The possessive repeats never step
+# back, so a field of any length takes a few stack frames.
+_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 def _without_line_end(line) -> F.Column:

@@ -12,8 +12,6 @@ any file system Spark can use.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
-import json
 import uuid
 from collections.abc import Sequence
 
@@ -23,14 +21,6 @@ from pyspark.sql import types as T
 
 from salesmart.session import warehouse_root
 
-_STAR_SCHEMA = T.StructType(
-    [
-        T.StructField("build_id", T.StringType(), False),
-        T.StructField("registered_at", T.TimestampType(), False),
-        T.StructField("schemas", T.StringType(), False),
-    ]
-)
-
 _PUBLICATION_SCHEMA = T.StructType(
     [
         T.StructField("build_id", T.StringType(), False),
@@ -39,24 +29,6 @@ _PUBLICATION_SCHEMA = T.StructType(
 )
 
 
-def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """A key that changes whenever the files under ``path`` change.
-
-    Files are listed through Spark (``binaryFile`` without reading contents), so
-    this works on any file system; names, sizes and modification times are folded
-    on the executors into one row.
-    """
-    listing = spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
-    row = listing.agg(
-        F.count(F.lit(1)).alias("files"),
-        F.sum("length").alias("bytes"),
-        F.max("modificationTime").alias("latest"),
-        F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("mix"),
-    ).first()
-    text = f"{path}|{row['files']}|{row['bytes']}|{row['latest']}|{row['mix']}"
-    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:20]
-
-
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Store a table in full at a new path.
 
@@ -114,28 +86,6 @@ class BuildStore:
         record = self.spark.createDataFrame([(build_id, now)], _PUBLICATION_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/published/{build_id}")
 
-    def register_star(self, input_key: str, build_id: str, tables: dict[str, DataFrame]) -> None:
-        """Record that a build holds a complete star for the input ``input_key``.
-
-        Written only after every table of the star is stored, so a build that
-        stopped half-way is never found.
-        """
-        schemas = json.dumps({name: df.schema.json() for name, df in tables.items()})
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        record = self.spark.createDataFrame([(build_id, now, schemas)], _STAR_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/stars/{input_key}/{build_id}")
-
-    def find_star(self, input_key: str) -> dict[str, DataFrame] | None:
-        """The tables of the latest complete star built from ``input_key``, if any."""
-        latest = self._latest(f"{self.root}/stars/{input_key}/*", _STAR_SCHEMA, "registered_at")
-        if latest is None:
-            return None
-        schemas = json.loads(latest["schemas"])
-        return {
-            name: read_table(self.spark, self.table_path(latest["build_id"], name), T.StructType.fromJson(json.loads(s)))
-            for name, s in schemas.items()
-        }
-
     def _latest(self, pattern: str, schema: T.StructType, stamp: str):
         try:
             records = self.spark.read.schema(schema).json(pattern)

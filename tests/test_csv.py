@@ -101,3 +101,12 @@ def test_csv_file_with_a_short_line_fails(spark, tmp_path):
     (tmp_path / "short.csv").write_text(CSV_HEADER + "\n" + short + "\n", encoding="utf-8")
     with pytest.raises(Exception):
         read_order_line_csv(spark, str(tmp_path)).collect()
+
+
+def test_very_long_quoted_field(spark):
+    # A made-up product name of 100,000 characters with commas and doubled quotes.
+    name = 'a, ""b"" ' * 12_000
+    fields = ["1"] * 16 + [f'"{name}"', "1.0"]
+    rows = [("f.csv", 1, CSV_HEADER), ("f.csv", 2, ",".join(fields))]
+    parsed = parse_csv_lines(_lines(spark, rows)).first()
+    assert parsed[CSV_FIELDS[16]] == name.replace('""', '"')

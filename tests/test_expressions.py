@@ -48,7 +48,7 @@ def test_strict_parsers_accept_valid_text(spark):
 
 @pytest.mark.parametrize(
     "column, text",
-    [("a", "4x2"), ("b", "2023-02-30"), ("c", "ten")],
+    [("a", "4x2"), ("b", "2023-02-30"), ("c", "ten"), ("c", "12d"), ("c", "0x1p3"), ("c", "NaN")],
 )
 def test_strict_parsers_fail_the_job(spark, column, text):
     values = {"a": "1", "b": "2024-01-01", "c": "1.0"}
@@ -56,3 +56,7 @@ def test_strict_parsers_fail_the_job(spark, column, text):
     df = spark.createDataFrame([(values["a"], values["b"], values["c"])], "a string, b string, c string")
     with pytest.raises(Exception, match="cannot parse"):
         df.select(parse_long("a"), parse_iso_date("b"), parse_double("c")).collect()
+
+
+def test_small_amounts_are_not_rounded_away(spark):
+    assert spark.createDataFrame([(0.00004,)] * 3, "sales double").agg(money_sum("sales")).first()[0] == 0.00012

@@ -124,7 +124,8 @@ def balance(cells: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
         )
         if not state.where("missed > 0").limit(1).count():
             break
-    return state.select("source", "multiplier", "mean_size")
+    # The last digits depend on the order of sums; without them, equal tables give equal rates.
+    return state.select("source", F.round("multiplier", 9).alias("multiplier"), "mean_size")
 
 
 def _copies(group: str, cap: float) -> Column:

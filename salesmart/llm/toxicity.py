@@ -138,6 +138,7 @@ def fit_toxicity(
     clean_weight: float = 1.0,
     dimensions: int = 8,
     epochs: int = 8,
+    least_steps: int = 400,
     batch: int = 64,
     rate: float = 0.3,
     least_texts: int = 8,
@@ -160,7 +161,8 @@ def fit_toxicity(
     vectors = rng.normal(0, 0.1, (BUCKETS, dimensions)) * live[:, None]
     softmax, bias = rng.normal(0, 0.3, dimensions), -1.0
     vector_squares, softmax_squares = np.full(BUCKETS, 1e-8), 1e-8
-    for _ in range(epochs):
+    # Small samples are gone through more often, for about as many steps as they need.
+    for _ in range(max(epochs, least_steps * batch // len(used))):
         turn = rng.permutation([i for i, words in enumerate(corpus.texts) if len(words)])
         for rows in np.split(turn, range(batch, len(turn), batch)):
             parts = [corpus.texts[i] for i in rows]

@@ -64,6 +64,8 @@ def exact_duplicates(
             F.when(F.col("shared"), folded_sha256(F.when(F.col("shared"), F.col("text")))).alias("full_hash"),
         )
     )
+    # A row that no other row resembles has a key of its own, not one null key for all such rows.
+    rows = rows.withColumn("full_hash", F.coalesce("full_hash", F.col("row").cast("string")))
     groups = (
         rows.where("shared")
         .groupBy("full_hash")

@@ -91,21 +91,24 @@ def with_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
     )
 
 
-def train_forest(findings: DataFrame, dictionary: list[str], trees: int = 30, depth: int = 6) -> PipelineModel:
+def train_forest(findings: DataFrame, dictionary: list[str], trees: int = 30, depth: int = 6) -> PipelineModel | None:
     """Fit on findings with the columns of ``find_candidates`` and a ``label``: 1 for a secret,
-    0 for a false positive. Findings without a label are left out; both labels must occur."""
+    0 for a false positive. Findings without a label are left out. None if not both labels occur,
+    since nothing then tells false positives apart."""
     stages = [
         HashingTF(inputCol="near_words", outputCol="near_hashes", numFeatures=256, binary=True),
         VectorAssembler(inputCols=[*_NUMBERS, "near_hashes"], outputCol="features"),
         RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=1, featureSubsetStrategy="onethird"),
     ]
+    if findings.where("label in (0, 1)").select("label").distinct().count() < 2:
+        return None
     labelled = with_features(findings.where("label in (0, 1)"), dictionary)
     return Pipeline(stages=stages).fit(labelled.withColumn("label", F.col("label").cast("double")))
 
 
 def scan_secrets(
     documents: DataFrame,
-    forest: PipelineModel,
+    forest: PipelineModel | None,
     dictionary: list[str],
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -114,9 +117,13 @@ def scan_secrets(
     """Every candidate in the documents with the forest's verdict.
 
     Returns ``doc_id``, ``start``, ``candidate``, ``probability`` and ``is_secret``, one row
-    per candidate: a repeated document or candidate counts each time.
+    per candidate: a repeated document or candidate counts each time. Without a forest no
+    candidate is removed, and all have probability 1.
     """
-    judged = forest.transform(with_features(find_candidates(documents, id_column, text_column), dictionary))
+    candidates = find_candidates(documents, id_column, text_column)
+    if forest is None:
+        return candidates.select("doc_id", "start", "candidate", F.lit(1.0).alias("probability"), F.lit(True).alias("is_secret"))
+    judged = forest.transform(with_features(candidates, dictionary))
     probability = F.get(vector_to_array("probability"), F.lit(1))
     return judged.select(
         "doc_id", "start", "candidate", probability.alias("probability"), (probability >= threshold).alias("is_secret")

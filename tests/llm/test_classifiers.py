@@ -78,3 +78,6 @@ def test_secret_findings(spark):
     found = scan_secrets(documents, forest, ["build", "cache"]).where("doc_id between 80 and 119").collect()
     assert len(found) == 60
     assert all(r.is_secret == (texts[r.doc_id][r.start - 1] == '"') for r in found)
+    nothing_to_learn = train_forest(labelled_findings.where("label = 1"), [])
+    assert nothing_to_learn is None
+    assert scan_secrets(documents, None, []).where("is_secret").count() == candidates.count()

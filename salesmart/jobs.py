@@ -21,6 +21,9 @@ from salesmart.plans.build import (
     store_marts,
     store_star,
 )
+from salesmart.plans.history import order_line_history
+from salesmart.plans.quarantine import publish_with_quarantine
+from salesmart.plans.retention import customer_return_probability
 from salesmart.plans.staging import (
     diff_against_staging,
     latest_landed_copies,
@@ -152,6 +155,11 @@ def refresh_warehouse_from_files_job(spark: SparkSession, data_dir: str) -> Data
     return refresh_warehouse_from_staging(BuildStore.for_session(spark), stage_csv_rows(rows))
 
 
+def publish_with_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that would fail the checks, with the reasons; the warehouse of all others is published."""
+    return publish_with_quarantine(BuildStore.for_session(spark), stage_order_lines(_landed(spark, data_dir)))
+
+
 def run_quality_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures of the 47 declared checks over the twelve tables of one build."""
     store, build_id, star, marts = _with_marts(spark, data_dir, "checks", None)
@@ -306,6 +314,13 @@ def upsert_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write(merged_id, "staging", type_landed(merged))
 
 
+def order_line_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every order line over both deliveries, with the time it held."""
+    store = BuildStore.for_session(spark)
+    landed = _landed(spark, data_dir).unionByName(_landed(spark, data_dir, "line_updates"))
+    return store.write(store.new_build("history"), "order_line_history", order_line_history(landed))
+
+
 def diff_line_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of a later delivery classified as insert, update or unchanged, with changed fields."""
     staged = stage_order_lines(_landed(spark, data_dir))
@@ -476,6 +491,12 @@ def monthly_sales_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.monthly_sales_forecast(star.fact_sales, star.dim_location)
 
 
+def customer_return_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's probability to order again within 90 days, now and 90 days ago."""
+    store, build_id, star = _star(spark, data_dir, "returns")
+    return customer_return_probability(store, build_id, star.fact_sales, star.dim_customer)
+
+
 def customer_lifetime_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median lifetime sales and active months of customers, per segment and first year."""
     star = _analysis(spark, data_dir, "lifetime")

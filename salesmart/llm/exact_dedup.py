@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import hashlib
 import string
+from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +27,11 @@ def folded_sha256(text: pa.Array) -> pa.Array:
 
 
 def exact_duplicates(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", prefix_chars: int = 256
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    prefix_chars: int = 256,
+    carry: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Groups of equal texts, one row per input row.
 
@@ -35,9 +40,13 @@ def exact_duplicates(
     ``group_size`` and ``kept``, true for exactly one row of each group: a row with the
     largest id (one of them, if an id occurs twice). Null ids come before all others.
     An empty input gives an empty result, and other columns of the input play no part.
+    ``carry`` names further values of each row to return with it.
     """
+    carried = carry or {}
     sized = documents.select(
-        F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
+        F.col(id_column).alias("doc_id"),
+        F.coalesce(F.col(text_column), F.lit("")).alias("text"),
+        *[value.alias(f"carried_{name}") for name, value in carried.items()],
     ).withColumns(
         {
             "n_bytes": F.octet_length("text"),
@@ -61,6 +70,7 @@ def exact_duplicates(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             "shared",
+            *[f"carried_{name}" for name in carried],
             F.when(F.col("shared"), folded_sha256(F.when(F.col("shared"), F.col("text")))).alias("full_hash"),
         )
     )
@@ -76,4 +86,5 @@ def exact_duplicates(
         F.when(F.col("shared"), F.col("keep.doc_id")).otherwise(F.col("doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce(F.col("keep.row") == F.col("row"), F.lit(True)).alias("kept"),
+        *[F.col(f"carried_{name}").alias(name) for name in carried],
     )

@@ -27,9 +27,7 @@ ARCHIVE_DATE = "2024-01-01T00:00:00Z"
 
 def exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the digest of its text with A-Z lower-cased."""
-    documents = read_table(spark, data_dir, "documents")
-    digests = documents.select("doc_id", folded_sha256(F.coalesce("text", F.lit(""))).alias("text_sha256"))
-    return exact_duplicates(documents).join(digests, "doc_id")
+    return exact_duplicates(read_table(spark, data_dir, "documents"), carry={"text_sha256": folded_sha256(F.col("text"))})
 
 
 def _remainder(parts: int) -> Column:

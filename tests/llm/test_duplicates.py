@@ -5,6 +5,7 @@ import itertools
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
 from salesmart.llm.exact_dedup import exact_duplicates
@@ -28,6 +29,8 @@ def test_exact_duplicates_keep_one_row_of_a_repeated_id(spark):
     assert sum(r.kept for r in found) == 2
     assert {r.keep_id for r in found if r.group_size == 4} == {7}
     assert exact_duplicates(rows.limit(0)).count() == 0
+    lengths = exact_duplicates(rows, carry={"n": F.length("text")}).collect()
+    assert [r.n for r in lengths] == [1] * 5
 
 
 def slow_fingerprint(text: str) -> int:
@@ -62,8 +65,6 @@ def test_near_duplicates_match_comparing_all_pairs(spark):
 def test_every_pair_within_three_bits_is_found(spark, monkeypatch):
     import random
 
-    from pyspark.sql import functions as F
-
     from salesmart.llm import simhash_dedup
 
     # Fingerprints in chains and clusters; the texts stand for them.

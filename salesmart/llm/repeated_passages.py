@@ -200,11 +200,13 @@ def remove_repeated_passages(
     # place, so none are gathered. Places are hashed where needed and never exchanged.
     place = F.xxhash64("row", "first")
     places = (F.min(place).alias("one"), F.max(place).alias("other"))
-    shared = runs.groupBy("seed").agg(*places).where("one <> other").select("seed")
+    # Stored sides are broadcast where they are small; in a larger join, adaptive execution
+    # splits the rows of a very common passage over several tasks.
+    shared = stored(runs.groupBy("seed").agg(*places).where("one <> other").select("seed"))
     left = stored(runs.join(shared, "seed", "left_semi"))
     kinds = left.groupBy("seed", "run").agg(*places)
     contested = kinds.groupBy("seed").count().where("count > 1").select("seed", F.lit(True).alias("contested"))
-    kinds = kinds.join(contested, "seed", "left")
+    kinds = stored(kinds.join(contested, "seed", "left"))
     # One run of each kind stands for all its copies in the last round.
     settled = F.col("one") != F.col("other")
     open_run = F.col("contested") & (place == F.col("one"))

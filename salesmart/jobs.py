@@ -60,12 +60,6 @@ def _own_table(spark: SparkSession, data_dir: str, name: str, build) -> DataFram
     return store.write(store.new_build(name.replace("_", "-")), name, build(stage_order_lines(_landed(spark, data_dir))))
 
 
-def _own_dimension(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    # A dimension has no more members than there are landed lines, which file footers count.
-    most = _landed(spark, data_dir).count()
-    return _own_table(spark, data_dir, name, lambda staging: build(staging, most))
-
-
 def _with_marts(spark: SparkSession, data_dir: str, label: str, names) -> tuple[BuildStore, str, Star, dict]:
     store, build_id, star = _star(spark, data_dir, label)
     return store, build_id, star, store_marts(store, build_id, star, names)
@@ -81,22 +75,22 @@ def stage_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer dimension: one row per customer id, greatest name and segment, key in id order."""
-    return _own_dimension(spark, data_dir, "dim_customer", dim_customer)
+    return _own_table(spark, data_dir, "dim_customer", dim_customer)
 
 
 def dim_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product dimension: one row per product id, greatest name and categories, key in id order."""
-    return _own_dimension(spark, data_dir, "dim_product", dim_product)
+    return _own_table(spark, data_dir, "dim_product", dim_product)
 
 
 def dim_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location dimension: distinct ship-to places keyed in country, region, state, city, postal code order."""
-    return _own_dimension(spark, data_dir, "dim_location", dim_location)
+    return _own_table(spark, data_dir, "dim_location", dim_location)
 
 
 def dim_ship_mode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ship-mode dimension: distinct ship modes keyed in name order."""
-    return _own_dimension(spark, data_dir, "dim_ship_mode", dim_ship_mode)
+    return _own_table(spark, data_dir, "dim_ship_mode", dim_ship_mode)
 
 
 def dim_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,15 +325,14 @@ def diff_line_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a later delivery into staging and rebuild, check and publish the whole warehouse."""
     store = BuildStore.for_session(spark)
-    base = latest_landed_copies(_landed(spark, data_dir))
-    return incremental_refresh(store, base, [_landed(spark, data_dir, "line_updates")])
+    return incremental_refresh(store, _landed(spark, data_dir), [_landed(spark, data_dir, "line_updates")])
 
 
 def monthly_sales_after_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly sales mart after a later delivery has been merged."""
     store = BuildStore.for_session(spark)
     build_id = store.new_build("after-updates")
-    winners = merge_landed(latest_landed_copies(_landed(spark, data_dir)), [_landed(spark, data_dir, "line_updates")])
+    winners = merge_landed(_landed(spark, data_dir), [_landed(spark, data_dir, "line_updates")])
     star = store_star(store, build_id, winners)
     return store_marts(store, build_id, star, ["mart_monthly_sales"])["mart_monthly_sales"]
 

@@ -1,3 +1,3 @@
 """Relational building blocks the jobs are composed of: keep-one deduplication,
-distributed numbering and top-N, checked dimension joins, quality checks,
-sketches and frequent itemsets."""
+distributed numbering and top-N, checked dimension joins, quality checks
+and frequent itemsets."""

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import join_dimension
+from salesmart.session import require_checkpoint_dir
 
 
 def frequent_items(baskets: DataFrame, min_support: int) -> DataFrame:
@@ -26,36 +26,22 @@ def frequent_items(baskets: DataFrame, min_support: int) -> DataFrame:
     )
 
 
-# Baskets with more items than this are paired on a grid of item chunks.
-BIG_BASKET_ITEMS = 1000
-# Chunks per side of that grid: a big basket's pairs spread over GRID_CHUNKS² tasks.
-GRID_CHUNKS = 16
+# Items of a basket that are paired with as many others in one place.
+CHUNK_ITEMS = 1000
 
 
-def _pair_occurrences(
-    kept: DataFrame, big_basket_items: int = BIG_BASKET_ITEMS, chunks: int = GRID_CHUNKS
-) -> DataFrame:
+def _pair_occurrences(kept: DataFrame, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
     """(basket, item_a, item_b) for every two items of a basket, item_a < item_b.
 
-    Pairing is a self-join on the basket, so every pair of a basket is produced
-    where that basket's rows meet. For the few baskets larger than
-    ``big_basket_items``, items are hashed into ``chunks`` chunks; the left side
-    is copied to every right chunk and the right side to every left chunk, and
-    the join key becomes (basket, left chunk, right chunk). Each pair still
-    appears exactly once, but a huge basket's pairs are spread over chunks²
-    tasks instead of one.
+    A basket's items are hashed into chunks of about ``chunk_items``. The left side is
+    copied to every right chunk and the right side to every left chunk, and the two meet
+    on (basket, left chunk, right chunk): each pair appears exactly once, and the pairs of
+    a huge basket are spread over many tasks. Ordinary baskets are a single chunk.
     """
-    sizes = kept.groupBy("basket").agg(F.count(F.lit(1)).alias("_items"))
-    big = sizes.where(F.col("_items") > big_basket_items).select("basket", F.lit(chunks).alias("_grid"))
-    if big.isEmpty():
-        a = kept.select("basket", F.col("item").alias("item_a"))
-        b = kept.select("basket", F.col("item").alias("item_b"))
-        return a.join(b, "basket").where(F.col("item_a") < F.col("item_b"))
-    tagged = join_dimension(kept, big, "basket", "left").withColumn(
-        "_grid", F.coalesce(F.col("_grid"), F.lit(1))
-    )
-    chunk = F.when(F.col("_grid") > 1, F.pmod(F.xxhash64("item"), F.col("_grid"))).otherwise(F.lit(0))
-    spread = F.explode(F.sequence(F.lit(0), F.col("_grid") - 1))
+    sizes = kept.groupBy("basket").agg(F.ceil(F.count(F.lit(1)) / chunk_items).alias("_grid"))
+    tagged = kept.join(sizes, "basket")
+    chunk = F.pmod(F.xxhash64("item"), F.col("_grid"))
+    spread = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_grid") - 1))
     a = tagged.select("basket", F.col("item").alias("item_a"), chunk.alias("_ca"), spread.alias("_cb"))
     b = tagged.select("basket", F.col("item").alias("item_b"), spread.alias("_ca"), chunk.alias("_cb"))
     pairs = a.join(b, ["basket", "_ca", "_cb"]).where(F.col("item_a") < F.col("item_b"))
@@ -68,11 +54,11 @@ def _prune(baskets: DataFrame, min_support: int) -> DataFrame:
     return baskets.join(frequent_items(baskets, min_support).select("item"), "item", "left_semi")
 
 
-def frequent_pairs(baskets: DataFrame, min_support: int, big_basket_items: int = BIG_BASKET_ITEMS) -> DataFrame:
+def frequent_pairs(baskets: DataFrame, min_support: int, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
     """(item_a, item_b, support) with item_a < item_b, for pairs in at least
     ``min_support`` baskets."""
     return (
-        _pair_occurrences(_prune(baskets, min_support), big_basket_items)
+        _pair_occurrences(_prune(baskets, min_support), chunk_items)
         .groupBy("item_a", "item_b")
         .agg(F.count(F.lit(1)).alias("support"))
         .where(F.col("support") >= min_support)
@@ -88,6 +74,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: int) -> DataFrame:
     which keeps the lineage short across iterations; the loop runs once per
     itemset size, never once per row.
     """
+    require_checkpoint_dir(baskets.sparkSession)
     kept = _prune(baskets, min_support).checkpoint(eager=True)
     pair_rows = _pair_occurrences(kept).select(F.array("item_a", "item_b").alias("items"), "basket")
     level = (

@@ -9,6 +9,8 @@ key, and the remaining lines shuffle evenly.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,25 +42,33 @@ def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
     return _DECIDED[key]
 
 
-# A key holding more than this share of the rows is joined apart from the rest.
-HOT_KEY_SHARE = 0.01
-# Counters of the heavy-hitter summary: at most this many keys come back.
-HOT_KEY_COUNTERS = 1000
-
-
-def hot_keys(df: DataFrame, column: str, share: float = HOT_KEY_SHARE, counters: int = HOT_KEY_COUNTERS) -> list:
-    """Values of ``column`` holding more than ``share`` of the rows (approximately).
+def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
+    """(``column``, est_count) for every value that more than ``share`` of the rows hold.
 
-    Found with a mergeable Misra-Gries summary in one pass over the column; at most
-    ``counters`` values reach the Spark driver. The list steers how a join is split and
-    never changes its result.
+    One pass with Spark's frequent-items sketch, which tracks enough values to keep each
+    estimate within a fiftieth of ``share`` of the rows; it never underestimates. Nulls
+    count as rows but are not returned.
     """
-    from salesmart.operators.sketches import frequent_keys
-
-    total = df.agg(F.count(F.lit(1))).scalar()
-    candidates = frequent_keys(df.select(column), column, counters)
-    found = candidates.where(F.col("est_count") >= total * share).select(column).collect()
-    return [row[0] for row in found]
+    most = math.ceil(1 / share)
+    tracked = min(1_000_000, 200 * most)
+    summary = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.expr(f"approx_top_k(`{column}`, {min(100_000, 2 * most)}, {tracked}) FILTER (WHERE `{column}` IS NOT NULL)").alias("_top"),
+    )
+    each = summary.select("_rows", F.explode("_top").alias("_one"))
+    return each.where(F.col("_one.count") >= share * F.col("_rows")).select(
+        F.col("_one.item").alias(column), F.col("_one.count").alias("est_count")
+    )
+
+
+def hot_keys(df: DataFrame, column: str) -> list:
+    """Values of ``column`` with more rows than half an average shuffle partition.
+
+    Half of such a partition is the limit, so there are at most twice as many values as
+    partitions. The list steers how a join is split and never changes its result.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return [row[0] for row in frequent_values(df, column, 1 / (2 * partitions)).collect()]
 
 
 def join_dimension(

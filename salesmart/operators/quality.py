@@ -2,8 +2,8 @@
 
 ``run_checks`` evaluates a list of declared checks as one union of aggregates, so
 the whole suite is a single distributed query: each table is read once for its
-not-null, accepted-value and relationship checks, and all uniqueness checks share
-one grouped count.
+not-null, accepted-value and relationship checks, and one column at a time for its
+uniqueness checks.
 """
 
 from __future__ import annotations
@@ -105,34 +105,10 @@ def _table_pass(df: DataFrame, table: str, checks: Sequence[Check], tables: Mapp
     )
 
 
-def _unique_pass(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """All uniqueness checks in one grouped count: (table, column, value as text)
-    rows of every checked column, values repeated, counted per column."""
-    values = None
-    for c in checks:
-        part = (
-            tables[c.table]
-            .where(F.col(c.column).isNotNull())
-            .select(F.lit(c.table).alias("table_name"), F.lit(c.column).alias("column_name"),
-                    F.col(c.column).cast("string").alias("_value"))
-        )
-        values = part if values is None else values.unionByName(part)
-    repeated = (
-        values.groupBy("table_name", "column_name", "_value")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .groupBy("table_name", "column_name")
-        .agg(F.count(F.lit(1)).alias("failures"))
-    )
-    expected = values.sparkSession.createDataFrame(
-        [(c.table, c.column) for c in checks], "table_name string, column_name string"
-    )
-    return expected.join(F.broadcast(repeated), ["table_name", "column_name"], "left").select(
-        "table_name",
-        "column_name",
-        F.lit(UNIQUE).alias("check_name"),
-        F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
-    )
+def _unique_pass(df: DataFrame, check: Check) -> DataFrame:
+    """How many values of the column repeat, counted in the column's own type."""
+    repeated = check_unique(df.select(check.column), check.column).agg(F.count(F.lit(1)).alias("n"))
+    return repeated.select(*_failure_row(check.table, check.column, UNIQUE, F.col("n")))
 
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -144,7 +120,7 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
 
     Each table is read once for its not-null, accepted-value and relationship
     checks (parents joined by broadcast when their size allows, else by an anti
-    join), and every uniqueness check shares one grouped count.
+    join); a uniqueness check reads and groups its own column only.
     """
     from salesmart.operators.joins import fits_broadcast
 
@@ -166,9 +142,7 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
                 orphans = check_relationships(tables[table], c.column, tables[c.parent], c.parent_column)
                 failures = orphans.agg(F.count(F.lit(1)).alias("n"))
                 parts.append(failures.select(*_failure_row(table, c.column, RELATIONSHIPS, F.col("n"))))
-    unique = [c for c in checks if c.kind == UNIQUE]
-    if unique:
-        parts.append(_unique_pass(tables, unique))
+    parts += [_unique_pass(tables[c.table], c) for c in checks if c.kind == UNIQUE]
     report = parts[0]
     for part in parts[1:]:
         report = report.unionByName(part)

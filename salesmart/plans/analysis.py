@@ -23,9 +23,8 @@ from salesmart.functions.expressions import (
     units_to_money,
 )
 from salesmart.operators.itemsets import frequent_itemsets, frequent_pairs
-from salesmart.operators.joins import join_dimension
+from salesmart.operators.joins import frequent_values, join_dimension
 from salesmart.operators.numbering import top_n_per_group
-from salesmart.operators.sketches import frequent_keys
 from salesmart.plans.marts import located_lines, with_trend
 
 _UNITS = "_units"
@@ -266,21 +265,11 @@ def approx_ship_delay_quantiles(fact: DataFrame, ship_modes: DataFrame, accuracy
     )
 
 
-def approx_top_products(fact: DataFrame, products: DataFrame, share: float = 0.01, counters: int = 4000) -> DataFrame:
-    """Products holding at least ``share`` of all fact lines, with estimated counts.
-
-    A Misra-Gries summary with ``counters`` counters underestimates each count by
-    at most N / (counters + 1); with 4,000 counters that is below N / 4,000, so
-    keeping estimates of at least (share - 1/4000) * N returns every product
-    above ``share`` and none below share - 2/4000.
-    """
+def approx_top_products(fact: DataFrame, products: DataFrame, share: float = 0.01) -> DataFrame:
+    """Products holding at least ``share`` of all fact lines, with counts estimated to
+    within a fiftieth of that share."""
     lines = join_dimension(fact, products.select("product_key", "product_id"), "product_key")
-    n = lines.agg(F.count(F.lit(1))).scalar()
-    candidates = frequent_keys(lines.select("product_id"), "product_id", counters)
-    slack = 1.0 / counters
-    return candidates.where(F.col("est_count") >= (share - slack) * n).select(
-        "product_id", F.col("est_count").cast("long").alias("est_lines")
-    )
+    return frequent_values(lines, "product_id", share).withColumnRenamed("est_count", "est_lines")
 
 
 def rfm_cluster_segments(summary: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import money_sum, month_start
-from salesmart.operators.quality import check_accepted_values as accepted_values_violations
-from salesmart.operators.quality import check_relationships
+from salesmart.operators.joins import join_dimension
 from salesmart.plans.warehouse import Star
 from salesmart.schemas import LANDED_FIELDS, REGIONS, SEGMENTS, SHIP_MODES, SOURCE_FIELDS
 
@@ -34,21 +33,17 @@ def check_not_null_columns(landed: DataFrame) -> DataFrame:
 
 
 def check_accepted_values(landed: DataFrame) -> DataFrame:
-    """Values outside the ship mode, region and segment domains, compared exactly."""
-    parts = [
-        accepted_values_violations(landed, column, values).select(
-            F.lit(column).alias("column_name"), "value", F.col("rows").cast("long")
-        )
-        for column, values in DOMAINS.items()
+    """Values outside the ship mode, region and segment domains, compared exactly, in one pass."""
+    outside = [
+        F.when(~F.col(c).isin(list(values)), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
+        for c, values in DOMAINS.items()
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    found = landed.select(F.explode(F.array_compact(F.array(*outside))).alias("found"))
+    return found.groupBy("found.column_name", "found.value").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def check_fact_relationships(star: Star) -> DataFrame:
-    """Fact rows whose non-null surrogate key has no dimension row."""
+    """Fact rows whose non-null surrogate key has no dimension row, in one pass over the fact."""
     links = [
         ("customer_key", star.dim_customer, "customer_key"),
         ("product_key", star.dim_product, "product_key"),
@@ -57,16 +52,13 @@ def check_fact_relationships(star: Star) -> DataFrame:
         ("order_date_key", star.dim_date, "date_key"),
         ("ship_date_key", star.dim_date, "date_key"),
     ]
-    parts = [
-        check_relationships(star.fact_sales, key, dim, field).select(
-            F.lit(key).alias("key_name"), F.col("row_id")
-        )
-        for key, dim, field in links
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    rows = star.fact_sales.select("row_id", *[key for key, _, _ in links])
+    orphaned = []
+    for key, dim, field in links:
+        known = dim.select(F.col(field).alias(key)).distinct().withColumn(f"_{key}_known", F.lit(True))
+        rows = join_dimension(rows, known, key, "left")
+        orphaned.append(F.when(F.col(key).isNotNull() & F.col(f"_{key}_known").isNull(), F.lit(key)))
+    return rows.select(F.explode(F.array_compact(F.array(*orphaned))).alias("key_name"), "row_id")
 
 
 def duplicate_line_report(landed: DataFrame) -> DataFrame:

@@ -157,13 +157,11 @@ def store_star(store: BuildStore, build_id: str, winners: DataFrame, keep_landed
 def store_star_of_staging(store: BuildStore, build_id: str, staged: DataFrame) -> Star:
     """Store the staging, the five dimensions and the fact of one build from typed lines."""
     staging = store.write(build_id, "staging", staged)
-    # Counting stored Parquet reads only file footers.
-    staged_rows = staging.count()
     builders = {
-        "dim_customer": lambda: dim_customer(staging, staged_rows),
-        "dim_product": lambda: dim_product(staging, staged_rows),
-        "dim_location": lambda: dim_location(staging, staged_rows),
-        "dim_ship_mode": lambda: dim_ship_mode(staging, staged_rows),
+        "dim_customer": lambda: dim_customer(staging),
+        "dim_product": lambda: dim_product(staging),
+        "dim_location": lambda: dim_location(staging),
+        "dim_ship_mode": lambda: dim_ship_mode(staging),
         "dim_date": lambda: dim_date(staging),
     }
     dims = store_all(store, build_id, builders)
@@ -256,13 +254,15 @@ def refresh_warehouse(store: BuildStore, landed: DataFrame) -> DataFrame:
     return build_from_winners(store, latest_landed_copies(landed), "full")
 
 
-def incremental_refresh(store: BuildStore, base_winners: DataFrame, deliveries: Sequence[DataFrame]) -> DataFrame:
+def incremental_refresh(store: BuildStore, base: DataFrame, deliveries: Sequence[DataFrame]) -> DataFrame:
     """Merge later deliveries into the staging and republish the whole warehouse.
 
+    ``base`` holds landed rows: all of them, or only the copy of each line that counts.
+
     Dimensions, fact and marts are rebuilt from the merged staging, because
     surrogate keys shift when new members sort in between old ones.
     """
-    return build_from_winners(store, merge_landed(base_winners, deliveries), "incremental")
+    return build_from_winners(store, merge_landed(base, deliveries), "incremental")
 
 
 def published_star(store: BuildStore) -> tuple[str, Star, dict[str, DataFrame]] | None:

@@ -121,12 +121,11 @@ def rfm_label(recency: Column, frequency: Column, monetary: Column) -> Column:
     )
 
 
-def mart_customer_summary(fact: DataFrame, customers: DataFrame, max_customers: int | None = None) -> DataFrame:
+def mart_customer_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """RFM per customer, scored by quartiles of three global orderings.
 
-    Quartiles come from global numbering (see ``dense_number``): one window task
-    when ``max_customers`` proves the set small, else the distributed numbering,
-    so a large customer set is never gathered into one task.
+    Quartiles come from distributed global numbering (see ``dense_number``), so the
+    customers are never gathered into one task.
     """
     per_customer = fact.groupBy("customer_key").agg(
         F.count_distinct("order_id").alias("frequency"),
@@ -139,10 +138,9 @@ def mart_customer_summary(fact: DataFrame, customers: DataFrame, max_customers:
     )
     named = join_dimension(per_customer, customers, "customer_key")
     by_id = F.col("customer_id").asc_nulls_last()
-    bound = max_customers
-    ranked = dense_number(named, [F.col("recency_days").asc(), by_id], "_r_pos", total_name="_n", max_rows=bound)
-    ranked = dense_number(ranked, [F.col("frequency").desc(), by_id], "_f_pos", max_rows=bound)
-    ranked = dense_number(ranked, [F.col(_UNITS).desc(), by_id], "_m_pos", max_rows=bound)
+    ranked = dense_number(named, [F.col("recency_days").asc(), by_id], "_r_pos", total_name="_n")
+    ranked = dense_number(ranked, [F.col("frequency").desc(), by_id], "_f_pos")
+    ranked = dense_number(ranked, [F.col(_UNITS).desc(), by_id], "_m_pos")
     r = ntile_of_position("_r_pos", "_n", 4)
     f = ntile_of_position("_f_pos", "_n", 4)
     m = ntile_of_position("_m_pos", "_n", 4)
@@ -205,8 +203,7 @@ def build_mart(star, name: str) -> DataFrame:
     if name == "mart_top_products":
         return mart_top_products(f, star.dim_product)
     if name == "mart_customer_summary":
-        # Counting a stored dimension reads only file footers.
-        return mart_customer_summary(f, star.dim_customer, star.dim_customer.count())
+        return mart_customer_summary(f, star.dim_customer)
     if name == "mart_shipping_performance":
         return mart_shipping_performance(f, star.dim_location, star.dim_ship_mode)
     raise ValueError(f"unknown mart {name}")

@@ -100,10 +100,11 @@ def stage_order_lines(landed: DataFrame, date_format: str = ISO_DATE) -> DataFra
 
 
 def merge_landed(current: DataFrame, deliveries: Sequence[DataFrame]) -> DataFrame:
-    """Apply later deliveries to the current winning landed rows.
+    """Apply later deliveries to the current landed rows, in one pass over both.
 
-    The result is the staging rule over the union of every copy ever delivered,
-    because the current winners already dominate every copy they replaced.
+    The result is the staging rule over the union of every copy ever delivered.
+    ``current`` may hold all earlier copies or only those that counted so far, since
+    these already dominate every copy they replaced.
     """
     merged = current.select(*LANDED_FIELDS)
     for delivery in deliveries:

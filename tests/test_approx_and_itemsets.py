@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import day_delay, key_to_month
 from salesmart.operators.itemsets import frequent_itemsets, frequent_pairs
-from salesmart.operators.sketches import frequent_keys
+from salesmart.operators.joins import frequent_values
 from salesmart.plans import analysis
 from salesmart.plans.build import store_star
 from salesmart.plans.staging import latest_landed_copies
@@ -73,16 +73,16 @@ def test_approx_top_products_thresholds(star):
         assert abs(est - exact[pid]) <= 0.001 * n
 
 
-def test_frequent_keys_bound_on_skewed_input(spark):
+def test_frequent_values_of_skewed_input(spark):
     rng = random.Random(3)
     keys = ["hot"] * 3000 + [f"k{rng.randint(0, 500)}" for _ in range(7000)]
     df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(6)
-    k = 50
-    got = {r["k"]: r["est_count"] for r in frequent_keys(df, "k", k).collect()}
+    got = {r["k"]: r["est_count"] for r in frequent_values(df, "k", 0.0015).collect()}
     exact = Counter(keys)
-    assert exact["hot"] - len(keys) / (k + 1) <= got["hot"] <= exact["hot"]
+    assert {key for key, count in exact.items() if count > 0.0015 * len(keys)} <= set(got)
     for key, est in got.items():
-        assert est <= exact[key]
+        assert exact[key] <= est <= exact[key] + 0.00003 * len(keys)
+    assert frequent_values(df.limit(0), "k", 0.01).count() == 0
 
 
 def _brute_force(baskets, min_support):
@@ -142,8 +142,8 @@ def test_big_baskets_are_paired_on_a_grid(spark):
         for item in rng.sample(items, rng.randint(1, 4)):
             baskets.append((f"o{b}", item))
     df = spark.createDataFrame(baskets, "basket string, item string")
-    # A threshold of 5 items sends the giant basket through the grid.
-    grid = {(r["item_a"], r["item_b"]): r["support"] for r in frequent_pairs(df, 2, big_basket_items=5).collect()}
+    # Chunks of 5 items split the giant basket.
+    grid = {(r["item_a"], r["item_b"]): r["support"] for r in frequent_pairs(df, 2, chunk_items=5).collect()}
     plain = {(r["item_a"], r["item_b"]): r["support"] for r in frequent_pairs(df, 2).collect()}
     want = {k: v for k, v in _brute_force(baskets, 2).items() if len(k) == 2}
     assert grid == plain == want

@@ -1,7 +1,7 @@
 """Secrets in documents: candidates by pattern, false positives removed by a random forest.
 
-A candidate is a long run of key-like characters. The forest, trained on labelled
-findings, judges it by its length, its changes between kinds of characters, how much of
+A candidate is a long run of key-like characters, or a value of any kind that a name like
+``password`` or ``api_key`` is set to. The forest, trained on labelled findings, judges it by its length, its changes between kinds of characters, how much of
 it dictionary words cover, whether it is part of a path, and the words around it.
 
 Everything here is DataFrame operations and Spark's own machine-learning stages.
@@ -16,8 +16,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A run of at least 20 key-like characters that holds a digit, and is not part of a longer one.
-CANDIDATE = r"(?<![A-Za-z0-9_+=-])(?=[A-Za-z_+=-]{0,200}[0-9])[A-Za-z0-9_+=-]{20,}+"
+# Where a value starts that is set by "=" or ":"; the name before it is only looked at there.
+_NAMED = (
+    r"""(?<=[=:]>?\s{0,4}["']?)"""
+    r"""(?<=(?i:pass|pwd|secret|token|key|credential|auth)[\w.-]{0,20}["']?\s{0,4}[=:]{1,2}>?\s{0,4}["']?)"""
+)
+_VALUE = r"""(?:(?<=["'])[^\s"']{4,}(?=["'])|[^\s"'`,;&<>(){}\[\]]{4,}(?<!\.))"""
+# At least 20 characters with the "=" that may end a key; a full stop after it is not part of it.
+_RUN = r"(?<![\w+/.-])(?:[\w+/.-]{20,}(?<!\.)={0,2}|[\w+/.-]{18,19}={1,2}(?<=[\w+/.=-]{20}))"
+#: What may be a secret: a value of at least 4 characters after a key-like name, or a run of
+#: at least 20 key-like characters that is not part of a longer one.
+CANDIDATE = f"{_NAMED}{_VALUE}|{_RUN}"
 #: Characters before and after a candidate that its features look at.
 NEARBY = 60
 
@@ -72,7 +81,7 @@ def with_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
     rate = lambda pattern: F.regexp_count(candidate, F.lit(pattern)) / size
     words = "|".join(sorted(filter(str.isalpha, dictionary), key=lambda word: (-len(word), word))) or "(?!)"
     left = F.regexp_replace(F.lower(candidate), words, "")
-    around = F.concat(F.regexp_extract(before, r"(\S*)$", 1), F.regexp_extract(after, r"^(\S*)", 1))
+    around = F.concat(F.regexp_extract(before, r"(\S*)$", 1), candidate, F.regexp_extract(after, r"^(\S*)", 1))
     near = F.concat(
         F.slice(F.reverse(F.split(F.lower(before), r"[^\p{L}]+")), 1, 3), F.slice(F.split(F.lower(after), r"[^\p{L}]+"), 1, 3)
     )

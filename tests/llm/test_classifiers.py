@@ -81,3 +81,22 @@ def test_secret_findings(spark):
     nothing_to_learn = train_forest(labelled_findings.where("label = 1"), [])
     assert nothing_to_learn is None
     assert scan_secrets(documents, None, []).where("is_secret").count() == candidates.count()
+
+
+def test_keys_of_many_forms_are_candidates(spark):
+    # Made-up keys and passwords, and a published example key.
+    texts = {
+        'aws_secret = "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"': ["wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"],
+        "found QmFzZTY0/a+bcdefghijk==, and": ["QmFzZTY0/a+bcdefghijk=="],
+        "it is abcdefghijklmnopqr== or so": ["abcdefghijklmnopqr=="],
+        "see " + "k" * 300 + "7.": ["k" * 300 + "7"],
+        "password=hunter2, user=someone": ["hunter2"],
+        """{"db_password": "p@ss,w(rd)!", 'apiKey' => 'abcdef'}""": ["p@ss,w(rd)!", "abcdef"],
+        "LetterKeyWithoutDigits then. Plain words: none....................": ["LetterKeyWithoutDigits"],
+    }
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [[] for _ in texts]
+    for r in find_candidates(documents).orderBy("doc_id", "start").collect():
+        assert list(texts)[r.doc_id][r.start :].startswith(r.candidate)
+        found[r.doc_id].append(r.candidate)
+    assert found == list(texts.values())

@@ -4,7 +4,7 @@ Five stages, each a function of (spark, docs, data_dir): poor documents go, one
 of each group of near duplicates stays, documents that repeat benchmark passages go, the
 sources are mixed to their target weights (a document may then occur more than once or
 not at all), and every document gets its shard. The first four keep the columns of
-``documents``. Documents are told apart by ``doc_id``: rows that share one go or stay together.
+``documents``. Every row is a document of its own, also where rows share a ``doc_id`` or have none.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from salesmart.llm.decontamination import find_benchmark_passages
 from salesmart.llm.jobs import SHARDS
@@ -20,12 +21,17 @@ from salesmart.llm.mixing import mix_sources
 from salesmart.llm.quality import CUT_SCORE, quality_score, train_quality
 from salesmart.llm.sharding import assign_shards
 from salesmart.llm.simhash_dedup import near_duplicates
-from salesmart.llm.tables import read_table
+from salesmart.llm.tables import read_table, stored
 from salesmart.session import require_checkpoint_dir
 
 
-def _matching(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
-    return docs.join(chosen.select(F.col("doc_id").alias("chosen_id")), F.col("doc_id").eqNullSafe(F.col("chosen_id")), how)
+#: The column that tells rows apart within a stage.
+_ROW = "_row_number"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row; stored, so that a row keeps its number."""
+    return stored(docs.withColumn(_ROW, F.monotonically_increasing_id()))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,22 +41,30 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates(docs, shingle_words=3, max_distance=3)
-    return _matching(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))), "left_semi")
+    """The document with the smallest id of each group of near duplicates; one without an id
+    stays only if the whole group has none."""
+    rows = _numbered(docs)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(_ROW).alias("row"))
+    groups = near_duplicates(rows.select(rank.alias("rank"), "text"), id_column="rank", shingle_words=3, max_distance=3)
+    first = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias(_ROW))
+    return rows.join(first, _ROW, "left_semi").drop(_ROW)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without ten words in a row of any benchmark item."""
-    found = find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return _matching(docs, found.where(F.size("spans") > 0), "left_anti")
+    rows = _numbered(docs)
+    found = find_benchmark_passages(rows, read_table(spark, data_dir, "benchmark"), id_column=_ROW)
+    return rows.join(found.where(F.size("spans") > 0).select(F.col("doc_id").alias(_ROW)), _ROW, "left_anti").drop(_ROW)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
-    taken = docs.join(copies.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    repeated = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    # Numbers from the content, so that the mix does not depend on the order of the rows.
+    content = F.xxhash64("doc_id", "source", "text")
+    place = F.row_number().over(Window.partitionBy(content).orderBy("doc_id", "source", "text"))
+    rows = stored(docs.withColumn(_ROW, F.struct(content.alias("content"), place.alias("place"))))
+    copies = mix_sources(rows, id_column=_ROW).where("copies > 0").select(F.col("doc_id").alias(_ROW), "copies")
+    repeated = rows.join(copies, _ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*(F.col(f"`{column}`") for column in docs.columns))
 
 

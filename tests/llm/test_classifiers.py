@@ -42,6 +42,15 @@ def test_quality_of_held_out_documents(spark):
     assert documents.where(quality_score(only_good, "text") < 0.3).count() == 0
 
 
+def test_quality_cut_is_the_share_of_poor_labels_in_a_small_sample(spark):
+    rng = random.Random(4)
+    # Both classes have the same kind of text, so only their shares can set the cut.
+    documents = spark.createDataFrame([(i, sentence(rng, rng.randint(5, 200))) for i in range(1000)], "doc_id long, text string")
+    labels = documents.selectExpr("doc_id", "int(doc_id % 10 > 0) as quality")
+    model = train_quality(documents, labels, per_class=80)
+    assert documents.where(quality_score(model, "text") < 0.3).count() < 250
+
+
 def test_toxicity_of_held_out_documents_and_misspellings(spark):
     documents, labels = labelled(spark)
     model = train_toxicity(documents, labels.where("doc_id % 5 <> 0"))

@@ -178,14 +178,18 @@ def remove_repeated_passages(
     overlap and never cross texts, and all are judged on the input. Returns one row per
     input row: ``doc_id``, ``n_bytes``, ``spans`` (the maximal runs removed, as byte
     offsets) and ``kept``, the bytes left. These need not be valid UTF-8, as a repeated
-    string may begin inside a character. A null text is empty. Rows that repeat both id
-    and text are one document told twice, not a repetition.
+    string may begin inside a character. A null text is empty. Every input row is a text
+    of its own, whatever its id: where rows have the same text, it is repeated.
     """
     if length < 2:
         raise ValueError("length must be at least 2")
-    texts = documents.select(
-        F.struct(F.col(id_column).alias("id"), F.hash(text_column).alias("text_hash")).alias("row"),
-        F.coalesce(F.col(text_column), F.lit("")).alias("text"),
+    # Stored, so that a row keeps its number.
+    texts = stored(
+        documents.select(
+            F.monotonically_increasing_id().alias("row"),
+            F.col(id_column).alias("doc_id"),
+            F.coalesce(F.col(text_column), F.lit("")).alias("text"),
+        )
     )
     row = texts.schema["row"]
     integer, long = T.IntegerType(), T.LongType()
@@ -193,7 +197,7 @@ def remove_repeated_passages(
     def schema(**fields: T.DataType) -> T.StructType:
         return T.StructType([row, *(T.StructField(name, kind) for name, kind in fields.items())])
 
-    runs = texts.mapInArrow(
+    runs = texts.select("row", "text").mapInArrow(
         _runs(length), schema(first=integer, last=integer, chosen=integer, seed=long, run=long)
     )
     # Different places of the same string are told by the least and the greatest hash of a
@@ -233,9 +237,8 @@ def remove_repeated_passages(
     )
     found = marks.select("row", "whole").join(singles, "row", "left")
     kinds_out = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    doc_id = T.StructField("doc_id", row.dataType["id"].dataType)
     return (
         texts.join(found, "row", "left")
-        .select(F.col("row.id").alias("doc_id"), "text", "whole", "starts")
-        .mapInArrow(_remove(length), T.StructType([doc_id, *T.StructType.fromDDL(kinds_out)]))
+        .select("doc_id", "text", "whole", "starts")
+        .mapInArrow(_remove(length), T.StructType([texts.schema["doc_id"], *T.StructType.fromDDL(kinds_out)]))
     )

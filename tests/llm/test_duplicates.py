@@ -131,6 +131,15 @@ def test_repeated_passages_across_parts_of_a_long_text(spark, monkeypatch):
     rows = documents(3)
     texts = {doc_id: (text or "").encode() for doc_id, text, *_ in rows}
     assert removed(spark, rows, 400) == slow_removal(texts, 400)
-    # The same document delivered twice repeats nothing.
-    rows = [(1, "né" * 300 + "end", *([None] * 5))] * 2 + [(None, "q", *([None] * 5))]
-    assert removed(spark, rows[1:], 400) == removed(spark, rows, 400)
+
+
+def test_repeated_passages_of_rows_that_share_an_id_or_have_none(spark):
+    copy, other = "".join(map(str, range(300))), "".join(map(str, range(900, 600, -1)))
+    rows = [(None, copy), (None, copy), (7, other), (7, other), (None, "alone" + copy[:500]), (7, "q"), (None, None)]
+    expected = slow_removal({i: (text or "").encode() for i, (_, text) in enumerate(rows)}, 400)
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    wanted = [(rows[i][0], size, spans, kept) for i, (size, spans, kept) in expected.items()]
+    assert sorted(map(repr, wanted)) == sorted(
+        repr((r.doc_id, r.n_bytes, [(s.start, s.end) for s in r.spans], bytes(r.kept))) for r in found
+    )
+    assert sum(kept == b"" for *_, kept in wanted) == 5

@@ -1,18 +1,15 @@
-"""Passages that occur more than once in a corpus, by prefix doubling over byte positions.
+"""Passages that occur more than once in a corpus, by hashes at chosen byte positions.
 
-Prefix doubling ranks all suffixes by their first bytes and then, round by round, ranks
-twice the length by the pair (rank here, rank one length further on). A position whose
-rank is unique drops out, since no longer string from there can repeat. The rounds here
-end at a threshold (400 bytes), and three things keep them small:
+A passage counts from a threshold of 400 bytes on. Ranks of strings are hashes, equal
+exactly when the strings are, so a rank means the same in every task. Two steps find
+the repeated strings without exchanging every position:
 
-- Ranks are hashes, equal exactly when the strings are, so a rank means the same in every
-  task and the early rounds need no exchange between tasks.
-- The first round exchanged, half the threshold, looks at chosen positions only: of each
+- The first looks at strings of half the threshold, at chosen positions only: of each
   stretch of the threshold's length, the one whose half-length string has the least
   rank. Equal stretches choose the same place, so if that string is unique, so are they.
 - Neighbouring stretches with the same choice form a run. Where a whole run repeats with
   its surroundings, its stretches need no ranks of their own. Only the others, at the
-  edges of repeated passages, go through the last round one by one.
+  edges of repeated passages, are compared one by one over the whole threshold.
 """
 
 from __future__ import annotations

@@ -4,6 +4,8 @@ and returns one row per document or page."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,12 @@ from salesmart.llm.mixing import mix_sources
 from salesmart.llm.quality import CUT_SCORE as QUALITY_CUT
 from salesmart.llm.quality import quality_score, train_quality
 from salesmart.llm.repeated_passages import remove_repeated_passages
+from salesmart.llm.resampling import resample_to_target
 from salesmart.llm.sharding import assign_shards
+from salesmart.llm.shingle_join import similar_documents
 from salesmart.llm.simhash_dedup import near_duplicates
 from salesmart.llm.tables import read_table
+from salesmart.llm.token_alignment import align_tokens
 from salesmart.llm.toxicity import CUT_SCORE as TOXICITY_CUT
 from salesmart.llm.toxicity import toxicity_score, train_toxicity
 from salesmart.llm.warc import page_number, read_archives, write_archives
@@ -106,3 +111,25 @@ def benchmark_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of three-word shingles and its group of documents that share 90% of theirs."""
+    return similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def token_alignment_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers lie over each other in each document. Their
+    files are in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return align_tokens(
+        read_table(spark, data_dir, "documents"),
+        os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model"),
+    )
+
+
+def resampled_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words look like those of the benchmark."""
+    drawn = resample_to_target(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

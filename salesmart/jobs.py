@@ -35,6 +35,7 @@ from salesmart.plans.staging import (
 from salesmart.plans.warehouse import Star, dim_customer, dim_date, dim_location, dim_product, dim_ship_mode
 from salesmart.sources.csv_lines import parse_csv_lines
 from salesmart.sources.landing import read_landed, read_table_file
+from salesmart.sources.line_table import LineTable
 from salesmart.sources.storage import BuildStore
 from salesmart.streaming import landing as landing_streams
 
@@ -298,14 +299,12 @@ def approx_kpis_by_request_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the staging of order_lines, then merge line_updates into it as a new
-    version of the staging table; a rerun with the same delivery gives the same rows."""
+    """Store the lines of order_lines, then update that table in place with line_updates."""
     store = BuildStore.for_session(spark)
-    base_id = store.new_build("staging")
-    base = store.write(base_id, "staging_landed", latest_landed_copies(_landed(spark, data_dir)))
-    merged_id = store.new_build("upsert")
-    merged = store.write(merged_id, "staging_landed", merge_landed(base, [_landed(spark, data_dir, "line_updates")]))
-    return store.write(merged_id, "staging", type_landed(merged))
+    table = LineTable(spark, store.table_path(store.new_build("upsert"), "order_lines"))
+    table.update(_landed(spark, data_dir))
+    table.update(_landed(spark, data_dir, "line_updates"))
+    return table.lines()
 
 
 def order_line_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -559,7 +558,7 @@ def stream_stage_order_lines_job(spark: SparkSession, data_dir: str) -> DataFram
 def stream_apply_line_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later deliveries read as a stream and applied to the stored staging."""
     source = _source(data_dir, "line_updates")
-    base = latest_landed_copies(_landed(spark, data_dir))
+    base = _landed(spark, data_dir)
     folder = landing_streams.stream_folder(spark, "line-updates", source)
     return landing_streams.stage_stream(spark, source, folder, base=base)
 

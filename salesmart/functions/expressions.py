@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 # Money is summed as decimals and converted to a double only for output. Summing
 # doubles would make totals depend on the order in which partitions are combined;
-# decimal sums do not. Eighteen decimals keep amounts far below a cent whole.
-MONEY_TYPE = "decimal(28,18)"
+# decimal sums do not. Eighteen decimals keep amounts far below a cent whole, and twenty
+# digits before the point leave room for any total.
+MONEY_TYPE = "decimal(38,18)"
 
 # Text that is a decimal number; Spark's own cast also takes a type suffix, as in "12d".
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"

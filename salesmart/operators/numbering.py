@@ -17,7 +17,8 @@ numbering here is distributed instead:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,6 +74,68 @@ def ntile_of_position(position: str | Column, total: str | Column, buckets: int)
     )
 
 
+def add_quartiles(df: DataFrame, measures: Mapping[str, Column], id_column: str) -> DataFrame:
+    """Add ``ntile(4)`` over each measure, ascending, ties in the order of ``id_column``.
+
+    Measures must not be null and ids must be unique. Rows are not sorted by each measure:
+    values a little below and above the estimated quartiles cut each measure into seven
+    ranges, and one pass counts the rows of all ranges. Most ranges lie within one quartile
+    and settle the score of their rows. Only rows of the others are ranked, for all measures
+    in one distributed sort. The estimates decide how many rows that are, never the result.
+    """
+    require_checkpoint_dir(df.sparkSession)
+    rows = df.checkpoint(eager=True)
+    shares = [quarter / 4 + side for quarter in (1, 2, 3) for side in (-0.001, 0.001)]
+    cuts = rows.agg(*(F.percentile_approx(measure, shares, 10_000).alias(name) for name, measure in measures.items())).first()
+    if cuts[0] is None:
+        return rows.withColumns({name: F.lit(None).cast("long") for name in measures})
+    ranges = {
+        name: functools.reduce(Column.__add__, ((measure > F.lit(cut)).cast("int") for cut in cuts[name]))
+        for name, measure in measures.items()
+    }
+    parts = range(len(shares) + 1)
+    counts = rows.agg(*(F.count_if(ranges[name] == part) for name in measures for part in parts)).first()
+    total = sum(counts[: len(parts)])
+    settled, before, ranked = {}, {}, []
+    for i, (name, measure) in enumerate(measures.items()):
+        known, offsets, first = [], [], 0
+        for part, count in zip(parts, counts[i * len(parts) :]):
+            score = _ntile(first + 1, total, 4) if count else None
+            known.append(score if count and score == _ntile(first + count, total, 4) else None)
+            offsets.append(first)
+            first += count
+        settled[name] = F.element_at(F.array(*(F.lit(score).cast("long") for score in known)), ranges[name] + 1)
+        open_parts = [part for part in parts if counts[i * len(parts) + part] and known[part] is None]
+        for part in open_parts:
+            before[i, part] = offsets[part]
+            own = rows.where(ranges[name] == part)
+            ranked.append(own.select(F.lit(i).alias("_measure"), F.lit(part).alias("_part"), measure.cast("decimal(38,18)").alias("_value"), id_column))
+    if not ranked:
+        return rows.withColumns(settled)
+    order = [F.col("_measure"), F.col("_part"), F.col("_value"), F.col(id_column).asc_nulls_last()]
+    numbered = dense_number(functools.reduce(DataFrame.unionByName, ranked), order, "_place")
+    # Ranges were numbered one after the other; each goes back to its own offset.
+    shift, place = F.lit(None), 0
+    for (i, part), offset in before.items():
+        shift = F.when((F.col("_measure") == i) & (F.col("_part") == part), F.lit(offset - place)).otherwise(shift)
+        place += counts[i * len(parts) + part]
+    score = ntile_of_position(F.col("_place") + shift, F.lit(total), 4)
+    found = numbered.groupBy(F.col(id_column).alias("_id")).agg(
+        *(F.max(F.when(F.col("_measure") == i, score)).alias(f"_{name}") for i, name in enumerate(measures))
+    )
+    joined = rows.join(found, F.col(id_column).eqNullSafe(F.col("_id")), "left")
+    scores = {name: F.coalesce(F.col(f"_{name}"), settled[name]) for name in measures}
+    return joined.withColumns(scores).drop("_id", *(f"_{name}" for name in measures))
+
+
+def _ntile(position: int, total: int, buckets: int) -> int:
+    """The ``ntile(buckets)`` of one row, as ``ntile_of_position`` has it for a column."""
+    size, larger = divmod(total, buckets)
+    if position <= larger * (size + 1):
+        return (position - 1) // (size + 1) + 1
+    return larger + (position - larger * (size + 1) - 1) // size + 1
+
+
 def top_n_per_group(
     df: DataFrame,
     group: Sequence[str | Column],

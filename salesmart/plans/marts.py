@@ -23,7 +23,7 @@ from salesmart.functions.expressions import (
     units_to_money,
 )
 from salesmart.operators.joins import join_dimension
-from salesmart.operators.numbering import dense_number, ntile_of_position, top_n_per_group
+from salesmart.operators.numbering import add_quartiles, top_n_per_group
 from salesmart.schemas import RFM_AT_RISK, RFM_CHAMPION, RFM_LOYAL, RFM_STANDARD
 
 _UNITS = "_units"
@@ -122,11 +122,7 @@ def rfm_label(recency: Column, frequency: Column, monetary: Column) -> Column:
 
 
 def mart_customer_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """RFM per customer, scored by quartiles of three global orderings.
-
-    Quartiles come from distributed global numbering (see ``dense_number``), so the
-    customers are never gathered into one task.
-    """
+    """RFM per customer, scored by quartiles of three global orderings (see ``add_quartiles``)."""
     per_customer = fact.groupBy("customer_key").agg(
         F.count_distinct("order_id").alias("frequency"),
         F.sum(money_units("sales")).alias(_UNITS),
@@ -137,14 +133,12 @@ def mart_customer_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
         "recency_days", F.datediff(key_to_date(latest), key_to_date(F.col("_last_key"))).cast("long")
     )
     named = join_dimension(per_customer, customers, "customer_key")
-    by_id = F.col("customer_id").asc_nulls_last()
-    ranked = dense_number(named, [F.col("recency_days").asc(), by_id], "_r_pos", total_name="_n")
-    ranked = dense_number(ranked, [F.col("frequency").desc(), by_id], "_f_pos")
-    ranked = dense_number(ranked, [F.col(_UNITS).desc(), by_id], "_m_pos")
-    r = ntile_of_position("_r_pos", "_n", 4)
-    f = ntile_of_position("_f_pos", "_n", 4)
-    m = ntile_of_position("_m_pos", "_n", 4)
-    scored = ranked.withColumns({"recency_score": r, "frequency_score": f, "monetary_score": m})
+    measures = {
+        "recency_score": F.col("recency_days"),
+        "frequency_score": -F.col("frequency"),
+        "monetary_score": -F.col(_UNITS),
+    }
+    scored = add_quartiles(named, measures, "customer_id")
     return scored.select(
         "customer_id",
         "customer_name",
@@ -210,7 +204,7 @@ def build_mart(star, name: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the marts, over the star CTEs. Money is summed as
-# DECIMAL(18,4), the exact equivalent of the integer units used above.
+# DECIMAL(18,4), which is exact for amounts of up to four decimals.
 _MONEY = "CAST(sales AS DECIMAL(18,4))"
 
 MART_MONTHLY_SALES_SELECT = f"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.expressions import (
     key_to_date,
     money_sum,
+    money_units,
     parse_double,
     parse_iso_date,
     parse_long,
@@ -60,3 +61,11 @@ def test_strict_parsers_fail_the_job(spark, column, text):
 
 def test_small_amounts_are_not_rounded_away(spark):
     assert spark.createDataFrame([(0.00004,)] * 3, "sales double").agg(money_sum("sales")).first()[0] == 0.00012
+
+
+def test_large_amounts_sum_exactly(spark):
+    """Made-up amounts far beyond ten billion."""
+    df = spark.createDataFrame([(1e15,), (0.25,), (2e10,), (-0.125,), (1e12,)], "sales double")
+    assert df.agg(money_sum("sales")).first()[0] == 1e15 + 2e10 + 1e12 + 0.125
+    totals = df.groupBy("sales").agg(F.sum(money_units("sales")).alias("units"))
+    assert totals.agg(F.sum("units").cast("double")).first()[0] == 1e15 + 2e10 + 1e12 + 0.125

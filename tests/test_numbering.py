@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.dedup import ascending, keep_first
-from salesmart.operators.numbering import dense_number, ntile_of_position, top_n_per_group
+from salesmart.operators.numbering import add_quartiles, dense_number, ntile_of_position, top_n_per_group
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 16])
@@ -39,6 +39,19 @@ def test_ntile_arithmetic_matches_window(spark):
     assert [r[0] for r in six.orderBy("id").select(ntile_of_position("id", "total", 4)).collect()] == [1, 1, 2, 2, 3, 4]
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 3, 5, 7, 2000])
+def test_quartiles_match_the_window(spark, size):
+    """Unique values, a value that most rows hold, and one that all hold."""
+    rng = random.Random(size)
+    rows = [(f"c{i:05d}", rng.randrange(10**9) / 7, 1 if rng.random() < 0.6 else rng.randint(2, 9), 4) for i in range(size)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "id string, a double, b long, c int").repartition(3)
+    measures = {"qa": -F.col("a").cast("decimal(38,18)"), "qb": F.col("b"), "qc": F.col("c")}
+    got = add_quartiles(df, measures, "id").select("id", *measures).collect()
+    windows = {name: F.ntile(4).over(Window.orderBy(measure, "id")) for name, measure in measures.items()}
+    assert sorted(map(tuple, got)) == sorted(map(tuple, df.withColumns(windows).select("id", *measures).collect()))
+
+
 def test_top_n_per_group_keeps_exactly_n_on_ties(spark):
     rows = [("g", f"p{i:02d}", 10.0 if i >= 9 else 20.0 - i) for i in range(11)] + [("h", "q", 1.0)]
     df = spark.createDataFrame(rows, "g string, p string, v double")

@@ -4,6 +4,7 @@ and hot-key paths; results must not change."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.operators.joins import BROADCAST_CONF
 from salesmart.plans import marts, warehouse
@@ -34,6 +35,26 @@ def test_fact_without_broadcast(unbroadcast, duck):
     assert_same_rows(fact_view(star), duck, warehouse.FACT_SALES_SQL)
 
 
+def test_lines_of_a_dominant_city_stay_spread(spark):
+    """Made-up places: one of them has two thirds of the lines, and some lack an attribute."""
+    places = [("Springfield", "Ohio", None, "East", "US")] * 6000
+    places += [(f"City {i % 300}", "Ohio", f"{i % 300:05d}", "East", "US") for i in range(3000)]
+    places += [(None, "Ohio", "1", "East", "US"), ("City 1", "Ohio", None, "East", "US")]
+    columns = ", ".join(f"{name} string" for name in warehouse.LOCATION_ATTRIBUTES)
+    lines = spark.createDataFrame(places, columns).repartition(8)
+    known = lines.distinct().withColumn("location_key", F.xxhash64(*warehouse.LOCATION_ATTRIBUTES))
+    plain = warehouse._with_location(lines, known).select("city", "location_key")
+    spark.conf.set(BROADCAST_CONF, "0")
+    try:
+        joined = warehouse._with_location(lines, known).select("city", "location_key")
+    finally:
+        spark.conf.unset(BROADCAST_CONF)
+    assert sorted(map(str, joined.collect())) == sorted(map(str, plain.collect()))
+    assert joined.where("location_key is null").count() == 1
+    tasks = joined.where("city = 'Springfield'").groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in tasks) < 1500
+
+
 @pytest.mark.parametrize(
     "name, sql",
     [

@@ -5,7 +5,8 @@ shingles first, so two sets that are alike share one of their first few shingles
 that meet there are gathered around the one with the smallest key among them: many first
 shingles of near copies have the same such centre, so a set goes to a few places only.
 
-Around each centre the sets form a prefix tree, this time with common shingles first, so
+Sets around a centre whose shingles are spread too differently over the range of hashes to
+be alike drop out before any set is moved as a whole. The others form a prefix tree, this time with common shingles first, so
 that near copies share long paths. The tree is walked once for many sets at a time: what
 they overlap with a path counts for every set below it, and those that the shingles left
 can no longer bring to the threshold drop out of the branch. A centre with very many sets
@@ -29,13 +30,15 @@ from pyspark.sql import types as T
 from salesmart.llm.components import connected_components
 from salesmart.llm.tables import stored, utf8_values
 
-#: Shingles in the sets of one tree, about; larger gatherings are split.
+#: Shingles in the sets of one tree, about, and the most sets; larger gatherings are split.
 TREE_SHINGLES = 1 << 20
+MOST_SETS = 1 << 12
 #: Shingle frequencies are counted in this many slots, whatever the size of the corpus.
 _SLOT_BITS = 20
 _BLOCK_BITS = 12
 _CLASS_SHIFT = np.uint64(58)
 _MOST_CELLS = 1 << 26
+_PROFILE_BITS = 6
 _MIX = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -109,10 +112,17 @@ def _key(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
 
+def _profile(hashes: np.ndarray) -> bytes:
+    """How many hashes lie in each part of their range, 255 at most."""
+    parts = (hashes >> np.uint64(64 - _PROFILE_BITS)).astype(np.int64)
+    return np.minimum(np.bincount(parts, minlength=1 << _PROFILE_BITS), 255).astype(np.uint8).tobytes()
+
+
 def _describe(words: int, percent: int, classes: np.ndarray):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [_ordered(shingle_hashes(value, words), classes) for value in utf8_values(batch.column(2))]
+            hashes = [shingle_hashes(value, words) for value in utf8_values(batch.column(2))]
+            sets = [_ordered(each, classes) for each in hashes]
             first = [_first(shingles, percent).view(np.int64) for shingles in sets]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -122,8 +132,9 @@ def _describe(words: int, percent: int, classes: np.ndarray):
                     # Empty sets are equal but link with nothing.
                     pa.array([_key(shingles) if len(shingles) else None for shingles in sets], pa.binary()),
                     pa.array(first, pa.list_(pa.int64())),
+                    pa.array(map(_profile, hashes), pa.binary()),
                 ],
-                names=["doc_id", "text_hash", "n_shingles", "set", "first"],
+                names=["doc_id", "text_hash", "n_shingles", "set", "first", "profile"],
             )
 
     return describe
@@ -146,6 +157,42 @@ def _alike(overlap: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     return (100 + percent) * overlap >= percent * sizes
 
 
+def may_link(profiles: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets can have a partner among the others. Two sets differ in at least as many
+    shingles as their profiles do, so no set that has a partner is left out."""
+    order = np.argsort(sizes, kind="stable")
+    profiles, sizes = profiles[order].astype(np.int16), sizes[order]
+    found = np.zeros(len(sizes), np.bool_)
+    for row in range(len(sizes)):
+        end = np.searchsorted(sizes, 100 * sizes[row] // percent, "right")
+        apart = np.abs(profiles[row + 1 : end] - profiles[row]).sum(axis=1)
+        near = row + 1 + np.nonzero((100 + percent) * apart <= (100 - percent) * (sizes[row + 1 : end] + sizes[row]))[0]
+        found[near] = True
+        found[row] |= len(near) > 0
+    out = np.empty(len(found), np.bool_)
+    out[order] = found
+    return out
+
+
+def _likely(percent: int):
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows that may link to another row of their centre. A centre may go on in the next batch."""
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        found: list[tuple] = []
+        for _, held in groupby(rows, key=itemgetter(0)):
+            held = list(held)
+            profiles = np.frombuffer(b"".join(row[4] for row in held), np.uint8).reshape(len(held), -1)
+            keep = may_link(profiles, np.array([row[2] for row in held]), percent)
+            found += [row[:4] for row, wanted in zip(held, keep) if wanted]
+            if len(found) > 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*found)], names=["centre", "number", "n_shingles", "text_hash"])
+                found = []
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*found)], names=["centre", "number", "n_shingles", "text_hash"])
+
+    return likely
+
+
 def _with_centre(percent: int):
     @F.arrow_udf(T.BooleanType())
     def linked(one: pa.Array, other: pa.Array) -> pa.Array:
@@ -251,21 +298,33 @@ def _join_trees(percent: int):
 
 def _links(rows: DataFrame, texts: DataFrame, words: int, percent: int, classes: np.ndarray, tree_shingles: int) -> DataFrame:
     """Links between different sets, enough of them to join all that are linked."""
-    entries = rows.select(F.explode("first").alias("shingle"), "set", "n_shingles")
-    centres = entries.groupBy("shingle").agg(F.min("set").alias("centre"), F.max("set").alias("_last")).where("centre <> _last")
-    gathered = stored(entries.join(centres, "shingle").select("centre", "set", "n_shingles").distinct())
-    wanted = gathered.select("set").distinct().join(rows.groupBy("set").agg(F.min("text_hash").alias("text_hash")), "set")
+    number = F.xxhash64("set").alias("number")
+    entries = rows.select(F.explode("first").alias("shingle"), number)
+    centres = entries.groupBy("shingle").agg(F.min("number").alias("centre"), F.max("number").alias("_last")).where("centre <> _last")
+    places = entries.join(centres, "shingle").select("centre", "number").distinct()
+    described = rows.select(number, "n_shingles", "text_hash", "profile").dropDuplicates(["number"])
+    gathered = stored(places.join(described, "number").select("centre", "number", "n_shingles", "text_hash", "profile"))
+    weight = F.sum(F.greatest("n_shingles", F.lit(tree_shingles // MOST_SETS)))
+    parts = stored(gathered.groupBy("centre").agg(F.ceil(weight / tree_shingles).alias("parts")).where("parts > 1"))
+    near = (
+        gathered.join(parts, "centre", "left_anti")
+        .repartition("centre")
+        .sortWithinPartitions("centre")
+        .mapInArrow(_likely(percent), "centre long, number long, n_shingles long, text_hash long")
+        .select("centre", F.lit(1).cast("long").alias("parts"), "number", "text_hash")
+    )
+    near = stored(near.unionByName(gathered.join(parts, "centre").select("centre", "parts", "number", "text_hash")))
     sets = stored(
-        texts.join(wanted.select("text_hash").distinct(), "text_hash", "left_semi")
+        texts.join(near.select("text_hash").distinct(), "text_hash", "left_semi")
         .select("text")
         .mapInArrow(_whole_sets(words, classes), "set binary, shingles binary")
-        .dropDuplicates(["set"])
+        .select(number, "set", "shingles")
+        .dropDuplicates(["number"])
     )
-    parts = gathered.groupBy("centre").agg(F.ceil(F.sum("n_shingles") / tree_shingles).alias("parts"))
-    placed = stored(gathered.join(parts, "centre").join(sets, "set").select("centre", "parts", "set", "shingles"))
+    placed = near.join(sets, "number").select("centre", "parts", "set", "shingles")
     yes = F.lit(True)
     small = placed.where("parts = 1").select("centre", F.lit(0).cast("long").alias("part"), "set", "shingles", yes.alias("stays"), yes.alias("asks"))
-    middle = sets.select(F.col("set").alias("centre"), F.col("shingles").alias("of_centre"))
+    middle = sets.select(F.col("number").alias("centre"), F.col("set").alias("centre_set"), F.col("shingles").alias("of_centre"))
     large = stored(
         placed.where("parts > 1").join(middle, "centre").withColumn("linked", _with_centre(percent)("shingles", "of_centre")).drop("of_centre")
     )
@@ -278,7 +337,7 @@ def _links(rows: DataFrame, texts: DataFrame, words: int, percent: int, classes:
         .sortWithinPartitions("centre", "part")
         .mapInArrow(_join_trees(percent), "a binary, b binary")
     )
-    return compared.unionByName(large.where("linked").select(F.col("set").alias("a"), F.col("centre").alias("b")))
+    return compared.unionByName(large.where("linked").select(F.col("set").alias("a"), F.col("centre_set").alias("b")))
 
 
 def similar_documents(
@@ -306,7 +365,7 @@ def similar_documents(
         F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text")
     )
     classes = _frequency_classes(texts.select("text"), shingle_words)
-    described = "text_hash long, n_shingles long, set binary, first array<long>"
+    described = "text_hash long, n_shingles long, set binary, first array<long>, profile binary"
     schema = T.StructType([T.StructField("doc_id", texts.schema["doc_id"].dataType), *T.StructType.fromDDL(described)])
     rows = stored(texts.mapInArrow(_describe(shingle_words, percent, classes), schema))
     reached = connected_components(_links(rows, texts, shingle_words, percent, classes, tree_shingles))

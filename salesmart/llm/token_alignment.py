@@ -18,8 +18,9 @@ from __future__ import annotations
 import hashlib
 import heapq
 import re
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import groupby, repeat
+from itertools import groupby, islice, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -40,6 +41,8 @@ RUN_DOCUMENTS = 1 << 15
 PART_PAIRS = 1 << 18
 LEAST_PARTS = 1024
 _CHUNK_WORDS = 1 << 17
+# A pair of ids is one number, below the place of its document; ids are below 16 million.
+_ID_BITS = 24
 _KNOWN_LINKS = 1 << 23
 
 # A space after white space, or at the end: words cannot simply be split at spaces.
@@ -54,6 +57,14 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(byte): byte for byte in shown} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
 
 
+class _Numbering(dict[str, int]):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class WordAligner:
     """Aligns the tokens of single words and remembers the words it has seen.
 
@@ -77,16 +88,19 @@ class WordAligner:
             bytes([int(piece[1:-1], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(pieces)
         ]
+        self.byte_lengths = (
+            np.array([len(self.first_bytes.get(i, b"")) for i in range(max(self.first_bytes) + 1)]),
+            np.array([len(piece) for piece in self.second_bytes]),
+        )
         # A piece that goes on past a space would tie words together.
         self.by_word = not any("▁" in piece.lstrip("▁") for piece in pieces)
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = _Numbering()
         self.groups: list[str] = []
-        self.sizes: list[tuple[int, int, int, int]] = []
-        self.ends = [0]
-        self.pairs: list[int] = []
+        # Arrays grow in place and numpy reads them without a copy.
+        self.sizes, self.ends, self.pairs = array("q"), array("q", [0]), array("Q")
 
     def words(self, text: str) -> list[str]:
         """The words of a text that starts with a further space, each without its first space."""
@@ -96,40 +110,69 @@ class WordAligner:
             return text.split(" ")
         return [word[1:] for word in _WORD_START.split(" " + text)]
 
-    def learn(self, words: Iterable[str]) -> None:
-        new = [word for word in words if word not in self.known]
-        firsts = self.first.encode_batch_fast([" " + word for word in new], add_special_tokens=False)
-        for word, first, second in zip(new, firsts, self.second.encode(new, num_threads=1)):
-            self.known[word] = len(self.sizes)
-            self._align(word, first.ids, second)
-
-    def _align(self, word: str, first: list[int], second: list[int]) -> None:
-        a, b = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
-        whole = (" " + word).encode()
-        if b"".join(a) != whole or b"".join(b) != whole:
-            self.groups.append("")
-            self.sizes.append((-1, 0, 0, 0))
-            self.ends.append(len(self.pairs))
-            return
-        groups, starts = [], (0, 0)
-        i = j = end_a = end_b = 0
-        while i < len(a):
-            if end_a == end_b:
-                end_a, end_b = end_a + len(a[i]), end_b + len(b[j])
-            elif end_a < end_b:
-                end_a += len(a[i])
-            else:
-                end_b += len(b[j])
-            self.pairs.append(first[i] << 32 | second[j])
-            i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-            if end_a == end_b:
-                groups.append(
-                    ",".join(map(str, first[starts[0] : i])) + "|" + ",".join(map(str, second[starts[1] : j]))
-                )
-                starts = (i, j)
-        self.groups.append(";".join(groups))
-        self.sizes.append((len(a), len(b), len(groups), len(self.pairs) - self.ends[-1]))
-        self.ends.append(len(self.pairs))
+    def numbers(self, texts: list[list[str]]) -> list[list[int]]:
+        """The number of each word of each text; words not seen before are aligned first."""
+        before = len(self.known)
+        found = [list(map(self.known.__getitem__, words)) for words in texts]
+        new = list(islice(self.known, before, None))
+        if new:
+            self._learn(new)
+        return found
+
+    def _learn(self, new: list[str]) -> None:
+        encoded = self.first.encode_batch_fast([" " + word for word in new], add_special_tokens=False)
+        first, second = [encoding.ids for encoding in encoded], self.second.encode(new, num_threads=1)
+        lengths = [len(word.encode()) + 1 for word in new]
+        start = 0
+        for wrong in [*self._changed(new, lengths, first, second), len(new)]:
+            if start < wrong:
+                self._align(lengths[start:wrong], first[start:wrong], second[start:wrong])
+            if wrong < len(new):
+                self.groups.append("")
+                self.sizes.extend((-1, 0, 0, 0))
+                self.ends.append(len(self.pairs))
+            start = wrong + 1
+
+    def _changed(self, new: list[str], lengths: list[int], *sides: list[list[int]]) -> list[int]:
+        """The words whose tokens do not give back their bytes."""
+        tables = self.first_bytes, self.second_bytes
+        whole = b"".join([b" " + word.encode() for word in new])
+        ends = np.cumsum(lengths)
+        if all(
+            b"".join([table[token] for ids in side for token in ids]) == whole
+            and np.array_equal(np.cumsum(sizes[[token for ids in side for token in ids]])[np.cumsum([len(ids) for ids in side]) - 1], ends)
+            for table, sizes, side in zip(tables, self.byte_lengths, sides)
+        ):
+            return []
+        return [
+            i
+            for i, word in enumerate(new)
+            if any(b"".join([table[token] for token in side[i]]) != b" " + word.encode() for table, side in zip(tables, sides))
+        ]
+
+    def _align(self, lengths: list[int], first: list[list[int]], second: list[list[int]]) -> None:
+        """Aligns words as one text, each token by the place of its last byte in it."""
+        word_ends = np.cumsum(lengths)
+        ids = [np.array([token for word in side for token in word], np.int64) for side in (first, second)]
+        ends = [np.cumsum(sizes[tokens]) for sizes, tokens in zip(self.byte_lengths, ids)]
+        # Between two neighbouring ends, of whichever side, lies the overlap of one pair of tokens.
+        both = np.sort(np.concatenate(ends), kind="stable")
+        twice = np.diff(both, append=-1) == 0
+        cuts, group_ends = both[~twice], both[twice]
+        a, b = (tokens[np.searchsorted(own, cuts)] for tokens, own in zip(ids, ends))
+        counts = [np.diff(np.searchsorted(own, word_ends, "right"), prepend=0) for own in (*ends, group_ends, cuts)]
+        self.sizes.extend(np.stack(counts, axis=1).ravel().tolist())
+        self.ends.extend((len(self.pairs) + np.cumsum(counts[3])).tolist())
+        self.pairs.frombytes((a << _ID_BITS | b).astype(np.uint64).tobytes())
+        # The groups as text: the first side's ids, then the second's, then the next group.
+        group = np.concatenate([2 * np.searchsorted(group_ends, own) + side for side, own in enumerate(ends)])
+        order = np.argsort(group, kind="stable")
+        group, tokens = group[order], np.concatenate(ids)[order]
+        after = np.zeros(len(group), np.int64)
+        last = np.nonzero(np.diff(group, append=-1))[0]
+        after[last] = np.where(group[last] % 2 == 0, 1, np.where(np.isin(group_ends[group[last] // 2], word_ends), 3, 2))
+        text = "".join([f"{token}{',|;\n'[mark]}" for token, mark in zip(tokens.tolist(), after.tolist())])
+        self.groups += text.split("\n")[:-1]
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -153,10 +196,8 @@ class _Run:
         self.size = 0
 
     def add(self, aligner: WordAligner, ids: list, texts: list[list[str]]) -> None:
-        aligner.learn({word for words in texts for word in words})
-        known, groups = aligner.known, aligner.groups
-        numbers = [[known[word] for word in words] for words in texts]
-        sizes, ends = np.array(aligner.sizes, np.int64).reshape(-1, 4), np.array(aligner.ends)
+        numbers, groups = aligner.numbers(texts), aligner.groups
+        sizes, ends = np.frombuffer(aligner.sizes, np.int64).reshape(-1, 4), np.frombuffer(aligner.ends, np.int64)
         good = []
         for doc_id, own in zip(ids, numbers):
             of_words = sizes[own] if own else sizes[:0]
@@ -173,9 +214,11 @@ class _Run:
         links = ends[word + 1] - ends[word]
         before = np.cumsum(links) - links
         link = np.arange(links.sum()) + np.repeat(ends[word] - before, links)
-        pairs, code = np.unique(np.array(aligner.pairs, np.uint64), return_inverse=True)
-        held, repeats = np.unique(np.repeat(place, links) << 32 | code[link], return_counts=True)
-        self.records.append((pairs[held & 0xFFFFFFFF], held >> 32, repeats))
+        first = place[0]
+        owner = np.repeat(place - first, links).astype(np.uint64) << np.uint64(2 * _ID_BITS)
+        held, repeats = np.unique(owner | np.frombuffer(aligner.pairs, np.uint64)[link], return_counts=True)
+        pair = held & np.uint64((1 << 2 * _ID_BITS) - 1)
+        self.records.append((pair, (held >> np.uint64(2 * _ID_BITS)).astype(np.int64) + first, repeats))
         self.size += len(held)
 
     def batch(self, names: list[str], id_type: pa.DataType) -> pa.RecordBatch:
@@ -224,7 +267,7 @@ def _runs(byte_level_json: str, piece_model: bytes, names: list[str]):
 
 
 def _part_of(pairs: np.ndarray, parts: int) -> np.ndarray:
-    return (pairs >> np.uint64(32)).astype(np.int64) % parts
+    return (pairs >> np.uint64(_ID_BITS)).astype(np.int64) % parts
 
 
 def _deal(parts: int):
@@ -263,7 +306,7 @@ def merged_counts(runs: list[tuple[bytes, bytes]]) -> list[list[int]]:
     if no pair with the same first id has a higher total."""
     back: list[list[int]] = [[] for _ in runs]
     merged = heapq.merge(*(_stream(number, *run) for number, run in enumerate(runs)))
-    for _, partners in groupby(merged, key=lambda item: item[0] >> 32):
+    for _, partners in groupby(merged, key=lambda item: item[0] >> _ID_BITS):
         totals = []
         for _, same in groupby(partners, key=itemgetter(0)):
             holders = [(number, count) for _, number, count in same]

@@ -75,7 +75,7 @@ def test_alignment_matches_comparing_all_tokens(spark, monkeypatch, small):
 
 def test_merge_counts_every_pair():
     def run(*counts):
-        pairs = b"".join((a << 32 | b).to_bytes(8, "little") for a, b, _ in counts)
+        pairs = b"".join((a << 24 | b).to_bytes(8, "little") for a, b, _ in counts)
         return pairs, b"".join(count.to_bytes(4, "little") for *_, count in counts)
 
     runs = [run((1, 1, 2), (1, 2, 5), (3, 0, 1)), run((1, 1, 3)), run(), run((2, 9, 1), (3, 1, 4))]

@@ -1,11 +1,13 @@
 """Command line: build the warehouse or run one job and print its result.
 
     python -m salesmart refresh DATA_DIR [--warehouse DIR] [--checkpoints DIR]
+    python -m salesmart refresh-files FOLDER [...]
     python -m salesmart incremental DATA_DIR [...]
+    python -m salesmart dashboard [--build BUILD] [...]
     python -m salesmart report DATA_DIR [--from DAY] [--to DAY] [--region R]... [--category C]... [...]
     python -m salesmart run JOB DATA_DIR [--rows N] [...]
 
-DATA_DIR holds order_lines.parquet (and line_updates.parquet, filter_requests.parquet,
+FOLDER holds raw CSV exports. DATA_DIR holds order_lines.parquet (and line_updates.parquet, filter_requests.parquet,
 csv_text.parquet for the jobs that read them). JOB is a function name of
 ``salesmart.jobs`` without its ``_job`` suffix, such as ``mart_monthly_sales``.
 On a cluster, submit this module with spark-submit and pass --cluster; the session
@@ -45,6 +47,11 @@ def main(argv: list[str] | None = None) -> int:
     for name in ("refresh", "incremental"):
         p = sub.add_parser(name)
         p.add_argument("data_dir")
+    files = sub.add_parser("refresh-files", help="build the warehouse from raw CSV exports")
+    files.add_argument("folder")
+    dashboard = sub.add_parser("dashboard", help="what the dashboard opens with, from a stored build")
+    dashboard.add_argument("--build", help="the last published one if not given")
+    dashboard.add_argument("--rows", type=int, default=200, help="rows to print")
     report = sub.add_parser("report", help="the dashboard's panels for a filter; what is not given does not restrict")
     report.add_argument("data_dir")
     report.add_argument("--from", dest="start_date", help="first order date (YYYY-MM-DD)")
@@ -60,6 +67,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session(args)
     if args.command == "refresh":
         result = jobs.refresh_warehouse_job(spark, args.data_dir)
+    elif args.command == "refresh-files":
+        result = jobs.refresh_warehouse_from_files_job(spark, args.folder)
+    elif args.command == "dashboard":
+        result = jobs.open_dashboard_job(spark, args.build)
     elif args.command == "incremental":
         result = jobs.incremental_refresh_job(spark, args.data_dir)
     elif args.command == "report":
@@ -72,7 +83,7 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"unknown job {args.job!r}")
         result = job(spark, args.data_dir)
     result.show(getattr(args, "rows", 50), truncate=False)
-    if args.command in ("refresh", "incremental"):
+    if args.command in ("refresh", "refresh-files", "incremental"):
         complete = {row["complete"] for row in result.select("complete").distinct().collect()}
         return 0 if complete == {True} else 1
     return 0

@@ -10,16 +10,18 @@ the stored table read back, so the result is exactly what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.plans import analysis, audit, explore, requests
 from salesmart.plans.build import (
     fact_view,
     incremental_refresh,
     refresh_warehouse,
-    refresh_warehouse_from_staging,
+    refresh_warehouse_from_files,
     run_quality_checks,
     store_marts,
     store_star,
+    stored_build,
 )
 from salesmart.plans.history import order_line_history
 from salesmart.plans.quarantine import publish_with_quarantine
@@ -32,7 +34,15 @@ from salesmart.plans.staging import (
     stage_order_lines,
     type_landed,
 )
-from salesmart.plans.warehouse import Star, dim_customer, dim_date, dim_location, dim_product, dim_ship_mode
+from salesmart.plans.warehouse import (
+    Star,
+    dim_customer,
+    dim_date,
+    dim_location,
+    dim_product,
+    dim_ship_mode,
+    lines_with_keys,
+)
 from salesmart.sources.csv_lines import parse_csv_lines
 from salesmart.sources.landing import read_landed, read_table_file
 from salesmart.sources.line_table import LineTable
@@ -144,10 +154,9 @@ def refresh_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_warehouse(BuildStore.for_session(spark), _landed(spark, data_dir))
 
 
-def refresh_warehouse_from_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same build from the text of raw CSV exports instead of landed lines."""
-    rows = parse_csv_lines(read_table_file(spark, data_dir, "csv_text"))
-    return refresh_warehouse_from_staging(BuildStore.for_session(spark), stage_csv_rows(rows))
+def refresh_warehouse_from_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The same build from a folder of raw CSV exports instead of landed lines."""
+    return refresh_warehouse_from_files(BuildStore.for_session(spark), folder)
 
 
 def publish_with_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,9 +185,27 @@ def check_fact_relationships_job(spark: SparkSession, data_dir: str) -> DataFram
 # Dashboard queries ----------------------------------------------------------------------------
 
 
-def _sliced(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    star = _star(spark, data_dir, label)[2]
-    return explore.filter_sales(star.fact_sales, star.dim_location, star.dim_product, **DEFAULT_FILTER)
+def _dashboard_star(spark: SparkSession, data_dir: str, label: str, build: str | None) -> Star:
+    """The star of a stored build if one is named, else that of the input's order lines."""
+    if build is not None:
+        return stored_build(BuildStore.for_session(spark), build)[0]
+    return _star(spark, data_dir, label)[2]
+
+
+def _sliced(spark: SparkSession, data_dir: str, label: str, build: str | None, chosen: dict | None = None) -> DataFrame:
+    wanted = DEFAULT_FILTER | (chosen or {})
+    explore.check_lists(wanted["regions"] or [], wanted["categories"] or [])
+    star = _dashboard_star(spark, data_dir, label, build)
+    return explore.filter_sales(star.fact_sales, star.dim_location, star.dim_product, **wanted)
+
+
+def open_dashboard_job(spark: SparkSession, build: str | None = None) -> DataFrame:
+    """What the dashboard opens with, read from the last published build or from a named one."""
+    store = BuildStore.for_session(spark)
+    build = build or store.latest_published()
+    if build is None:
+        raise LookupError("no published build yet: run refresh_warehouse first")
+    return explore.opening_view(*stored_build(store, build))
 
 
 def dashboard_report_job(
@@ -188,54 +215,68 @@ def dashboard_report_job(
     end_date=None,
     regions=explore.DEFAULT_REPORT["regions"],
     categories=None,
+    build: str | None = None,
 ) -> DataFrame:
     """The dashboard's four panels for one filter. A date or list given as None does not
     restrict; without any arguments the report covers West and Central since 15 March 2022."""
     explore.check_lists(regions, categories)
-    star = _star(spark, data_dir, "report")[2]
+    star = _dashboard_star(spark, data_dir, "report", build)
     return explore.dashboard_report(
         star.fact_sales, star.dim_location, star.dim_product, start_date, end_date, regions, categories
     )
 
 
-def filter_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's default slice: fact lines of a date range, regions and categories."""
-    return _sliced(spark, data_dir, "slice")
+def filter_sales_job(spark: SparkSession, data_dir: str, build: str | None = None, **chosen) -> DataFrame:
+    """Fact lines of a date range, regions and categories; what is not given by name comes
+    from the default filter. An empty list is rejected before any work."""
+    return _sliced(spark, data_dir, "slice", build, chosen)
 
 
-def sales_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_kpis_job(spark: SparkSession, data_dir: str, build: str | None = None) -> DataFrame:
     """Headline figures of the default slice: sales, orders, customers, average order value."""
-    return explore.sales_kpis(_sliced(spark, data_dir, "kpis"))
+    return explore.sales_kpis(_sliced(spark, data_dir, "kpis", build))
 
 
-def monthly_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend_job(spark: SparkSession, data_dir: str, build: str | None = None) -> DataFrame:
     """Monthly sales of the default slice with a running total from its first month."""
-    return explore.monthly_trend(_sliced(spark, data_dir, "trend"))
+    return explore.monthly_trend(_sliced(spark, data_dir, "trend", build))
 
 
-def sales_by_region_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_region_category_job(spark: SparkSession, data_dir: str, build: str | None = None) -> DataFrame:
     """Sales of the default slice per region and category."""
-    return explore.sales_by_region_category(_sliced(spark, data_dir, "region-category"))
+    return explore.sales_by_region_category(_sliced(spark, data_dir, "region-category", build))
 
 
-def top_products_by_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_name_job(spark: SparkSession, data_dir: str, build: str | None = None) -> DataFrame:
     """The ten best-selling product names of the default slice."""
-    return explore.top_products_by_name(_sliced(spark, data_dir, "top-names"))
+    return explore.top_products_by_name(_sliced(spark, data_dir, "top-names", build))
+
+
+def _table_or_lines(spark: SparkSession, data_dir: str, name: str, build: str | None) -> DataFrame:
+    """A table of a named build, or else the staged lines that it would be made from."""
+    if build is not None:
+        return BuildStore.for_session(spark).read(build, name)
+    return stage_order_lines(_landed(spark, data_dir))
 
 
-def order_date_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_date_bounds_job(spark: SparkSession, data_dir: str, build: str | None = None) -> DataFrame:
     """First and last order date in the fact: the default range of the date filter."""
-    return explore.order_date_bounds(_star(spark, data_dir, "bounds")[2].fact_sales)
+    lines = _table_or_lines(spark, data_dir, "fact_sales", build)
+    return explore.order_date_bounds(lines if build is not None else lines_with_keys(lines))
 
 
-def region_options_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_options_job(spark: SparkSession, data_dir: str, build: str | None = None) -> DataFrame:
     """Distinct regions of the location dimension, for the region filter."""
-    return explore.region_options(_star(spark, data_dir, "options")[2].dim_location)
+    # The dimension holds every place of the lines, so both have the same regions.
+    return explore.region_options(_table_or_lines(spark, data_dir, "dim_location", build))
 
 
-def category_options_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_options_job(spark: SparkSession, data_dir: str, build: str | None = None) -> DataFrame:
     """Distinct categories of the product dimension, for the category filter."""
-    return explore.category_options(_star(spark, data_dir, "options")[2].dim_product)
+    products = _table_or_lines(spark, data_dir, "dim_product", build)
+    if build is None:  # the dimension keeps one category of each product
+        products = products.groupBy("product_id").agg(F.max("category").alias("category"))
+    return explore.category_options(products)
 
 
 def segment_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from salesmart.operators.quality import (
     run_checks,
 )
 from salesmart.plans.marts import MART_NAMES, build_mart
-from salesmart.plans.staging import latest_landed_copies, merge_landed, type_landed
+from salesmart.plans.staging import latest_landed_copies, merge_landed, stage_csv_rows, type_landed
 from salesmart.plans.warehouse import (
     Star,
     dim_customer,
@@ -37,6 +37,7 @@ from salesmart.plans.warehouse import (
     fact_sales,
 )
 from salesmart.schemas import FACT_COLUMNS, REGIONS, RFM_LABELS, SEGMENTS, SHIP_MODES
+from salesmart.sources.landing import read_order_line_csv
 from salesmart.sources.storage import BuildStore
 
 TABLE_ORDER = (
@@ -243,6 +244,15 @@ def refresh_warehouse_from_staging(store: BuildStore, staging: DataFrame) -> Dat
     return _finish_build(store, build_id, store_star_of_staging(store, build_id, staging))
 
 
+def refresh_warehouse_from_files(store: BuildStore, folder: str) -> DataFrame:
+    """``refresh_warehouse`` from a folder of raw CSV exports, with those in its subfolders.
+
+    Of a line that occurs more than once, the last copy counts: that in the file whose
+    path sorts last, and there the one furthest down.
+    """
+    return refresh_warehouse_from_staging(store, stage_csv_rows(read_order_line_csv(store.spark, folder)))
+
+
 def refresh_warehouse(store: BuildStore, landed: DataFrame) -> DataFrame:
     """Build, store, check and (if clean) publish the warehouse from landed lines.
 
@@ -265,14 +275,16 @@ def incremental_refresh(store: BuildStore, base: DataFrame, deliveries: Sequence
     return build_from_winners(store, merge_landed(base, deliveries), "incremental")
 
 
+def stored_build(store: BuildStore, build_id: str) -> tuple[Star, dict[str, DataFrame]]:
+    """The star and the marts of one build, as stored; nothing is built."""
+    star = Star(**{name: store.read(build_id, name) for name in TABLE_ORDER[:7]})
+    return star, {name: store.read(build_id, name) for name in TABLE_ORDER[7:]}
+
+
 def published_star(store: BuildStore) -> tuple[str, Star, dict[str, DataFrame]] | None:
     """The last published build, or None."""
     build_id = store.latest_published()
-    if build_id is None:
-        return None
-    star = Star(**{name: store.read(build_id, name) for name in TABLE_ORDER[:7]})
-    marts = {name: store.read(build_id, name) for name in TABLE_ORDER[7:]}
-    return build_id, star, marts
+    return None if build_id is None else (build_id, *stored_build(store, build_id))
 
 
 def _check_sql(check: Check) -> str:

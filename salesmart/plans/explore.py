@@ -188,6 +188,11 @@ def dashboard_report(
         "total_customers": "long",
         "avg_order_value": "double",
     }
+    return _as_one_table(panels, columns)
+
+
+def _as_one_table(panels: dict[str, DataFrame], columns: dict[str, str]) -> DataFrame:
+    """The rows of all panels, told apart by ``panel``; columns that a panel lacks are null."""
     rows = [
         panel.select(
             F.lit(name).alias("panel"),
@@ -201,6 +206,40 @@ def dashboard_report(
     return functools.reduce(DataFrame.unionByName, rows)
 
 
+def opening_view(star, marts: dict[str, DataFrame]) -> DataFrame:
+    """Everything the dashboard opens with, from the tables of one build: the filter choices
+    (``dates``, ``regions``, ``categories``), the panels of ``dashboard_report`` over all
+    lines, customers per RFM label (``segments``) and the shipping times (``shipping``)."""
+    report = dashboard_report(star.fact_sales, star.dim_location, star.dim_product)
+    panels = {
+        "dates": order_date_bounds(star.fact_sales),
+        "regions": region_options(star.dim_location),
+        "categories": category_options(star.dim_product),
+        "segments": segment_counts(marts["mart_customer_summary"]),
+        "shipping": shipping_by_speed(marts["mart_shipping_performance"]),
+    }
+    columns = {
+        "min_date": "date",
+        "max_date": "date",
+        "month": "date",
+        "region": "string",
+        "category": "string",
+        "product_name": "string",
+        "ship_mode": "string",
+        "segment": "string",
+        "total_sales": "double",
+        "cumulative_sales": "double",
+        "total_orders": "long",
+        "total_customers": "long",
+        "avg_order_value": "double",
+        "clients": "long",
+        "avg_ship_delay_days": "double",
+        "min_ship_delay_days": "long",
+        "max_ship_delay_days": "long",
+    }
+    return _as_one_table(panels, columns).unionByName(report, allowMissingColumns=True)
+
+
 def order_date_bounds(fact: DataFrame) -> DataFrame:
     """First and last order date of the fact; both null when it is empty."""
     return fact.agg(

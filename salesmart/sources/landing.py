@@ -20,14 +20,18 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_order_line_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Headed 18-column order-line CSV files, every field as text.
+    """Headed 18-column order-line CSV files, every field as text, with the place of each line.
 
-    The schema is declared, not inferred, so postal codes keep leading zeros;
-    ``enforceSchema=False`` makes Spark check each file's header against it, and
-    FAILFAST stops the job on a malformed line. A doubled quote inside a quoted
-    field is one quote.
+    Folders are read with all their subfolders. The schema is declared, not inferred, so
+    postal codes keep leading zeros; ``enforceSchema=False`` makes Spark check each file's
+    header against it, and FAILFAST stops the job on a malformed line. A doubled quote
+    inside a quoted field is one quote.
+
+    ``line_no`` orders the lines of a file from top to bottom, also where Spark splits a
+    large file over several tasks: it holds the byte at which a task's share begins and a
+    number that rises within the task.
     """
-    return (
+    rows = (
         spark.read.schema(ALL_TEXT_SCHEMA)
         .option("header", True)
         .option("enforceSchema", False)
@@ -35,8 +39,15 @@ def read_order_line_csv(spark: SparkSession, paths: str | Sequence[str]) -> Data
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", False)
+        .option("recursiveFileLookup", True)
         .csv(list(paths) if not isinstance(paths, str) else paths)
-        .withColumn("source_file", F.input_file_name())
+    )
+    return rows.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.struct(
+            F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
+        ).alias("line_no"),
+        *ALL_TEXT_SCHEMA.names,
     )
 
 

@@ -7,10 +7,13 @@ import io
 
 import pytest
 
+from salesmart.plans.build import refresh_warehouse_from_files
 from salesmart.plans.staging import stage_csv_rows
-from salesmart.schemas import CSV_FIELDS, CSV_HEADER
+from salesmart.schemas import CSV_FIELDS, CSV_HEADER, SOURCE_FIELDS
 from salesmart.sources.csv_lines import parse_csv_lines
 from salesmart.sources.landing import read_order_line_csv
+from salesmart.sources.storage import BuildStore
+from tests.golden import GOLDEN_ROWS
 
 
 def _python_parse(lines):
@@ -110,3 +113,47 @@ def test_very_long_quoted_field(spark):
     rows = [("f.csv", 1, CSV_HEADER), ("f.csv", 2, ",".join(fields))]
     parsed = parse_csv_lines(_lines(spark, rows)).first()
     assert parsed[CSV_FIELDS[16]] == name.replace('""', '"')
+
+
+def _export(rows):
+    buffer = io.StringIO()
+    csv.writer(buffer, lineterminator="\n").writerows(rows)
+    return CSV_HEADER + "\n" + buffer.getvalue()
+
+
+def test_a_folder_of_files_becomes_a_published_warehouse(spark, tmp_path):
+    exports = tmp_path / "exports"
+    (exports / "later").mkdir(parents=True)
+    restated = list(GOLDEN_ROWS[2])
+    restated[17] = "77.0"
+    rows = [["" if value is None else value for value in row] for row in (*GOLDEN_ROWS, restated)]
+    fields = [SOURCE_FIELDS.index(name.lower()) for name in CSV_FIELDS]
+    rows = [[row[i] for i in fields] for row in rows]
+    (exports / "a.csv").write_text(_export(rows[:4]), encoding="utf-8")
+    (exports / "later" / "b.csv").write_text(_export(rows[4:]).replace("\n", "\r\n"), encoding="utf-8")
+    store = BuildStore(spark, str(tmp_path / "warehouse"))
+    report = refresh_warehouse_from_files(store, str(exports)).collect()
+    assert {row.complete for row in report} == {True}
+    staging = store.read(store.latest_published(), "staging")
+    assert staging.count() == len({row[0] for row in GOLDEN_ROWS})
+    assert staging.where(f"row_id = {GOLDEN_ROWS[2][0]}").first()["sales"] == 77.0
+
+
+def test_the_last_copy_wins_in_a_file_read_by_many_tasks(spark, tmp_path):
+    """Made-up copies of fifty lines, cut into several files in a second run."""
+    base = ["", "O-1", "2016-01-03", "2016-01-05", "First Class", "C-1", "Ada", "Consumer", "US", "Alpha", "AA", "05401", "East",
+            "P-1", "Furniture", "Chairs", "Chair"]
+    rows = [[str(i * 7 % 50), *base[1:], f"{i}.0"] for i in range(3000)]
+    whole, cut = tmp_path / "whole", tmp_path / "cut"
+    whole.mkdir(), cut.mkdir()
+    (whole / "x.csv").write_text(_export(rows), encoding="utf-8")
+    for i in range(3):
+        (cut / f"x{i}.csv").write_text(_export(rows[i * 1000 : (i + 1) * 1000]), encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = read_order_line_csv(spark, str(whole))
+        assert read.rdd.getNumPartitions() > 10
+        found = [sorted(stage_csv_rows(read_order_line_csv(spark, str(folder))).select("row_id", "sales").collect()) for folder in (whole, cut)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0] == found[1] == sorted((int(row[0]), float(row[17])) for row in rows[-50:])

@@ -10,6 +10,7 @@ import pytest
 from salesmart import jobs
 from salesmart.plans.analysis import customer_lifetime_by_segment, sub_category_trend
 from salesmart.session import WAREHOUSE_CONF
+from salesmart.sources.storage import BuildStore
 
 
 def test_a_second_run_writes_a_table_of_its_own(spark, small_dir):
@@ -20,12 +21,50 @@ def test_a_second_run_writes_a_table_of_its_own(spark, small_dir):
     assert sorted(first.collect()) == sorted(second.collect())
 
 
-def test_build_from_csv_exports_counts_its_tables(spark, small_dir):
-    counts = {r.table_name: r.row_count for r in jobs.refresh_warehouse_from_files_job(spark, small_dir).collect()}
-    assert len(counts) == 12
-    staged = jobs.load_order_line_files_job(spark, small_dir)
-    assert counts["staging"] == staged.count()
-    assert counts["fact_sales"] == staged.where("ship_mode is not null and order_date is not null and ship_date is not null").count()
+def test_queries_answer_from_a_named_build(spark, small_dir):
+    """With a build named, the input folder is not even looked at."""
+    store = BuildStore.for_session(spark)
+    jobs.refresh_warehouse_job(spark, small_dir)
+    build = max(glob.glob(f"{store.root}/builds/*-full-*")).rsplit("/", 1)[-1]
+    builds = set(glob.glob(f"{store.root}/builds/*"))
+    named = (
+        jobs.order_date_bounds_job, jobs.region_options_job, jobs.category_options_job, jobs.filter_sales_job,
+        jobs.sales_kpis_job, jobs.monthly_trend_job, jobs.sales_by_region_category_job, jobs.top_products_by_name_job,
+        jobs.dashboard_report_job,
+    )
+    stored = [sorted(map(str, job(spark, "/no/such/folder", build=build).collect())) for job in named]
+    assert set(glob.glob(f"{store.root}/builds/*")) == builds
+    assert stored == [sorted(map(str, job(spark, small_dir).collect())) for job in named]
+
+
+def test_filter_choices_store_nothing(spark, small_dir):
+    store = BuildStore.for_session(spark)
+    before = set(glob.glob(f"{store.root}/builds/*"))
+    for job in (jobs.order_date_bounds_job, jobs.region_options_job, jobs.category_options_job):
+        assert job(spark, small_dir).count() > 0
+    assert set(glob.glob(f"{store.root}/builds/*")) == before
+
+
+def test_empty_lists_are_rejected_before_any_work(spark):
+    for empty in ({"regions": []}, {"categories": []}, {"regions": None}):
+        with pytest.raises(ValueError, match="at least one"):
+            jobs.filter_sales_job(spark, "/no/such/folder", **empty)
+
+
+def test_dashboard_opens_on_the_published_build(spark, small_dir):
+    jobs.publish_with_quarantine_job(spark, small_dir)
+    store = BuildStore.for_session(spark)
+    published = store.latest_published()
+    jobs.refresh_warehouse_job(spark, small_dir)  # fails its checks and is not published
+    builds = set(glob.glob(f"{store.root}/builds/*"))
+    rows = jobs.open_dashboard_job(spark).collect()
+    assert set(glob.glob(f"{store.root}/builds/*")) == builds
+    assert sorted(map(str, rows)) == sorted(map(str, jobs.open_dashboard_job(spark, published).collect()))
+    total = {name: sum(r.total_sales for r in rows if r.panel == name) for name in ("kpis", "monthly_trend", "region_category", "shipping")}
+    assert len({round(value, 2) for value in total.values()}) == 1
+    assert {r.region for r in rows if r.panel == "regions"} == {"Central", "East", "South", "West"}
+    assert sum(r.clients for r in rows if r.panel == "segments") == sum(r.total_customers for r in rows if r.panel == "kpis")
+    assert len([r for r in rows if r.panel == "dates"]) == 1 and len([r for r in rows if r.panel == "top_products"]) == 10
 
 
 def test_report_panels_agree_with_each_other(spark, small_dir):

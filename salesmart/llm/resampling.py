@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.llm.decontamination import words_of
-from salesmart.llm.tables import stored, utf8_values
+from salesmart.llm.tables import stored, text_parts, utf8_values
 from salesmart.operators.numbering import dense_number
 
 _POLYNOMIAL = 0xEDB88320
@@ -91,7 +91,7 @@ def run_crcs(texts: list[list[bytes]], most_words: int) -> tuple[np.ndarray, np.
 
 def _features(most_words: int, buckets: int):
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches, 1):
             texts = [words_of(value) for value in utf8_values(batch.column(1))]
             crcs, owner = run_crcs(texts, most_words)
             offsets = np.searchsorted(owner, np.arange(len(texts) + 1))

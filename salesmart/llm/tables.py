@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.session import require_checkpoint_dir
@@ -25,3 +28,13 @@ def stored(df: DataFrame) -> DataFrame:
 def utf8_values(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text of an Arrow column; null counts as empty."""
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
+
+
+def text_parts(batches: Iterator[pa.RecordBatch], column: int, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The same rows in parts of about ``most`` bytes of text, or one longer text, so that
+    what a task derives from its texts stays small."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // most
+        cuts = [0, *(np.nonzero(np.diff(part))[0] + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b)

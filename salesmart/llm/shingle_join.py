@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.llm.components import connected_components
-from salesmart.llm.tables import stored, utf8_values
+from salesmart.llm.tables import stored, text_parts, utf8_values
+from salesmart.operators.joins import fits_broadcast
 
 #: Shingles in the sets of one tree, about, and the most sets; larger gatherings are split.
 TREE_SHINGLES = 1 << 20
@@ -36,7 +37,7 @@ MOST_SETS = 1 << 12
 #: Shingle frequencies are counted in this many slots, whatever the size of the corpus.
 _SLOT_BITS = 20
 _BLOCK_BITS = 12
-_CLASS_SHIFT = np.uint64(58)
+_CLASS_SHIFT = np.uint64(53)
 _MOST_CELLS = 1 << 26
 _PROFILE_BITS = 6
 _MIX = np.uint64(0x9FB21C651E98DF25)
@@ -64,7 +65,7 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 def _count_slots(words: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << _SLOT_BITS, np.uint32)
-        for batch in batches:
+        for batch in text_parts(batches, 0):
             hashes = [shingle_hashes(value, words) for value in utf8_values(batch.column(0))]
             if hashes:
                 counts += np.bincount(_slots(np.concatenate(hashes)), minlength=len(counts)).astype(np.uint32)
@@ -82,17 +83,19 @@ def _add_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             totals[block] = totals.get(block, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
-    sizes = [np.frexp(total)[1].astype(np.uint8).tobytes() for total in totals.values()]
+    # 32 classes for each doubling: a shingle in more documents than others stands out from
+    # the chance differences between slots.
+    sizes = [np.rint(32 * np.log2(total + 1.0)).astype(np.uint16).tobytes() for total in totals.values()]
     yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array(sizes, pa.binary())], names=["block", "classes"])
 
 
 def _frequency_classes(texts: DataFrame, words: int) -> np.ndarray:
-    """The binary logarithm of how often the shingles of each slot occur in all documents."""
+    """How often the shingles of each slot occur in all documents, as classes that rise with it."""
     counts = texts.mapInArrow(_count_slots(words), "block int, counts binary").repartition("block")
     blocks = dict(counts.mapInArrow(_add_slots, "block int, classes binary").collect())
     if not blocks:
-        return np.zeros(1 << _SLOT_BITS, np.uint8)
-    return np.concatenate([np.frombuffer(blocks[i], np.uint8) for i in range(len(blocks))])
+        return np.zeros(1 << _SLOT_BITS, np.uint16)
+    return np.concatenate([np.frombuffer(blocks[i], np.uint16) for i in range(len(blocks))])
 
 
 def _ordered(hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -120,7 +123,7 @@ def _profile(hashes: np.ndarray) -> bytes:
 
 def _describe(words: int, percent: int, classes: np.ndarray):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches, 2):
             hashes = [shingle_hashes(value, words) for value in utf8_values(batch.column(2))]
             sets = [_ordered(each, classes) for each in hashes]
             first = [_first(shingles, percent).view(np.int64) for shingles in sets]
@@ -142,7 +145,7 @@ def _describe(words: int, percent: int, classes: np.ndarray):
 
 def _whole_sets(words: int, classes: np.ndarray):
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches, 0):
             sets = [_ordered(shingle_hashes(value, words), classes) for value in utf8_values(batch.column(0))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(map(_key, sets), pa.binary()), pa.array([each.tobytes() for each in sets], pa.binary())],
@@ -314,8 +317,9 @@ def _links(rows: DataFrame, texts: DataFrame, words: int, percent: int, classes:
         .select("centre", F.lit(1).cast("long").alias("parts"), "number", "text_hash")
     )
     near = stored(near.unionByName(gathered.join(parts, "centre").select("centre", "parts", "number", "text_hash")))
+    wanted = near.select("text_hash").distinct()
     sets = stored(
-        texts.join(near.select("text_hash").distinct(), "text_hash", "left_semi")
+        texts.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, "text_hash", "left_semi")
         .select("text")
         .mapInArrow(_whole_sets(words, classes), "set binary, shingles binary")
         .select(number, "set", "shingles")

@@ -43,7 +43,7 @@ LEAST_PARTS = 1024
 _CHUNK_WORDS = 1 << 17
 # A pair of ids is one number, below the place of its document; ids are below 16 million.
 _ID_BITS = 24
-_KNOWN_LINKS = 1 << 23
+_KNOWN_LINKS = 1 << 22
 
 # A space after white space, or at the end: words cannot simply be split at spaces.
 _UNEVEN = re.compile(r"\s | \Z")

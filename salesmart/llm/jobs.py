@@ -19,7 +19,7 @@ from salesmart.llm.resampling import resample_to_target
 from salesmart.llm.sharding import assign_shards
 from salesmart.llm.shingle_join import similar_documents
 from salesmart.llm.simhash_dedup import near_duplicates
-from salesmart.llm.tables import read_table
+from salesmart.llm.tables import read_numbered, read_table
 from salesmart.llm.token_alignment import align_tokens
 from salesmart.llm.toxicity import CUT_SCORE as TOXICITY_CUT
 from salesmart.llm.toxicity import toxicity_score, train_toxicity
@@ -82,7 +82,8 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 400 bytes that occur elsewhere."""
-    found = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    documents = read_numbered(spark, data_dir, "documents", "_row")
+    found = remove_repeated_passages(documents, row_column="_row")
     return found.select(
         "doc_id",
         "n_bytes",

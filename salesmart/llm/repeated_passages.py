@@ -167,7 +167,11 @@ def _remove(length: int):
 
 
 def remove_repeated_passages(
-    documents: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    length: int = 400,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    row_column: str | None = None,
 ) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes found anywhere else too.
 
@@ -177,17 +181,19 @@ def remove_repeated_passages(
     offsets) and ``kept``, the bytes left. These need not be valid UTF-8, as a repeated
     string may begin inside a character. A null text is empty. Every input row is a text
     of its own, whatever its id: where rows have the same text, it is repeated.
+
+    ``row_column`` names a column of longs that differ between all rows and stay the same
+    when the documents are read again. Without one, the texts are stored with numbers first.
     """
     if length < 2:
         raise ValueError("length must be at least 2")
-    # Stored, so that a row keeps its number.
-    texts = stored(
-        documents.select(
-            F.monotonically_increasing_id().alias("row"),
-            F.col(id_column).alias("doc_id"),
-            F.coalesce(F.col(text_column), F.lit("")).alias("text"),
-        )
+    texts = documents.select(
+        (F.monotonically_increasing_id() if row_column is None else F.col(row_column)).alias("row"),
+        F.col(id_column).alias("doc_id"),
+        F.coalesce(F.col(text_column), F.lit("")).alias("text"),
     )
+    if row_column is None:
+        texts = stored(texts)  # so that a row keeps its number
     row = texts.schema["row"]
     integer, long = T.IntegerType(), T.LongType()
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.session import require_checkpoint_dir
 
@@ -17,6 +18,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_numbered(spark: SparkSession, data_dir: str, name: str, column: str) -> DataFrame:
+    """A table with a number for each row in ``column``: its file's and its place there.
+
+    The number is the same whenever and wherever the row is read, so operators that have to
+    tell rows apart need no copy of the table.
+    """
+    table = read_table(spark, data_dir, name)
+    path = F.col("_metadata.file_path").alias("_path")
+    files = stored(table.select(path).distinct().coalesce(1).withColumn("_file", F.monotonically_increasing_id()))
+    placed = table.select("*", path, F.col("_metadata.row_index").alias("_index"))
+    # One row for each file of the table.
+    numbered = placed.join(F.broadcast(files), "_path")
+    return numbered.withColumn(column, F.shiftleft("_file", 36) + F.col("_index")).drop("_path", "_index", "_file")
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The rows written as a table in the session's shared checkpoint folder and read from
     there: computed once, of fixed content, and safe from lost executors."""

@@ -35,7 +35,7 @@ from tokenizers import Tokenizer
 from salesmart.llm.tables import stored
 
 #: Pair-document records in a run, about, and the most documents.
-RUN_RECORDS = 1 << 22
+RUN_RECORDS = 1 << 21
 RUN_DOCUMENTS = 1 << 15
 #: Distinct pairs of runs in a part that one heap merges, about, and the fewest parts.
 PART_PAIRS = 1 << 18
@@ -218,11 +218,12 @@ class _Run:
         owner = np.repeat(place - first, links).astype(np.uint64) << np.uint64(2 * _ID_BITS)
         held, repeats = np.unique(owner | np.frombuffer(aligner.pairs, np.uint64)[link], return_counts=True)
         pair = held & np.uint64((1 << 2 * _ID_BITS) - 1)
-        self.records.append((pair, (held >> np.uint64(2 * _ID_BITS)).astype(np.int64) + first, repeats))
+        place = (held >> np.uint64(2 * _ID_BITS)).astype(np.int32) + np.int32(first)
+        self.records.append((pair, place, repeats.astype(np.uint32)))
         self.size += len(held)
 
     def batch(self, names: list[str], id_type: pa.DataType) -> pa.RecordBatch:
-        empty = (np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
+        empty = (np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.uint32))
         pair, place, repeats = (np.concatenate(columns) for columns in zip(empty, *self.records))
         order = np.argsort(pair, kind="stable")
         pairs, start, holders = np.unique(pair[order], return_index=True, return_counts=True)
@@ -231,7 +232,7 @@ class _Run:
         steps = np.diff(place, prepend=0)
         steps[start] = place[start]
         packed = [
-            _pack(pairs), _pack(holders.astype(np.uint32)), _pack(steps.astype(np.uint16)), _pack(repeats[order].astype(np.uint32))
+            _pack(pairs), _pack(holders.astype(np.uint32)), _pack(steps.astype(np.uint16)), _pack(repeats[order])
         ]
         columns = [pa.array(column, id_type if i == 0 else None) for i, column in enumerate(zip(*self.documents))]
         documents = pa.StructArray.from_arrays(columns, ["doc_id", *_DOCUMENT])

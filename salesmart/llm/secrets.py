@@ -15,6 +15,7 @@ from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 # Where a value starts that is set by "=" or ":"; the name before it is only looked at there.
 _NAMED = (
@@ -47,31 +48,24 @@ def find_candidates(documents: DataFrame, id_column: str = "doc_id", text_column
         documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
         .where(F.col("text").rlike(CANDIDATE))
         .select(
+            F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"),
             F.split("text", CANDIDATE, -1).alias("between"),
         )
     )
-    nearby = F.lit(NEARBY)
-    contexts = pieces.select(
-        "doc_id",
-        "found",
-        F.transform("between", lambda text: F.length(text)).alias("gaps"),
-        F.transform("between", lambda text: F.right(text, nearby)).alias("before"),
-        F.transform("between", lambda text: F.left(text, nearby)).alias("after"),
-    )
-    each = contexts.select("doc_id", "found", "gaps", "before", "after", F.posexplode("found").alias("place", "candidate"))
-    add = lambda total, value: total + value
-    return each.select(
-        "doc_id",
-        (
-            F.aggregate(F.slice("gaps", F.lit(1), F.col("place") + 1), F.lit(0), add)
-            + F.aggregate(F.transform(F.slice("found", F.lit(1), F.col("place")), F.length), F.lit(0), add)
-        ).alias("start"),
-        "candidate",
-        F.get("before", F.col("place")).alias("before"),
-        F.get("after", F.col("place") + 1).alias("after"),
+    # Each candidate takes along only its own surroundings, however many a text has.
+    count, nearby = F.size("found"), F.lit(NEARBY)
+    places = F.arrays_zip(
+        F.col("found").alias("candidate"),
+        F.transform(F.slice("between", F.lit(1), count), F.length).alias("gap"),
+        F.transform(F.slice("between", F.lit(1), count), lambda text: F.right(text, nearby)).alias("before"),
+        F.transform(F.slice("between", F.lit(2), count), lambda text: F.left(text, nearby)).alias("after"),
     )
+    each = pieces.select("row", "doc_id", F.posexplode(places).alias("place", "found")).select("row", "doc_id", "place", "found.*")
+    size = F.length("candidate")
+    passed = F.sum(F.col("gap") + size).over(Window.partitionBy("row").orderBy("place"))
+    return each.select("doc_id", (passed - size).cast("int").alias("start"), "candidate", "before", "after")
 
 
 def with_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:

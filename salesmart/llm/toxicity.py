@@ -58,6 +58,26 @@ def words_of(text: bytes) -> list[bytes]:
     return _WORD.findall(text.lower())
 
 
+def passage_odds(sums: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The mean of each passage of neighbouring words, from their n-grams' sums and counts.
+
+    ``lengths`` says how many words each text has. A passage starts at every word that has
+    enough words after it; a shorter text is one passage. Also returned: the first word of
+    each passage, and where each text's passages begin.
+    """
+    stop = np.cumsum(lengths)
+    start = stop - lengths
+    passages = np.maximum(lengths - PASSAGE_WORDS + 1, 1)
+    first = np.cumsum(passages) - passages
+    word = np.arange(passages.sum()) + np.repeat(start - first, passages)
+    total, size = sums[word], counts[word]
+    for further in range(1, PASSAGE_WORDS):
+        inside = np.nonzero(word + further < np.repeat(stop, passages))[0]
+        total[inside] += sums[word[inside] + further]
+        size[inside] += counts[word[inside] + further]
+    return total / size, word, first
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A trained model. As the softmax is linear in the averaged vectors, each n-gram's
@@ -70,26 +90,25 @@ class ToxicityModel:
         """Of each text's most toxic passage, less the cut; 0 stands in for a text without words."""
         best: list[float] = []
         words: list[bytes] = []
-        starts: list[int] = []
-        owners: list[int] = []
+        parts: list[tuple[int, int]] = []  # a text's number and how many of the words are its
 
         def settle() -> None:
             if words:
                 buckets, counts = subwords(words)
-                grams = np.concatenate(([0], np.cumsum(counts)))[starts]
-                odds = np.add.reduceat(self.weights[buckets], grams) / np.diff(grams, append=len(buckets))
-                for owner, value in zip(owners, odds.tolist()):
+                sums = np.add.reduceat(self.weights[buckets], np.cumsum(counts) - counts)
+                lengths = np.array([length for _, length in parts])
+                odds, _, first = passage_odds(sums, counts, lengths)
+                for (owner, _), value in zip(parts, np.maximum.reduceat(odds, first).tolist()):
                     best[owner] = max(best[owner], value)
-            words.clear(), starts.clear(), owners.clear()
+            words.clear(), parts.clear()
 
         for number, text in enumerate(texts):
             own = words_of(text)
             best.append(-np.inf if own else 0.0)
             for block in range(0, len(own), _BLOCK_WORDS):
-                part = own[block : block + _BLOCK_WORDS]
-                first = range(len(words), len(words) + len(part), PASSAGE_WORDS)
-                starts.extend(first)
-                owners.extend([number] * len(first))
+                # Blocks overlap by all but one word of a passage.
+                part = own[max(0, block - PASSAGE_WORDS + 1) : block + _BLOCK_WORDS]
+                parts.append((number, len(part)))
                 words.extend(part)
                 if len(words) >= _BLOCK_WORDS:
                     settle()
@@ -171,15 +190,12 @@ def fit_toxicity(
             grams, begin = corpus.grams_of(words)
             sums = np.add.reduceat((vectors @ softmax)[grams], begin)[where]
             counts = corpus.counts[words][where]
-            first = np.concatenate(([0], np.cumsum(lengths)[:-1]))
+            odds, passages, first = passage_odds(sums, counts, lengths)
             gradient = np.zeros(len(words))
             shift = 0.0
-            for row, start, length in zip(rows, first, lengths):
-                cuts = np.arange(start, start + length, PASSAGE_WORDS)
-                stop = start + length
-                odds = np.add.reduceat(sums[:stop], cuts) / np.add.reduceat(counts[:stop], cuts)
-                best = int(odds.argmax())
-                passage = slice(cuts[best], min(stop, cuts[best] + PASSAGE_WORDS))
+            for row, start, stop, end in zip(rows, first, [*first[1:], len(odds)], np.cumsum(lengths)):
+                best = start + int(odds[start:stop].argmax())
+                passage = slice(passages[best], min(end, passages[best] + PASSAGE_WORDS))
                 error = 1 / (1 + np.exp(-np.clip(odds[best] + bias, -30, 30))) - target[row]
                 np.add.at(gradient, where[passage], error / counts[passage].sum())
                 shift += error
@@ -223,9 +239,9 @@ def train_toxicity(
     texts, marks, size = [], [], 0
     for row in sample.orderBy(F.xxhash64("text"), "text").toLocalIterator():
         text = row.text.encode()
+        if size + len(text) > most_bytes:
+            continue
         size += len(text)
-        if size > most_bytes:
-            break
         texts.append(text)
         marks.append(row.label)
     marked = np.array(marks, np.int64)

@@ -8,7 +8,7 @@ import numpy as np
 
 from salesmart.llm.quality import quality_score, train_quality
 from salesmart.llm.secrets import find_candidates, scan_secrets, train_forest
-from salesmart.llm.toxicity import ToxicityModel, fit_toxicity, subwords, toxicity_score, train_toxicity
+from salesmart.llm.toxicity import BUCKETS, ToxicityModel, fit_toxicity, subwords, toxicity_score, train_toxicity
 from tests.llm.odd_rows import sentence
 
 INSULTS = ["blorkhead", "gnashwit", "blorkface"]
@@ -68,7 +68,7 @@ def test_subwords_and_long_texts_in_blocks():
     weights = np.arange(1 << 17) / 1e5
     words = [f"w{i}".encode() for i in range(45_001)]
     whole = ToxicityModel(weights, 0.0).log_odds([b" ".join(words), b"w0 w1", b"..."])
-    parts = ToxicityModel(weights, 0.0).log_odds([b" ".join(words[i : i + 2]) for i in range(0, 45_001, 2)])
+    parts = ToxicityModel(weights, 0.0).log_odds([b" ".join(words[i : i + 2]) for i in range(45_000)])
     assert whole.tolist() == [parts.max(), parts[0], 0.0]
 
 
@@ -109,3 +109,29 @@ def test_keys_of_many_forms_are_candidates(spark):
         assert list(texts)[r.doc_id][r.start :].startswith(r.candidate)
         found[r.doc_id].append(r.candidate)
     assert found == list(texts.values())
+
+
+def test_a_text_with_very_many_keys(spark):
+    # A made-up list of checksums, as in a lock file.
+    keys = [f"{i * 2654435761 % 2**64:020d}" for i in range(100_000)]
+    documents = spark.createDataFrame([(1, "\n".join(keys)), (1, "x")], "doc_id long, text string")
+    found = find_candidates(documents).orderBy("start").collect()
+    assert [r.candidate for r in found] == keys
+    assert [r.start for r in found] == list(range(0, 21 * len(keys), 21))
+
+
+def test_one_word_in_front_does_not_change_a_toxic_passage():
+    weights = np.random.default_rng(1).normal(size=BUCKETS)
+    model = ToxicityModel(weights, 0.0)
+    text = b"some quiet words and two loud ones"
+    pairs = [b" ".join(text.split()[i : i + 2]) for i in range(6)]
+    assert np.isclose(model.log_odds([text])[0], max(model.log_odds(pairs)))
+    assert model.log_odds([b"zz " + text])[0] >= model.log_odds([text])[0]
+
+
+def test_a_very_long_text_does_not_end_the_sample(spark):
+    rows = [(i, ("rude " if i % 2 else "kind ") * 5 + str(i)) for i in range(100)] + [(100, "long " * 20_000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(101)], "doc_id long, toxic int")
+    model = train_toxicity(documents, labels, most_bytes=10_000)
+    assert model.log_odds([b"rude"])[0] > 0 > model.log_odds([b"kind"])[0]

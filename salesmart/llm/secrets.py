@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -72,7 +72,10 @@ def with_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
     """The candidates with the columns that the forest reads. A null counts as empty text."""
     candidate, before, after = (F.coalesce(F.col(c), F.lit("")) for c in ("candidate", "before", "after"))
     size = F.greatest(F.length(candidate), F.lit(1))
-    rate = lambda pattern: F.regexp_count(candidate, F.lit(pattern)) / size
+
+    def rate(pattern: str) -> Column:
+        return F.regexp_count(candidate, F.lit(pattern)) / size
+
     words = "|".join(sorted(filter(str.isalpha, dictionary), key=lambda word: (-len(word), word))) or "(?!)"
     left = F.regexp_replace(F.lower(candidate), words, "")
     around = F.concat(F.regexp_extract(before, r"(\S*)$", 1), candidate, F.regexp_extract(after, r"^(\S*)", 1))

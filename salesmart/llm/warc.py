@@ -44,15 +44,30 @@ def _digests(text: pa.Array) -> pa.Array:
 @dataclass(frozen=True)
 class Record:
     """One record: its named fields (names in lower case), and the page's payload, which
-    only a response has. ``payload_bytes`` is the full payload's length for both types."""
+    only a response has. ``payload_bytes`` is the payload's length as stored; a revisit, which
+    stores none, states the full length in its HTTP header."""
 
     fields: dict[str, str]
     payload: bytes | None
     payload_bytes: int
 
 
+def _differs(digest: str | None, data: bytes) -> bool:
+    """Whether data certainly has another digest than the one stated, such as ``sha1:...`` in
+    base32 or hexadecimal. None, an unknown kind or another notation proves nothing."""
+    kind, _, value = (digest or "").partition(":")
+    kind = kind.strip().lower().replace("-", "")
+    if kind not in hashlib.algorithms_guaranteed or kind.startswith("shake"):
+        return False
+    own = hashlib.new(kind, data).digest()
+    forms = {len(form): form for form in (own.hex().upper(), base64.b32encode(own).decode().rstrip("="))}
+    value = value.strip().upper().rstrip("=")
+    return len(value) in forms and forms[len(value)] != value
+
+
 def _fields(head: bytes) -> dict[str, str]:
-    lines = head.decode("utf-8").split("\r\n")[1:]
+    # Sites send header bytes of any encoding; those that are no UTF-8 are marked as unknown.
+    lines = head.decode("utf-8", "replace").split("\r\n")[1:]
     return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
@@ -91,21 +106,26 @@ def _decode(data: bytes) -> Record:
     block, end = rest[:length], rest[length:]
     if len(block) != length or end != b"\r\n\r\n":
         raise ValueError(f"record {fields.get('warc-record-id')} is not as long as it says")
-    if "warc-block-digest" in fields and fields["warc-block-digest"] != f"sha1:{payload_digest(block)}":
+    if _differs(fields.get("warc-block-digest"), block):
         raise ValueError(f"record {fields.get('warc-record-id')} does not match its block digest")
+    if "http" not in fields.get("content-type", "http").lower():
+        return Record(fields, block if fields["warc-type"] == "response" else None, len(block))
     http, _, payload = block.partition(b"\r\n\r\n")
-    size = int(_fields(http).get("content-length", len(payload)))
+    sent = _fields(http)
     if fields["warc-type"] != "response":
-        return Record(fields, None, size)
-    if size != len(payload) or fields["warc-payload-digest"] != f"sha1:{payload_digest(payload)}":
+        size = sent.get("content-length", "")
+        return Record(fields, None, int(size) if size.isdecimal() else len(payload))
+    # The payload of a transfer in chunks is another one than the bytes stored here.
+    if "transfer-encoding" not in sent and _differs(fields.get("warc-payload-digest"), payload):
         raise ValueError(f"record {fields.get('warc-record-id')} does not match its payload digest")
-    return Record(fields, payload, size)
+    return Record(fields, payload, len(payload))
 
 
 def read_records(stream) -> Iterator[Record]:
     """The records of an archive, one gzip member after another; a damaged one fails.
 
-    Only the record at hand is in memory.
+    Archives of any writer are read: digests may be missing or of any kind, HTTP headers may
+    be in any encoding, and a stated HTTP length need not be that of the stored body. Only the record at hand is in memory.
     """
     waiting = stream.read(_CHUNK)
     while waiting:

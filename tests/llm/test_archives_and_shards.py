@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import base64
 import collections
 import gzip
+import hashlib
 import io
 
 import pytest
@@ -16,9 +18,7 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string").repartition(3)
     files = write_archives(pages, str(tmp_path), "2024-01-01T00:00:00Z")
     found = read_archives(spark, files).withColumns({"id": page_number("record_id"), "of": page_number("refers_to")}).collect()
-    assert {r.id: (r.record_type, r.of) for r in found if r.record_type == "revisit"} == {
-        2: ("revisit", 9), 5: ("revisit", 9), 3: ("revisit", 4)
-    }
+    assert {r.id: r.of for r in found if r.record_type == "revisit"} == {2: 9, 5: 9, 3: 4}
     for r in found:
         payload = (html[r.id] or "").encode()
         assert (r.payload_bytes, r.payload_digest) == (len(payload), payload_digest(payload))
@@ -29,6 +29,34 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
     assert read_archives(spark, write_archives(pages.limit(0), str(tmp_path), "2024-01-01T00:00:00Z")).count() == 0
 
 
+def member(http: bytes, payload: bytes, *fields: str) -> bytes:
+    """A made-up record as other writers store it."""
+    block = http + b"\r\n\r\n" + payload
+    head = ["WARC/1.0", "WARC-Type: response", "WARC-Record-ID: <urn:x:1>", *fields, f"Content-Length: {len(block)}"]
+    return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+
+def test_archives_of_other_writers():
+    http, payload = b"HTTP/1.1 200 OK", "é<p>".encode()
+    sha256, md5 = hashlib.sha256(payload), hashlib.md5(payload)
+    good = [
+        member(http, payload, "Content-Type: application/http; msgtype=response"),
+        member(http, payload, f"WARC-Payload-Digest: sha256:{sha256.hexdigest()}"),
+        member(http, payload, f"WARC-Payload-Digest: SHA-256:{base64.b32encode(sha256.digest()).decode().lower()}"),
+        member(http, payload, f"WARC-Payload-Digest: md5:{md5.hexdigest()}", "WARC-Block-Digest: unknown:abc"),
+        member(http + b"\r\nServer: caf\xe9", payload),
+        member(http + b"\r\nContent-Length: 7\r\nContent-Encoding: gzip", payload),
+        member(http + b"\r\nTransfer-Encoding: chunked", payload, f"WARC-Payload-Digest: sha1:{payload_digest(b'whole')}"),
+    ]
+    found = list(read_records(io.BytesIO(b"".join(good))))
+    assert [(record.payload, record.payload_bytes) for record in found] == [(payload, len(payload))] * len(good)
+    dns = member(b"20240101", b"example.org. 300 IN A 192.0.2.1", "Content-Type: text/dns")
+    assert next(read_records(io.BytesIO(dns))).payload.startswith(b"20240101")
+    for wrong in (f"sha256:{'0' * 64}", f"md5:{'0' * 32}", f"sha1:{payload_digest(b'other')}"):
+        with pytest.raises(ValueError, match="payload digest"):
+            list(read_records(io.BytesIO(member(http, payload, f"WARC-Payload-Digest: {wrong}"))))
+
+
 def test_damaged_archives_fail():
     member = encode_record("1", None, b"payload", payload_digest(b"payload"), None, "2024-01-01T00:00:00Z")
     assert [r.payload for r in read_records(io.BytesIO(member * 3))] == [b"payload"] * 3

@@ -74,7 +74,10 @@ def test_subwords_and_long_texts_in_blocks():
 
 def test_secret_findings(spark):
     rng = random.Random(2)  # made-up keys
-    key = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+
+    def key():
+        return "".join(rng.choices("0123456789abcdef", k=40))
+
     rows = [(i, f"né {key()}x token = \"{key()}\" and" if i % 2 else f"see build/cache/{key()}.bin, ok") for i in range(120)]
     rows += [(500, None), (501, ""), (502, "a" * 100_000), (503, "1" * 50_000)]
     documents = spark.createDataFrame(rows, "doc_id long, text string")

@@ -63,8 +63,10 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     content = F.xxhash64("doc_id", "source", "text")
     place = F.row_number().over(Window.partitionBy(content).orderBy("doc_id", "source", "text"))
     rows = stored(docs.withColumn(_ROW, F.struct(content.alias("content"), place.alias("place"))))
-    copies = mix_sources(rows, id_column=_ROW).where("copies > 0").select(F.col("doc_id").alias(_ROW), "copies")
-    repeated = rows.join(copies, _ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    taken = mix_sources(rows, id_column=_ROW).where("copies > 0")
+    # The documents may have columns of any name, so none is added under a plain one.
+    copies = taken.select(F.col("doc_id").alias(_ROW), F.sequence(F.lit(1), F.col("copies")).alias("_copies"))
+    repeated = rows.join(copies, _ROW).withColumn("_copy", F.explode("_copies"))
     return repeated.select(*(F.col(f"`{column}`") for column in docs.columns))
 
 

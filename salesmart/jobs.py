@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans import analysis, audit, explore, requests
+from salesmart.plans.backlog import shipping_backlog_by_day
 from salesmart.plans.build import (
     fact_view,
     incremental_refresh,
@@ -25,6 +26,7 @@ from salesmart.plans.build import (
 )
 from salesmart.plans.history import order_line_history
 from salesmart.plans.quarantine import publish_with_quarantine
+from salesmart.plans.repair import publish_repaired
 from salesmart.plans.retention import customer_return_probability
 from salesmart.plans.staging import (
     diff_against_staging,
@@ -164,6 +166,11 @@ def publish_with_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame
     return publish_with_quarantine(BuildStore.for_session(spark), stage_order_lines(_landed(spark, data_dir)))
 
 
+def repair_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that lines lost on delivery, restored; the warehouse is built from the mended lines."""
+    return publish_repaired(BuildStore.for_session(spark), stage_order_lines(_landed(spark, data_dir)))
+
+
 def run_quality_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures of the 47 declared checks over the twelve tables of one build."""
     store, build_id, star, marts = _with_marts(spark, data_dir, "checks", None)
@@ -431,6 +438,11 @@ def ship_before_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame
     return audit.ship_before_order_lines(stage_order_lines(_landed(spark, data_dir)))
 
 
+def shipping_backlog_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines waiting to be shipped on each day, per ship mode."""
+    return shipping_backlog_by_day(stage_order_lines(_landed(spark, data_dir)))
+
+
 def late_arriving_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order month: lines first landing more than 30 days after their order date."""
     landed = _landed(spark, data_dir)

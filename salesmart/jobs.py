@@ -24,6 +24,7 @@ from salesmart.plans.build import (
     store_star,
     stored_build,
 )
+from salesmart.plans.compare import compare_builds
 from salesmart.plans.history import order_line_history
 from salesmart.plans.quarantine import publish_with_quarantine
 from salesmart.plans.repair import publish_repaired
@@ -375,6 +376,19 @@ def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental_refresh(store, _landed(spark, data_dir), [_landed(spark, data_dir, "line_updates")])
 
 
+def compare_builds_job(spark: SparkSession, data_dir: str, before: str | None = None, after: str | None = None) -> DataFrame:
+    """What differs between two stored builds; one that is not named is built first, ``before``
+    from order_lines and ``after`` with line_updates merged in."""
+    store = BuildStore.for_session(spark)
+    if before is None:
+        before = store.new_build("before")
+        refresh_warehouse(store, _landed(spark, data_dir), before)
+    if after is None:
+        after = store.new_build("after")
+        incremental_refresh(store, _landed(spark, data_dir), [_landed(spark, data_dir, "line_updates")], after)
+    return compare_builds(store, before, after)
+
+
 def monthly_sales_after_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly sales mart after a later delivery has been merged."""
     store = BuildStore.for_session(spark)

@@ -232,8 +232,7 @@ def _finish_build(store: BuildStore, build_id: str, star: Star) -> DataFrame:
     return _publish_if_clean(store, build_id, tables)
 
 
-def build_from_winners(store: BuildStore, winners: DataFrame, label: str) -> DataFrame:
-    build_id = store.new_build(label)
+def build_from_winners(store: BuildStore, winners: DataFrame, build_id: str) -> DataFrame:
     return _finish_build(store, build_id, store_star(store, build_id, winners))
 
 
@@ -253,7 +252,7 @@ def refresh_warehouse_from_files(store: BuildStore, folder: str) -> DataFrame:
     return refresh_warehouse_from_staging(store, stage_csv_rows(read_order_line_csv(store.spark, folder)))
 
 
-def refresh_warehouse(store: BuildStore, landed: DataFrame) -> DataFrame:
+def refresh_warehouse(store: BuildStore, landed: DataFrame, build_id: str | None = None) -> DataFrame:
     """Build, store, check and (if clean) publish the warehouse from landed lines.
 
     Returns table_name, row_count and complete for the twelve tables; complete is
@@ -261,10 +260,12 @@ def refresh_warehouse(store: BuildStore, landed: DataFrame) -> DataFrame:
     check does not stop the report; it only leaves the build unpublished, so the
     previously published build stays the one readers see.
     """
-    return build_from_winners(store, latest_landed_copies(landed), "full")
+    return build_from_winners(store, latest_landed_copies(landed), build_id or store.new_build("full"))
 
 
-def incremental_refresh(store: BuildStore, base: DataFrame, deliveries: Sequence[DataFrame]) -> DataFrame:
+def incremental_refresh(
+    store: BuildStore, base: DataFrame, deliveries: Sequence[DataFrame], build_id: str | None = None
+) -> DataFrame:
     """Merge later deliveries into the staging and republish the whole warehouse.
 
     ``base`` holds landed rows: all of them, or only the copy of each line that counts.
@@ -272,7 +273,7 @@ def incremental_refresh(store: BuildStore, base: DataFrame, deliveries: Sequence
     Dimensions, fact and marts are rebuilt from the merged staging, because
     surrogate keys shift when new members sort in between old ones.
     """
-    return build_from_winners(store, merge_landed(base, deliveries), "incremental")
+    return build_from_winners(store, merge_landed(base, deliveries), build_id or store.new_build("incremental"))
 
 
 def stored_build(store: BuildStore, build_id: str) -> tuple[Star, dict[str, DataFrame]]:

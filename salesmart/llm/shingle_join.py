@@ -103,12 +103,23 @@ def _ordered(hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return np.sort(classes[_slots(hashes)].astype(np.uint64) << _CLASS_SHIFT | hashes & (np.uint64(1) << _CLASS_SHIFT) - np.uint64(1))
 
 
-def _first(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The shingles of which any other set that links must share one."""
+def meeting_points(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Where a set meets any other that it may link to: numbers made of one of its first
+    shingles and a band of sizes.
+
+    Two sets that link share one of the first shingles of each; the smaller one needs to look
+    at fewer of them. Their sizes lie in the same band or in neighbouring ones, so a set
+    goes to its own band and, in case it is the smaller one, to the next.
+    """
     size = len(shingles)
     if 100 * size < percent * (size + 1):
-        return shingles[:0]  # one shingle more or less is too many already
-    return shingles[: size - -(-percent * size // 100) + 1]
+        return np.empty(0, np.int64)  # one shingle more or less is too many already
+    as_larger = size - -(-percent * size // 100) + 1
+    as_smaller = size - -(-2 * percent * size // (100 + percent)) + 1
+    # Bands are a little wider than the largest step between sizes, so rounding does no harm.
+    band = np.uint64(np.log(size) / (np.log(100 / percent) * (1 + 1e-9)))
+    points = np.concatenate((shingles[:as_larger] ^ band * _MIX, shingles[:as_smaller] ^ (band + np.uint64(1)) * _MIX))
+    return ((points ^ points >> np.uint64(32)) * _MIX).view(np.int64)
 
 
 def _key(shingles: np.ndarray) -> bytes:
@@ -116,9 +127,10 @@ def _key(shingles: np.ndarray) -> bytes:
 
 
 def _profile(hashes: np.ndarray) -> bytes:
-    """How many hashes lie in each part of their range, 255 at most."""
-    parts = (hashes >> np.uint64(64 - _PROFILE_BITS)).astype(np.int64)
-    return np.minimum(np.bincount(parts, minlength=1 << _PROFILE_BITS), 255).astype(np.uint8).tobytes()
+    """How many hashes lie in each part of their range, 255 at most. Larger sets have more parts."""
+    bits = _PROFILE_BITS + 2 * max(0, (len(hashes).bit_length() - 10) // 2)
+    parts = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    return np.minimum(np.bincount(parts, minlength=1 << bits), 255).astype(np.uint8).tobytes()
 
 
 def _describe(words: int, percent: int, classes: np.ndarray):
@@ -126,7 +138,7 @@ def _describe(words: int, percent: int, classes: np.ndarray):
         for batch in text_parts(batches, 2):
             hashes = [shingle_hashes(value, words) for value in utf8_values(batch.column(2))]
             sets = [_ordered(each, classes) for each in hashes]
-            first = [_first(shingles, percent).view(np.int64) for shingles in sets]
+            first = [meeting_points(shingles, percent) for shingles in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -160,18 +172,27 @@ def _alike(overlap: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     return (100 + percent) * overlap >= percent * sizes
 
 
-def may_link(profiles: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+def may_link(profiles: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
     """Which sets can have a partner among the others. Two sets differ in at least as many
     shingles as their profiles do, so no set that has a partner is left out."""
     order = np.argsort(sizes, kind="stable")
-    profiles, sizes = profiles[order].astype(np.int16), sizes[order]
+    sizes = sizes[order]
+    counts = [np.frombuffer(profiles[row], np.uint8).astype(np.int32) for row in order]
     found = np.zeros(len(sizes), np.bool_)
-    for row in range(len(sizes)):
-        end = np.searchsorted(sizes, 100 * sizes[row] // percent, "right")
-        apart = np.abs(profiles[row + 1 : end] - profiles[row]).sum(axis=1)
-        near = row + 1 + np.nonzero((100 + percent) * apart <= (100 - percent) * (sizes[row + 1 : end] + sizes[row]))[0]
-        found[near] = True
-        found[row] |= len(near) > 0
+    ends = np.searchsorted(sizes, 100 * sizes // percent, "right")
+    start = 0
+    while start < len(sizes):
+        # Rows of one resolution at a time, with all larger sets brought down to it.
+        parts = len(counts[start])
+        stop = next((row for row in range(start, len(sizes)) if len(counts[row]) != parts), len(sizes))
+        table = np.stack([row.reshape(parts, -1).sum(axis=1) for row in counts[start : max(stop, ends[stop - 1])]])
+        for row in range(start, stop):
+            later = slice(row + 1 - start, ends[row] - start)
+            apart = np.abs(table[later] - table[row - start]).sum(axis=1)
+            near = row + 1 + np.nonzero((100 + percent) * apart <= (100 - percent) * (sizes[row + 1 : ends[row]] + sizes[row]))[0]
+            found[near] = True
+            found[row] |= len(near) > 0
+        start = stop
     out = np.empty(len(found), np.bool_)
     out[order] = found
     return out
@@ -184,8 +205,7 @@ def _likely(percent: int):
         found: list[tuple] = []
         for _, held in groupby(rows, key=itemgetter(0)):
             held = list(held)
-            profiles = np.frombuffer(b"".join(row[4] for row in held), np.uint8).reshape(len(held), -1)
-            keep = may_link(profiles, np.array([row[2] for row in held]), percent)
+            keep = may_link([row[4] for row in held], np.array([row[2] for row in held]), percent)
             found += [row[:4] for row, wanted in zip(held, keep) if wanted]
             if len(found) > 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*found)], names=["centre", "number", "n_shingles", "text_hash"])

@@ -28,6 +28,7 @@ from salesmart.plans.compare import compare_builds
 from salesmart.plans.history import order_line_history
 from salesmart.plans.quarantine import publish_with_quarantine
 from salesmart.plans.repair import publish_repaired
+from salesmart.plans.reported import monthly_sales_as_reported
 from salesmart.plans.retention import customer_return_probability
 from salesmart.plans.staging import (
     diff_against_staging,
@@ -363,6 +364,11 @@ def order_line_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write(store.new_build("history"), "order_line_history", order_line_history(landed))
 
 
+def monthly_sales_as_reported_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's sales as every monthly report over both deliveries showed them."""
+    return monthly_sales_as_reported(_landed(spark, data_dir).unionByName(_landed(spark, data_dir, "line_updates")))
+
+
 def diff_line_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of a later delivery classified as insert, update or unchanged, with changed fields."""
     staged = stage_order_lines(_landed(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import parse_long
-from salesmart.operators.dedup import keep_first
+from salesmart.operators.dedup import keep_first, split_repeated
 from salesmart.plans.staging import STAGING_CTE_SQL, landed_sort_terms, typed_columns
 from salesmart.schemas import LANDED_FIELDS, STAGING_COLUMNS
 
@@ -19,8 +19,9 @@ def order_line_history(landed: DataFrame) -> DataFrame:
     delivery before it, so a line that returns to earlier values gets another version.
     ``valid_to`` is null for the version that holds now; those rows are the staged lines.
     """
+    single, repeated = split_repeated(landed, parse_long("row_id", "row_id"))
     deliveries = keep_first(
-        landed,
+        repeated,
         keys=[parse_long("row_id", "row_id"), "ingested_at"],
         key_names=["_row_key", "ingested_at"],
         sort_terms=landed_sort_terms(),
@@ -30,13 +31,16 @@ def order_line_history(landed: DataFrame) -> DataFrame:
     values = F.struct(*[F.col(c) for c in STAGING_COLUMNS if c != "row_id"])
     # The first delivery has none before it: its lag is null, a struct of values never is.
     changes = deliveries.withColumn("_changed", ~values.eqNullSafe(F.lag(values).over(in_time))).where("_changed")
-    return changes.select(
+    versions = changes.select(
         "row_id",
         F.row_number().over(in_time).cast("long").alias("version"),
         F.col("ingested_at").alias("valid_from"),
         F.lead("ingested_at").over(in_time).alias("valid_to"),
         *[c for c in STAGING_COLUMNS if c != "row_id"],
     )
+    # A line delivered once has one version, which holds since.
+    only = single.select(F.lit(1).cast("long").alias("version"), F.col("ingested_at").alias("valid_from"), *typed_columns())
+    return versions.unionByName(only.withColumn("valid_to", F.lit(None).cast("timestamp")))
 
 
 _VALUES = ", ".join(c for c in STAGING_COLUMNS if c != "row_id")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import money_units, month_start, parse_long, units_to_money
-from salesmart.operators.dedup import keep_first
+from salesmart.operators.dedup import keep_first, split_repeated
 from salesmart.plans.audit import utc_day
-from salesmart.plans.staging import STAGING_CTE_SQL, landed_sort_terms, typed_columns
+from salesmart.plans.staging import STAGING_CTE_SQL, checked_landed, landed_sort_terms, typed_columns
 from salesmart.plans.warehouse import lines_with_keys
 from salesmart.schemas import LANDED_FIELDS
 
@@ -25,15 +25,20 @@ def monthly_sales_as_reported(landed: DataFrame) -> DataFrame:
     """
     arrival = month_start(utc_day(F.col("ingested_at")))
     first, last = landed.agg(F.min(arrival), F.max(arrival)).first()
+    single, repeated = split_repeated(landed, parse_long("row_id", "row_id"))
+    report_month = F.coalesce(arrival, F.lit(first).cast("date"))
     copies = keep_first(
-        landed,
-        keys=[parse_long("row_id", "row_id"), F.coalesce(arrival, F.lit(first).cast("date"))],
+        repeated,
+        keys=[parse_long("row_id", "row_id"), report_month],
         key_names=["_row_key", "report_month"],
         sort_terms=landed_sort_terms(),
         payload=list(LANDED_FIELDS),
     ).select("report_month", *typed_columns())
     replaced = F.lead("report_month").over(Window.partitionBy("row_id").orderBy("report_month"))
-    lines = lines_with_keys(copies.withColumn("_replaced", replaced)).select(
+    copies = copies.withColumn("_replaced", replaced)
+    only = checked_landed(single).select(report_month.alias("report_month"), *typed_columns())
+    copies = copies.unionByName(only.withColumn("_replaced", F.lit(None).cast("date")))
+    lines = lines_with_keys(copies).select(
         "order_id",
         month_start("order_date").alias("month"),
         money_units("sales").alias("_units"),

@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
-from salesmart.llm.quality import quality_score, train_quality
+from salesmart.llm.quality import FEATURES, LEAST_MATCHES, _labelled_features, _matches, quality_score, train_quality
 from salesmart.llm.secrets import find_candidates, scan_secrets, train_forest
 from salesmart.llm.toxicity import BUCKETS, ToxicityModel, fit_toxicity, subwords, toxicity_score, train_toxicity
+from salesmart.operators.numbering import dense_number
 from tests.llm.odd_rows import sentence
 
 INSULTS = ["blorkhead", "gnashwit", "blorkface"]
@@ -51,6 +54,22 @@ def test_quality_cut_is_the_share_of_poor_labels_in_a_small_sample(spark):
     assert documents.where(quality_score(model, "text") < 0.3).count() < 250
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    # Made-up texts. One poor document in a hundred shouts; the others have symbols.
+    texts = [("kind words here. " * 20, 1), ("#@ $% words ^& " * 20, 0)] * 5000 + [("LOUD WORDS HERE! " * 20, 0)] * 50
+    rows = [(i, text, label) for i, (text, label) in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    labelled = _labelled_features(table, table.select("doc_id", "quality"))
+    ranked = dense_number(labelled, [F.col("label"), F.col("id")], "place")
+    places = ranked.withColumn("place", F.col("place") - 1 - F.when(F.col("label") == 1, 5050).otherwise(0))
+    matches = _matches(places, {0: 5050, 1: 5000}, np.zeros((0, len(FEATURES))))
+    capitals = vector_to_array("features")[FEATURES.index("capitals")]
+    assert matches.where(F.abs(capitals) > 0.3).count() == 50 * -(-LEAST_MATCHES // 5050)
+    model = train_quality(table.select("doc_id", "text"), table.select("doc_id", "quality"))
+    wrong = table.where((quality_score(model, "text") >= 0.3) != (F.col("quality") == 1))
+    assert wrong.count() == 0
+
+
 def test_toxicity_of_held_out_documents_and_misspellings(spark):
     documents, labels = labelled(spark)
     model = train_toxicity(documents, labels.where("doc_id % 5 <> 0"))

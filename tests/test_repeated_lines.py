@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from salesmart.operators.dedup import split_repeated
+from salesmart.operators.dedup import near_keys, split_repeated
 
 
 def test_split_repeated(spark):
@@ -17,3 +17,10 @@ def test_split_repeated(spark):
     assert len(alone) > 2800
     nothing, none = split_repeated(df.limit(0), F.col("k"))
     assert nothing.count() == none.count() == 0
+
+
+def test_near_keys(spark):
+    df = spark.range(100_000).selectExpr("nullif(id, 5) as k")
+    found = [r.k for r in near_keys(df, F.col("k"), spark.range(0, 100_000, 1000)).collect()]
+    assert set(range(0, 100_000, 1000)) <= set(found) and len(found) < 20_000
+    assert near_keys(df, F.col("k"), spark.range(0)).count() == 0

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.dedup import near_keys
 from salesmart.operators.joins import join_dimension
 from salesmart.plans.build import refresh_warehouse_from_staging
 from salesmart.plans.staging import STAGING_CTE_SQL
@@ -46,10 +48,13 @@ def with_repairs(staged: DataFrame) -> DataFrame:
     agreed = [
         F.when((F.min(c) == F.max(c)) & incomplete, F.min(c)).alias(f"_agreed_{c}") for c, incomplete in zip(SHARED_BY_ORDER, lost)
     ]
-    # Only orders that can complete a line take part in the join.
-    orders = lines.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(*agreed)
+    # Only lines that lack a value, and the orders that can complete them, take part in the join.
+    lacking = functools.reduce(Column.__or__, (F.col(c).isNull() for c in SHARED_BY_ORDER))
+    incomplete = lines.where(lacking)
+    named = lines.where(F.col("order_id").isNotNull())
+    orders = near_keys(named, F.col("order_id"), incomplete.select("order_id").distinct()).groupBy("order_id").agg(*agreed)
     orders = orders.dropna("all", subset=[f"_agreed_{c}" for c in SHARED_BY_ORDER])
-    completed = join_dimension(lines, orders, "order_id", "left")
+    completed = join_dimension(incomplete, orders, "order_id", "left").unionByName(lines.where(~lacking), allowMissingColumns=True)
     mended = {c: F.coalesce(F.col(c), F.col(f"_agreed_{c}")) if c in SHARED_BY_ORDER else F.col(c) for c in STAGING_COLUMNS}
     changes = [
         F.when(
@@ -71,6 +76,7 @@ def publish_repaired(store: BuildStore, staged: DataFrame) -> DataFrame:
     ``old_value`` (null where the value came from the order) and ``new_value``.
     """
     build_id = store.new_build("repair")
+    staged = store.write(build_id, "lines_as_delivered", staged)
     lines = store.write(build_id, "all_lines", with_repairs(staged))
     repaired = store.write(build_id, "repaired_lines", lines.where(F.size("repairs") > 0))
     refresh_warehouse_from_staging(store, lines.drop("repairs"))

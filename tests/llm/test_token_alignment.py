@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from salesmart.llm import token_alignment
-from salesmart.llm.token_alignment import align_tokens, merged_counts
+from salesmart.llm.token_alignment import WordAligner, align_tokens, merged_counts
 from tests.llm.odd_rows import SCHEMA, documents
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
@@ -87,3 +87,22 @@ def test_repeated_and_null_ids_and_an_empty_table(spark):
     found = align_tokens(rows, *FILES).collect()
     assert sorted((r.doc_id or 0, r.n_links, r.count_sum) for r in found) == [(0, 2, 5), (0, 2, 5), (1, 0, 0), (1, 1, 3)]
     assert align_tokens(rows.limit(0), *FILES).count() == 0
+
+
+def test_new_words_are_encoded_a_few_at_a_time(monkeypatch):
+    with open(FILES[0], encoding="utf-8") as first, open(FILES[1], "rb") as second:
+        aligner = WordAligner(first.read(), second.read())
+    words = [f"word{i}" for i in range(50)]
+    aligner.numbers([words])
+    whole, sizes = aligner.groups, []
+    aligner.forget()
+
+    class Watched:
+        def encode_batch_fast(self, some, **options):
+            sizes.append(len(some))
+            return first_side.encode_batch_fast(some, **options)
+
+    first_side, aligner.first = aligner.first, Watched()
+    monkeypatch.setattr(token_alignment, "_NEW_WORDS", 7)
+    aligner.numbers([words])
+    assert aligner.groups == whole and sizes == [7] * 7 + [1]

@@ -4,6 +4,7 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -106,3 +107,21 @@ def test_new_words_are_encoded_a_few_at_a_time(monkeypatch):
     monkeypatch.setattr(token_alignment, "_NEW_WORDS", 7)
     aligner.numbers([words])
     assert aligner.groups == whole and sizes == [7] * 7 + [1]
+
+
+def test_tasks_of_one_process_share_the_vocabularies(monkeypatch):
+    loaded = []
+
+    class Counted(WordAligner):
+        def __init__(self, *files):
+            loaded.append(files)
+            super().__init__(*files)
+
+    monkeypatch.setattr(token_alignment, "WordAligner", Counted)
+    with open(FILES[0], encoding="utf-8") as first, open(FILES[1], "rb") as second:
+        # The space sets these vocabularies apart from those that other tests have loaded.
+        files = first.read() + " ", second.read()
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["one two", "two three"]})
+    names = ["documents", "pairs", "holders", "places", "repeats", "n_pairs"]
+    runs = [list(token_alignment._runs(*files, names)(iter([batch]))) for _ in range(3)]
+    assert len(loaded) == 1 and runs[0] == runs[1] == runs[2]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.expressions import money_units, units_to_money
 from salesmart.plans.staging import STAGING_CTE_SQL
+from salesmart.session import require_checkpoint_dir
 
 
 def shipping_backlog_by_day(staged: DataFrame) -> DataFrame:
@@ -17,25 +18,40 @@ def shipping_backlog_by_day(staged: DataFrame) -> DataFrame:
     and every ship mode (null is one) has a row. Lines without an order date are left out.
 
     Each line is counted on the day it joins and on the day it leaves, so what the running
-    totals go over is one row per day and mode, however many lines there are.
+    totals go over is one row per day and mode, however many lines there are. These rows are
+    stored, and the lines are gone through once.
     """
+    require_checkpoint_dir(staged.sparkSession)
     lines = staged.where(F.col("order_date").isNotNull())
     waits = F.col("ship_date") > F.col("order_date")
     undated = F.col("ship_date").isNull()
     sales = F.coalesce(money_units("sales"), F.lit(0))
     joins = F.struct(
-        F.col("order_date").alias("day"), waits.cast("int").alias("lines"), F.when(waits, sales).alias("sales"), undated.cast("int").alias("undated")
+        F.col("order_date").alias("day"),
+        waits.cast("int").alias("lines"),
+        F.when(waits, sales).alias("sales"),
+        undated.cast("int").alias("undated"),
+        F.lit(True).alias("ordered"),
     )
     leaves = F.struct(
-        F.col("ship_date").alias("day"), F.lit(-1).alias("lines"), (-sales).alias("sales"), F.lit(0).alias("undated")
+        F.col("ship_date").alias("day"),
+        F.lit(-1).alias("lines"),
+        (-sales).alias("sales"),
+        F.lit(0).alias("undated"),
+        F.lit(False).alias("ordered"),
     )
     moves = lines.select("ship_mode", F.inline(F.array_compact(F.array(joins, F.when(waits, leaves)))))
-    by_day = moves.groupBy("ship_mode", "day").agg(F.sum("lines").alias("lines"), F.sum("sales").alias("sales"), F.sum("undated").alias("undated"))
-    first, last = lines.agg(F.min("order_date"), F.max("order_date")).first()
+    by_day = (
+        moves.groupBy("ship_mode", "day")
+        .agg(*(F.sum(c).alias(c) for c in ("lines", "sales", "undated")), F.max("ordered").alias("ordered"))
+        .checkpoint(eager=True)
+    )
+    first, last = by_day.where("ordered").agg(F.min("day"), F.max("day")).first()
+    by_day = by_day.drop("ordered")
     if first is None:
-        days = lines.select("ship_mode", F.col("order_date").alias("day")).limit(0)
+        days = by_day.select("ship_mode", "day")
     else:
-        days = lines.select("ship_mode").distinct().select("ship_mode", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+        days = by_day.select("ship_mode").distinct().select("ship_mode", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
     every = days.unionByName(by_day, allowMissingColumns=True).groupBy("ship_mode", "day").agg(
         *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("lines", "sales", "undated"))
     )

@@ -4,9 +4,11 @@ import collections
 import itertools
 import re
 
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
+from salesmart.llm import repeated_passages
 from salesmart.llm.components import connected_components
 from salesmart.llm.exact_dedup import exact_duplicates
 from salesmart.llm.repeated_passages import remove_repeated_passages
@@ -143,3 +145,10 @@ def test_repeated_passages_of_rows_that_share_an_id_or_have_none(spark):
         repr((r.doc_id, r.n_bytes, [(s.start, s.end) for s in r.spans], bytes(r.kept))) for r in found
     )
     assert sum(kept == b"" for *_, kept in wanted) == 5
+
+
+def test_repeated_passages_of_many_texts_are_found_a_few_texts_at_a_time():
+    texts = [f"{i} " * 50_000 for i in range(30)]  # made up for the test
+    batch = pa.RecordBatch.from_pydict({"row": list(range(len(texts))), "text": texts})
+    found = list(repeated_passages._runs(400)(iter([batch])))
+    assert len(found) > 1 and sorted({row for part in found for row in part.column(0).to_pylist()}) == list(range(len(texts)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.dedup import ascending, keep_first
 from salesmart.operators.numbering import dense_number, top_n_per_group
 from salesmart.plans import explore, marts
+from salesmart.plans.backlog import shipping_backlog_by_day
 from salesmart.plans.build import fact_view, store_star
 from salesmart.plans.staging import latest_landed_copies, stage_order_lines
 from salesmart.plans.warehouse import fact_sales
@@ -85,3 +86,14 @@ def test_distributed_numbering_never_moves_the_rows(spark):
     # per-slice offsets (one row per partition) meet in a single partition.
     assert "Exchange" not in rows_side
     assert "Exchange SinglePartition" in offsets_side
+
+
+def test_orders_are_counted_for_the_best_products_only(star):
+    plan = plan_of(marts.mart_top_products(star.fact_sales, star.dim_product))
+    counting = [line for line in plan.splitlines() if "count(" in line and "order_id" in line]
+    assert counting and not any("sum(" in line for line in counting)
+
+
+def test_backlog_goes_through_the_lines_once(star):
+    # The lines are summed up and stored before; what is returned does not read them again.
+    assert "order_date" not in plan_of(shipping_backlog_by_day(star.staging))

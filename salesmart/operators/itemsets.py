@@ -1,12 +1,10 @@
-"""Frequent itemsets grown level by level (Apriori) with DataFrame joins.
+"""Frequent itemsets grown level by level (Apriori).
 
-Baskets are (basket, item) rows with distinct items per basket. Level 1 keeps
-items in at least ``min_support`` baskets; baskets are pruned to those items.
-Level k+1 extends each occurrence of a frequent k-set in a basket by a larger
-frequent item of the same basket, counts the candidate sets, and keeps those
-whose every k-subset is frequent and whose support reaches the threshold. Only
-frequent sets are ever extended, so the work follows the number of frequent
-occurrences, not all combinations of a basket's items.
+Baskets are (basket, item) rows; an item that repeats in a basket counts once. The rows
+are exchanged once, to gather each basket's items in ascending order. From then on every
+occurrence of a set carries the larger items of its basket, so it is extended where it
+lies, without meeting its basket again. Only frequent sets are extended: the work follows
+their occurrences, not all combinations of a basket's items.
 """
 
 from __future__ import annotations
@@ -14,51 +12,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.dedup import near_keys
 from salesmart.session import require_checkpoint_dir
 
-
-def frequent_items(baskets: DataFrame, min_support: int) -> DataFrame:
-    """(item, support) for items in at least ``min_support`` baskets."""
-    return (
-        baskets.groupBy("item")
-        .agg(F.count(F.lit(1)).alias("support"))
-        .where(F.col("support") >= min_support)
-    )
-
-
-# Items of a basket that are paired with as many others in one place.
+# Items of a basket whose pairs are made in one place.
 CHUNK_ITEMS = 1000
 
 
-def _pair_occurrences(kept: DataFrame, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
-    """(basket, item_a, item_b) for every two items of a basket, item_a < item_b.
+def _prune(baskets: DataFrame, min_support: int) -> DataFrame:
+    """The rows whose item may be in ``min_support`` baskets, and a few others: only such
+    items can be part of a frequent set."""
+    enough = baskets.groupBy("item").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= min_support)
+    return near_keys(baskets, F.col("item"), enough.select("item"))
 
-    A basket's items are hashed into chunks of about ``chunk_items``. The left side is
-    copied to every right chunk and the right side to every left chunk, and the two meet
-    on (basket, left chunk, right chunk): each pair appears exactly once, and the pairs of
-    a huge basket are spread over many tasks. Ordinary baskets are a single chunk.
-    """
-    sizes = kept.groupBy("basket").agg(F.ceil(F.count(F.lit(1)) / chunk_items).alias("_grid"))
-    tagged = kept.join(sizes, "basket")
-    chunk = F.pmod(F.xxhash64("item"), F.col("_grid"))
-    spread = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_grid") - 1))
-    a = tagged.select("basket", F.col("item").alias("item_a"), chunk.alias("_ca"), spread.alias("_cb"))
-    b = tagged.select("basket", F.col("item").alias("item_b"), spread.alias("_ca"), chunk.alias("_cb"))
-    pairs = a.join(b, ["basket", "_ca", "_cb"]).where(F.col("item_a") < F.col("item_b"))
-    return pairs.select("basket", "item_a", "item_b")
 
+def _openings(baskets: DataFrame, min_support: int, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
+    """(first, rest): each item of a basket with the array of the larger ones, if there are any.
 
-def _prune(baskets: DataFrame, min_support: int) -> DataFrame:
-    """Baskets reduced to items frequent on their own: only those can be part of
-    a frequent set."""
-    return baskets.join(frequent_items(baskets, min_support).select("item"), "item", "left_semi")
+    A basket of more than ``chunk_items`` items is cut, and its parts are spread over the tasks.
+    """
+    kept = _prune(baskets.dropna(), min_support)
+    whole = kept.groupBy("basket").agg(F.array_sort(F.collect_set("item")).alias("_items")).select("_items")
+    size = F.size("_items")
+    cuts = F.explode(F.sequence(F.lit(1), size, F.lit(chunk_items))).alias("_start")
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = whole.where(size > chunk_items).select("_items", cuts).select(F.slice("_items", F.col("_start"), size).alias("_items"))
+    spread = whole.where(size.between(2, chunk_items)).unionByName(parts.repartition(tasks))
+    heads = spread.select("_items", F.posexplode(F.slice("_items", 1, chunk_items)).alias("_at", "first"))
+    return heads.select("first", F.slice("_items", F.col("_at") + 2, size).alias("rest")).where(F.size("rest") > 0)
 
 
 def frequent_pairs(baskets: DataFrame, min_support: int, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
     """(item_a, item_b, support) with item_a < item_b, for pairs in at least
     ``min_support`` baskets."""
     return (
-        _pair_occurrences(_prune(baskets, min_support), chunk_items)
+        _openings(baskets, min_support, chunk_items)
+        .select(F.col("first").alias("item_a"), F.explode("rest").alias("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.count(F.lit(1)).alias("support"))
         .where(F.col("support") >= min_support)
@@ -69,58 +58,32 @@ def frequent_itemsets(baskets: DataFrame, min_support: int) -> DataFrame:
     """(items, size, support) for every itemset of two or more items in at least
     ``min_support`` baskets, items sorted ascending.
 
-    Level k+1 is grown from the basket occurrences of the frequent k-sets, each
-    extended by a larger item of the same basket. Every level is checkpointed,
-    which keeps the lineage short across iterations; the loop runs once per
-    itemset size, never once per row.
+    All occurrences of a frequent set are extended by each larger item of their basket, so
+    the counts of the next level are complete. Every level is checkpointed, which keeps the
+    lineage short across iterations; the loop runs once per itemset size, never once per row.
     """
     require_checkpoint_dir(baskets.sparkSession)
-    kept = _prune(baskets, min_support).checkpoint(eager=True)
-    pair_rows = _pair_occurrences(kept).select(F.array("item_a", "item_b").alias("items"), "basket")
-    level = (
-        pair_rows.groupBy("items")
-        .agg(F.count(F.lit(1)).alias("support"))
-        .where(F.col("support") >= min_support)
-        .checkpoint(eager=True)
-    )
-    occurrences = pair_rows.join(level.select("items"), "items", "left_semi").checkpoint(eager=True)
+    occurrences = _openings(baskets, min_support).select(F.array("first").alias("items"), "rest").checkpoint(eager=True)
     size = 2
     results = []
-    while not level.isEmpty():
-        results.append(level.select("items", F.lit(size).cast("long").alias("size"), F.col("support").cast("long")))
-        extended = (
-            occurrences.join(kept, "basket")
-            .where(F.col("item") > F.element_at("items", -1))
-            .select(F.concat("items", F.array("item")).alias("items"), "basket")
+    while True:
+        extended = occurrences.select("items", "rest", F.posexplode("rest").alias("_at", "_item")).select(
+            F.concat("items", F.array("_item")).alias("items"),
+            F.slice("rest", F.col("_at") + 2, F.size("rest")).alias("rest"),
         )
-        candidates = (
+        level = (
             extended.groupBy("items")
             .agg(F.count(F.lit(1)).alias("support"))
             .where(F.col("support") >= min_support)
+            .checkpoint(eager=True)
         )
-        # Apriori check: every subset one item smaller must itself be frequent.
-        subsets = candidates.select(
-            "items",
-            "support",
-            F.explode(
-                F.transform(
-                    F.sequence(F.lit(0), F.lit(size)),
-                    lambda i: F.filter("items", lambda _x, j: j != i),
-                )
-            ).alias("_subset"),
-        )
-        known = level.select(F.col("items").alias("_subset"))
-        confirmed = (
-            subsets.join(known, "_subset", "left_semi")
-            .groupBy("items", "support")
-            .agg(F.count(F.lit(1)).alias("_ok"))
-            .where(F.col("_ok") == size + 1)
-        )
-        level = confirmed.select("items", "support").checkpoint(eager=True)
-        occurrences = extended.join(level.select("items"), "items", "left_semi").checkpoint(eager=True)
+        results.append(level.select("items", F.lit(size).cast("long").alias("size"), F.col("support").cast("long")))
+        if level.isEmpty():
+            break
+        # Occurrences of a few other sets may come along; those never reach the support.
+        open_ones = extended.where(F.size("rest") > 0)
+        occurrences = near_keys(open_ones, F.col("items"), level.select("items")).checkpoint(eager=True)
         size += 1
-    if not results:
-        return level.select("items", F.lit(2).cast("long").alias("size"), F.col("support").cast("long"))
     out = results[0]
     for part in results[1:]:
         out = out.unionByName(part)

@@ -147,3 +147,15 @@ def test_big_baskets_are_paired_on_a_grid(spark):
     plain = {(r["item_a"], r["item_b"]): r["support"] for r in frequent_pairs(df, 2).collect()}
     want = {k: v for k, v in _brute_force(baskets, 2).items() if len(k) == 2}
     assert grid == plain == want
+
+
+def _repeated_lines(spark):
+    """Made-up baskets in which every item but one comes several times."""
+    baskets = [(f"o{b}", item) for b in range(3) for item in ("p1", "p2", "p3")] + [("o3", "p1"), ("o3", "p2")]
+    return baskets, spark.createDataFrame(baskets * 4 + [("o4", "p3")], "basket string, item string")
+
+
+def test_pairs_count_a_basket_once(spark):
+    baskets, df = _repeated_lines(spark)
+    got = {(r["item_a"], r["item_b"]): r["support"] for r in frequent_pairs(df, 3).collect()}
+    assert got == {k: v for k, v in _brute_force(baskets, 3).items() if len(k) == 2}

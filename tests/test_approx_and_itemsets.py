@@ -159,3 +159,9 @@ def test_pairs_count_a_basket_once(spark):
     baskets, df = _repeated_lines(spark)
     got = {(r["item_a"], r["item_b"]): r["support"] for r in frequent_pairs(df, 3).collect()}
     assert got == {k: v for k, v in _brute_force(baskets, 3).items() if len(k) == 2}
+
+
+def test_itemsets_count_a_basket_once(spark):
+    baskets, df = _repeated_lines(spark)
+    got = {tuple(r["items"]): r["support"] for r in frequent_itemsets(df, 3).collect()}
+    assert got == _brute_force(baskets, 3)

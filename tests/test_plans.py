@@ -8,7 +8,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.operators.dedup import ascending, keep_first
+from salesmart.operators.dedup import ascending, keep_first, split_repeated
 from salesmart.operators.numbering import dense_number, top_n_per_group
 from salesmart.plans import explore, marts
 from salesmart.plans.backlog import shipping_backlog_by_day
@@ -97,3 +97,9 @@ def test_orders_are_counted_for_the_best_products_only(star):
 def test_backlog_goes_through_the_lines_once(star):
     # The lines are summed up and stored before; what is returned does not read them again.
     assert "order_date" not in plan_of(shipping_backlog_by_day(star.staging))
+
+
+def test_repeated_keys_are_counted_once_for_both_parts(spark):
+    df = spark.range(1000).select((F.col("id") % 900).alias("k"))
+    for part in split_repeated(df, F.col("k")):
+        assert "Aggregate" not in plan_of(part)

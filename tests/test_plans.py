@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators.dedup import ascending, keep_first, split_repeated
+from salesmart.operators.joins import BROADCAST_CONF
 from salesmart.operators.numbering import dense_number, top_n_per_group
 from salesmart.plans import explore, marts
 from salesmart.plans.backlog import shipping_backlog_by_day
@@ -103,3 +105,17 @@ def test_repeated_keys_are_counted_once_for_both_parts(spark):
     df = spark.range(1000).select((F.col("id") % 900).alias("k"))
     for part in split_repeated(df, F.col("k")):
         assert "Aggregate" not in plan_of(part)
+
+
+def test_lines_meet_many_customers_without_their_texts(spark, star):
+    customers = spark.range(60_000).select(F.col("id").cast("string").alias("customer_id"), F.col("id").alias("customer_key"))
+    spark.conf.set(BROADCAST_CONF, "50000")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = fact_sales(star.staging, customers, star.dim_product, star.dim_location, star.dim_ship_mode, star.dim_date)
+        moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]", plan_of(fact))
+    finally:
+        spark.conf.unset(BROADCAST_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert any("row_id" in columns for columns in moved)
+    assert not any("city" in columns for columns in moved)
